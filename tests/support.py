@@ -1,15 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.sources.files import Location
 from wardcast.sources.schemas import INPUT_TABLES
 
 ARROW_TYPES = {
@@ -97,3 +101,21 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     kinds = [SPARK_TYPE_OF_DUCKDB.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
     assert rows.dtypes == list(zip(expected.columns, kinds, strict=True))
     assert_same_rows(rows.collect(), expected.fetchall(), rows.columns)
+
+
+class Stopped(Exception):
+    """Stands in for the process being killed."""
+
+
+@contextmanager
+def stop_at_publication(number: int, of: str = "") -> Iterator[None]:
+    """Fail the ``number``-th publication of a file whose path contains ``of``, after its data was written."""
+    publish_text, seen = Location.publish_text, count(1)
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        if of in str(location) and next(seen) == number:
+            raise Stopped("stopped by the test")
+        publish_text(location, text)
+
+    with patch.object(Location, "publish_text", publish_or_stop):
+        yield
