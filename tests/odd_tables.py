@@ -107,7 +107,7 @@ def arrival_feed(rng: random.Random) -> list[dict]:
 def billing_items(rng: random.Random) -> list[dict]:
     def item(site: int, back: int, amount: Decimal | None, care_type: str | None) -> dict:
         return {
-            "nr_atendimento": rng.randrange(12),
+            "nr_atendimento": rng.choice([-65, -64, -1, 0, 1, 2, 31, 32, 63, 64, 127, 2**63 - 1]),
             "site_id": site,
             "dt_entrada": ago(back),
             "tipo_atendimento": care_type,

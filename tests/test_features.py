@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, series
 from wardcast.models import specs
-from wardcast.models.features import VOLUME_FEATURES, VOLUME_HISTORY, assume_last_known, volume_features, with_last_known
+from wardcast.models.features import (
+    VOLUME_FEATURES,
+    VOLUME_HISTORY,
+    assume_last_known,
+    volume_features,
+    with_last_known,
+)
 from wardcast.operators.series import extend_horizon
 from wardcast.plans import features
 

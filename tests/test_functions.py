@@ -73,7 +73,7 @@ def test_sample_skewness(spark, values, expected):
 def test_labels(spark):
     assert evaluate(
         spark,
-        labels.measure_label(F.lit("vl_centro_cirurgico")),
+        labels.measure_label(F.lit("vl_centro_cirurgico"), ["vl_uti", "vl_centro_cirurgico"]),
         labels.period_label(F.lit(date(2026, 1, 1)), F.lit(date(2026, 2, 28))),
         labels.money_label(F.lit(1234.505)),
         labels.percent_label(F.lit(7.46)),

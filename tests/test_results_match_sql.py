@@ -21,7 +21,7 @@ STATED = [function for function in (*REPORTS, *JOBS) if statement_of(function)]
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 77
+    assert len(STATED) == 79
 
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])

@@ -99,10 +99,11 @@ def test_discontinued_needs_real_early_volume_and_no_late_event(spark):
     assert categories.discontinued(daily, K, "clinic", "n").collect() == [(1, "gone", 51, day(39))]
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark):
+def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr("wardcast.sources.workspace.BROADCAST_ROWS", 4)
     facts = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 7).alias("k"))
     lookup = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    salted = joins.join_lookup(facts, lookup, K, spread_by="id", broadcast_rows=4)
+    salted = joins.join_lookup(facts, lookup, K, spread_by="id")
     assert_same_rows(salted.collect(), facts.join(lookup, K).collect())
     assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
 

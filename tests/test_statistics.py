@@ -101,7 +101,8 @@ def test_estimated_cardinalities_are_close(spark, data):
     profile = revenue.billing_profile_approx(spark, data).collect()
     assert len(profile) == 8
     for name, total_rows, non_null, estimate in profile:
-        [exact] = duck(data).sql(f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM billing_items").fetchall()
+        statement = f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM billing_items"
+        [exact] = duck(data).sql(statement).fetchall()
         assert (total_rows, non_null) == exact[:2]
         assert is_close_count(estimate, exact[2])
 

@@ -36,11 +36,9 @@ def describe(value: Column | str, suffix: str) -> dict[str, Column]:
     return {f"{name}_{suffix}": measure for name, measure in measures.items()}
 
 
-def distinct_estimate(value: Column | str) -> Column:
-    """An estimate of the number of different non-null values, from a sketch of fixed size."""
-    # Hashing lets the sketch take any type, and the empty string, which it would otherwise skip.
-    hashed = F.when(as_column(value).isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+def distinct_estimate(identifier: Column | str) -> Column:
+    """An estimate of the number of different non-null integers, from a sketch of fixed size."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(identifier, SKETCH_BITS))
 
 
 def money_sum(amount: Column | str) -> Column:

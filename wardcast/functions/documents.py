@@ -5,20 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.functions.numbers import as_column
+from wardcast.functions.numbers import as_column, computed_once
 
 SNAPSHOT_DECIMALS = 8
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def parse_document(text: Column | str, schema: str) -> Column:
     """The JSON text as a value of type ``schema``; null unless the whole text is well-formed.
 
-    A field or array entry of the wrong type becomes null without spoiling the others. ``from_json`` would
-    instead salvage the start of a cut-off document.
+    A field or array entry of the wrong type becomes null without spoiling the others. ``from_json`` cannot
+    tell that from bad syntax, so a text that it finds fault with is read again by the slower variant parser.
     """
-    # Spark stops reading after the first value. Inside an envelope, text that trails it is a syntax error.
-    enveloped = F.concat(F.lit('[{"document":'), as_column(text), F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enveloped), "$[0].document", schema)
+    # Both parsers stop after the first value. Inside an envelope, text that trails it is noticed.
+    enveloped = F.concat(F.lit('{"values":['), as_column(text), F.lit("]}"))
+    quick = F.from_json(enveloped, f"values array<{schema}>, fault string", _STRICT)
+    careful = F.try_variant_get(F.try_parse_json(enveloped), "$.values", f"array<{schema}>")
+    values = computed_once(quick, lambda read: F.when(read["fault"].isNull(), read["values"]).otherwise(careful))
+    return computed_once(values, lambda found: F.when(F.array_size(found) == 1, found[0]))
+
+
+def is_flat(text: Column | str) -> Column:
+    """Whether the text of a JSON object has no object or array among its values."""
+    return F.regexp_count(F.regexp_replace(text, _JSON_STRING, ""), F.lit(r"[{\[]")) == 1
 
 
 def feature_snapshot(features: Sequence[str]) -> Column:

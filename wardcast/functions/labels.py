@@ -1,6 +1,6 @@
 """Text for people to read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column
@@ -24,9 +24,9 @@ def weekday_name(day: Column | str) -> Column:
     return lookup(F.weekday(day), dict(enumerate(WEEKDAY_NAMES)))
 
 
-def measure_label(name: Column | str) -> Column:
-    """A column or group name as a title: 'vl_centro_cirurgico' gives 'Centro Cirurgico'."""
-    return F.initcap(F.translate(F.regexp_replace(name, "^vl_", ""), "_", " "))
+def measure_label(name: Column | str, names: Sequence[str]) -> Column:
+    """One of the given column or group names as a title: 'vl_centro_cirurgico' gives 'Centro Cirurgico'."""
+    return lookup(name, {known: known.removeprefix("vl_").replace("_", " ").title() for known in names})
 
 
 def period_label(start: Column | str, end: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Arithmetic that stays exact for money and gives null, not an error, where a result is undefined."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +15,21 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for a costly value. Spark would otherwise compute it wherever ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def to_number(value: Column | str) -> Column:
     """The value as a double; null where it is unreadable or NaN."""
     return F.nanvl(as_column(value).try_cast("double"), F.lit(None))
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the row's columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def null_count(columns: Sequence[str]) -> Column:
     """How many of the row's columns are null."""
     return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in columns))

@@ -58,7 +58,7 @@ class DailyRun:
         """Enter the predictions and close past rows. Returns the ledger, ``written`` marking the entered."""
         registry, current = self.tables.read("model_registry"), self.ledger.read()
         issued = ledger.issue_forecasts(predictions, registry, VOLUME_MODEL, self.version, today)
-        entered = ledger.upserted_rows(current, issued.where(F.col("modelo_id").isNotNull()))
+        entered = ledger.upserted_rows(current.where(F.col("dt_alvo") >= today), issued.dropna(subset="modelo_id"))
         changes = entered.unionByName(ledger.closed_rows(current, counts, today))
         written = F.col("outcome").isin("inserted", "updated").alias("written")
         return apply_changes(self.ledger, changes, progress).select(*SUMMARY_COLUMNS, written)

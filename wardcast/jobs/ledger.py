@@ -33,7 +33,7 @@ def first_open_day(table: StoredTable, at_latest: date) -> date:
 def apply_changes(table: StoredTable, changes: DataFrame, progress: int | None = None) -> DataFrame:
     """Upsert changed rows in one step and log their number. Returns the ledger with each row's ``outcome``."""
     changes = materialize(changes)
-    table.upsert(changes, ledger.LEDGER_KEY, "dt_alvo", progress)
+    table.upsert(changes, ledger.LEDGER_KEY, "dt_alvo", period="week", progress=progress)
     counts = dict(changes.groupBy("outcome").count().collect())
     log.info("ledger rows: %s", ", ".join(f"{counts.get(outcome, 0)} {outcome}" for outcome in ledger.OUTCOMES))
     return ledger.with_outcome(table.read(), changes)
@@ -63,4 +63,5 @@ def ledger_reconcile(
     needed = tables.read("arrivals").where(F.col("dt_entrada") >= first_open_day(table, today))
     closed = ledger.closed_rows(table.read(), datasets.served_counts(needed, today), today)
     closed_now = (F.col("outcome") == "closed").alias("closed_now")
-    return apply_changes(table, closed).select(*ledger.LEDGER_KEY, *SITE, "valor_previsto", *CLOSING_COLUMNS, closed_now)
+    columns = (*ledger.LEDGER_KEY, *SITE, "valor_previsto", *CLOSING_COLUMNS)
+    return apply_changes(table, closed).select(*columns, closed_now)

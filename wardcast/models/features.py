@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.dates import calendar_flags, calendar_parts, cyclic, interval_flag, step_flag
 from wardcast.functions.documents import feature_hash, feature_snapshot
+from wardcast.functions.labels import lookup
 from wardcast.functions.numbers import without_noise
 from wardcast.operators.holidays import HOLIDAY_FLAGS
-from wardcast.operators.windows import carried_forward, lagged, trailing_mean, trailing_std
+from wardcast.operators.windows import carried_forward, in_day_order, lagged, trailing_mean, trailing_std
 from wardcast.settings import CLINIC_REMOVED_ON, OUTBREAK, WEATHER_MEASURES
 
 
 class History(NamedTuple):
     """A feature that is a ``statistic`` of a ``measure`` and reaches ``days`` days back."""
 
-    statistic: Callable[[Column, Sequence[str], int], Column]
+    statistic: Callable[[str, Sequence[str], int], Column]
     measure: str
     days: int
 
@@ -99,13 +100,12 @@ def _calendar_columns() -> dict[str, Column]:
     }
 
 
-def _with_history(daily: DataFrame, keys: Sequence[str], features: Mapping[str, History]) -> DataFrame:
+def _with_history(daily: DataFrame, keys: Sequence[str], features: Mapping[str, History], **more: Column) -> DataFrame:
+    """Add the features, and any ``more`` columns over the same window, in one pass."""
     numbers = {f"_{measure}": F.col(measure).cast("double") for _, measure, _ in features.values()}
-    history = {
-        name: statistic(F.col(f"_{measure}"), keys, days) for name, (statistic, measure, days) in features.items()
-    }
-    computed = {name: without_noise(name) for name, feature in features.items() if feature.statistic is not lagged}
-    return daily.withColumns(numbers).withColumns(history).withColumns(computed).drop(*numbers)
+    history = {name: statistic(f"_{measure}", keys, days) for name, (statistic, measure, days) in features.items()}
+    tidied = {name: without_noise(name) for name, feature in features.items() if feature.statistic is not lagged}
+    return daily.withColumns(numbers).withColumns(history | more).withColumns(tidied).drop(*numbers)
 
 
 def event_flags(daily: DataFrame) -> DataFrame:
@@ -128,14 +128,20 @@ def volume_features(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 def segment_features(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the shared features and each segment's own history features; those of other segments are null.
 
-    One pass of windows serves all segments.
+    One pass of windows serves all segments. ``warmed_up`` says that none of the row's own features reaches
+    before its series.
     """
-    own = {}
+    own_only = {}
     for name in REVENUE_HISTORY:
         users = [segment for segment, features in SEGMENT_HISTORY.items() if name in features]
-        own[name] = F.when(F.col("segment").isin(users), F.col(name))
+        if len(users) < len(SEGMENT_HISTORY):
+            own_only[name] = F.when(F.col("segment").isin(users), F.col(name))
+    reach = {segment: max(REVENUE_HISTORY[name].days for name in own) for segment, own in SEGMENT_HISTORY.items()}
     shared = {**_calendar_columns(), SEGMENT_CLINIC_FLAG: step_flag("day", CLINIC_REMOVED_ON)}
-    return _with_history(panel, keys, REVENUE_HISTORY).withColumns({**own, **shared})
+    dated = panel.withColumns({**shared, "_reach": lookup("segment", reach)})
+    warmed_up = F.row_number().over(in_day_order(keys)) > F.col("_reach")
+    rows = _with_history(dated, keys, REVENUE_HISTORY, warmed_up=warmed_up)
+    return rows.withColumns(own_only).drop("_reach")
 
 
 def with_snapshot(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -64,5 +64,5 @@ def top_group_series(
     """The daily rows of each key's largest groups, with their ``group_rank`` and a ``smooth`` moving mean."""
     daily = daily.where(F.col(group).isNotNull())
     leaders = top_groups(daily, keys, group, amount, top).drop("total")
-    smooth = smoothed(F.col(amount).cast("double"), [*keys, group], rows)
-    return daily.join(leaders, [*keys, group]).withColumn("smooth", smooth)
+    kept = daily.join(leaders, [*keys, group]).withColumn("_amount", F.col(amount).cast("double"))
+    return kept.withColumn("smooth", smoothed("_amount", [*keys, group], rows)).drop("_amount")

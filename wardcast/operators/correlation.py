@@ -1,7 +1,7 @@
 """Pearson correlations within each series, over the days on which both sides exist."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,18 @@ def _size_of_r() -> Column:
 
 def correlation_matrix(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per series and ordered pair of measures, with the number of ``pairs`` of values and ``r``."""
-    cells = []
-    for a, b in combinations_with_replacement(measures, 2):
-        pairs = F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias("pairs")
-        r = pearson(a, b).alias("r")
-        for row, column in dict.fromkeys([(a, b), (b, a)]):
-            cells.append(F.struct(F.lit(row).alias("measure_a"), F.lit(column).alias("measure_b"), pairs, r))
-    return daily.groupBy(*keys).agg(F.array(*cells).alias("_cells")).select(*keys, F.inline("_cells"))
+    cells = [
+        (F.lit(a), F.lit(b), F.col(a).cast("double"), F.col(b).cast("double"))
+        for a, b in combinations_with_replacement(measures, 2)
+    ]
+    triangle = (
+        daily.select(*keys, F.stack(F.lit(len(cells)), *chain(*cells)).alias("_a", "_b", "_x", "_y"))
+        .groupBy(*keys, "_a", "_b")
+        .agg(F.regr_count("_x", "_y").alias("pairs"), pearson("_x", "_y").alias("r"))
+    )
+    mirrored = triangle.withColumn("measure_a", F.explode(F.array_distinct(F.array("_a", "_b"))))
+    other = F.when(F.col("measure_a") == F.col("_a"), F.col("_b")).otherwise(F.col("_a"))
+    return mirrored.select(*keys, "measure_a", other.alias("measure_b"), "pairs", "r")
 
 
 def rank_correlations(

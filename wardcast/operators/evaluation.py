@@ -100,16 +100,15 @@ def drift_alerts(scored: DataFrame, keys: Sequence[str], thresholds: DataFrame)
     return judged.select(*weekly.columns, "threshold", exceeds("mae", F.col("threshold")).alias("alert"))
 
 
-def bottom_up(scored: DataFrame, keys: Sequence[str], segments: Sequence[str]) -> DataFrame:
+def bottom_up(
+    scored: DataFrame, keys: Sequence[str], segments: Sequence[str], forecasts: Sequence[str] = ("forecast",)
+) -> DataFrame:
     """Add the segments' actuals and forecasts into one total per key, on the days that all of them have."""
+    sums = [F.sum("actual").cast(MONEY).alias("actual"), *[F.sum(name).alias(name) for name in forecasts]]
     return (
         scored.where(F.col("segment").isin(*segments))
         .groupBy(*keys, "day")
-        .agg(
-            F.sum("actual").cast(MONEY).alias("actual"),
-            F.sum("forecast").alias("forecast"),
-            F.count("*").alias("_segments"),
-        )
+        .agg(*sums, F.count("*").alias("_segments"))
         .where(F.col("_segments") == len(segments))
         .drop("_segments")
     )

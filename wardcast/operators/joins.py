@@ -5,32 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import fits_broadcast, materialize
 
-# A lookup of this many rows of a few numbers each takes some tens of megabytes on every executor.
-BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
 def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    broadcast_rows: int = BROADCAST_ROWS,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join raw facts to a narrow lookup, without sending all rows of a hot key to one task.
+    """Join raw facts ('inner' or 'left') to a narrow lookup, without sending a hot key's rows to one task.
 
-    Spark cannot tell the size of a lookup that was aggregated from the facts until it has begun to shuffle
-    them, so the lookup is computed and counted first. A small one is broadcast. A large one is repeated once
-    per salt, and the facts of each key are spread over the salts by their ``spread_by`` column.
+    Spark cannot tell the size of an aggregated lookup until it has begun to shuffle the facts, so the lookup
+    is computed and counted first. A small one is broadcast. A large one is repeated once per salt, and the
+    facts of each key are spread over the salts by their ``spread_by`` column.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), list(keys))
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def second_use(aggregated: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.dates import wall_clock
-from wardcast.functions.documents import parse_document
+from wardcast.functions.documents import is_flat, parse_document
 from wardcast.functions.errors import absolute_error, percent_error
 from wardcast.functions.numbers import MONEY, percent
 from wardcast.operators.ranking import first_per_key
@@ -37,7 +37,7 @@ def _reject_reason() -> Column:
 
 def rejected_forecasts(resolved: DataFrame) -> DataFrame:
     """The forecasts that cannot enter the ledger, once each, with the ``reason``."""
-    return resolved.withColumn("reason", _reject_reason()).dropna(subset="reason").drop("mae_teste").distinct()
+    return resolved.withColumn("reason", _reject_reason()).dropna(subset="reason").distinct()
 
 
 def latest_forecasts(resolved: DataFrame) -> DataFrame:
@@ -111,11 +111,12 @@ def missing_features(ledger: DataFrame) -> DataFrame:
     Snapshots that are not flat JSON objects are skipped.
     """
     groups = ("modelo_nome", "modelo_versao", "horizonte_dias")
-    is_flat = F.forall(F.map_values("_snapshot"), lambda value: ~F.schema_of_variant(value).contains("<"))
+    snapshot = F.when(is_flat("features_usadas"), parse_document("features_usadas", "map<string, string>"))
+    is_missing = F.try_element_at("_snapshot", "feature").isNull()
     return (
-        ledger.select(*groups, parse_document("features_usadas", "map<string, variant>").alias("_snapshot"))
-        .select(*groups, F.explode(F.when(is_flat, F.col("_snapshot"))).alias("feature", "_value"))
+        ledger.select(*groups, snapshot.alias("_snapshot"))
+        .withColumn("feature", F.explode(F.array_distinct(F.map_keys("_snapshot"))))
         .groupBy(*groups, "feature")
-        .agg(F.count("*").alias("snapshots"), F.count_if(F.is_variant_null("_value")).alias("missing"))
+        .agg(F.count("*").alias("snapshots"), F.count_if(is_missing).alias("missing"))
         .withColumn("missing_pct", percent("missing", "snapshots"))
     )

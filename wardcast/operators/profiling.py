@@ -64,7 +64,9 @@ def profile_columns_approx(rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     ]
-    return rows.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
+    # Hashing lets the sketch take any type, and the empty string, which it would otherwise skip.
+    hashed = rows.withColumns({name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in rows.columns})
+    return hashed.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
 
 
 def coverage(events: DataFrame, keys: Sequence[str], moment: str, name: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import to_number
+from wardcast.operators.joins import join_lookup
 from wardcast.operators.ranking import first_per_key
 from wardcast.sources.schemas import MODEL_REGISTRY, conform
 
 REGISTRATION = ("site_id", "nome_modelo", "versao")
+_MODEL = ("site_id", "modelo_nome", "modelo_versao")
 IN_PRODUCTION = "producao"
 
 # The registry's categories, by the start of the model's name.
@@ -18,24 +20,24 @@ CATEGORY_OF_PREFIX = {"ps_": "demanda", "fat_": "receita"}
 COMPARED_METRICS = ("mae", "mape", "rmse")
 
 
-def resolve_models(forecasts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the ``modelo_id`` and ``mae_teste`` of each forecast's site, model name and version.
-
-    Both are null where there is no such registration. Of repeated ones, the lowest id counts.
-    """
-    models = first_per_key(registry, REGISTRATION, ["id"]).select(
-        "site_id",
-        F.col("nome_modelo").alias("modelo_nome"),
-        F.col("versao").alias("modelo_versao"),
+def _registered_models(registry: DataFrame) -> DataFrame:
+    """One row per site, model name and version, in the ledger's terms. The lowest id of several counts."""
+    return first_per_key(registry, REGISTRATION, ["id"]).select(
+        *[F.col(name).alias(ledger_name) for name, ledger_name in zip(REGISTRATION, _MODEL, strict=True)],
         F.col("id").alias("modelo_id"),
         to_number("mae_teste").alias("mae_teste"),
     )
-    return forecasts.join(models, ["site_id", "modelo_nome", "modelo_versao"], "left")
+
+
+def resolve_models(batch: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the ``modelo_id`` of each waiting forecast's site, model name and version; null if unregistered."""
+    return join_lookup(batch, _registered_models(registry).drop("mae_teste"), _MODEL, spread_by="row_id", how="left")
 
 
 def resolve_version(rows: DataFrame, registry: DataFrame, name: str, version: str) -> DataFrame:
-    """``resolve_models`` for rows that all belong to one model name and version."""
-    return resolve_models(rows.withColumns({"modelo_nome": F.lit(name), "modelo_versao": F.lit(version)}), registry)
+    """Label a few rows per site with one model version, and add the site's ``modelo_id`` and ``mae_teste``."""
+    labelled = rows.withColumns({"modelo_nome": F.lit(name), "modelo_versao": F.lit(version)})
+    return labelled.join(_registered_models(registry), list(_MODEL), "left")
 
 
 def next_version(registry: DataFrame, names: Sequence[str]) -> str:
@@ -64,7 +66,8 @@ def new_registrations(registry: DataFrame, models: DataFrame) -> DataFrame:
     """
     highest_id = registry.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     categories = [F.when(F.col("nome_modelo").startswith(start), name) for start, name in CATEGORY_OF_PREFIX.items()]
-    unregistered = models.join(registry, list(REGISTRATION), "left_anti").sortWithinPartitions(*REGISTRATION)
+    registered = registry.select(*REGISTRATION).distinct()
+    unregistered = models.join(registered, list(REGISTRATION), "left_anti").sortWithinPartitions(*REGISTRATION)
     numbered = unregistered.withColumns(
         {
             "id": highest_id + 1 + F.monotonically_increasing_id(),
@@ -96,5 +99,6 @@ def compare_versions(metadata: DataFrame, name: str, old: str, new: str) -> Data
         )
         for metric in COMPARED_METRICS
     ]
-    periods = [F.col(f"{side}.test_{end}").alias(f"{side}_test_{end}") for side in ("old", "new") for end in ("start", "end")]
+    ends = ("test_start", "test_end")
+    periods = [F.col(f"{side}.{end}").alias(f"{side}_{end}") for side in ("old", "new") for end in ends]
     return paired.dropna(subset=["old", "new"]).select("site_id", F.inline(F.array(*rows)), *periods)

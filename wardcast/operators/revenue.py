@@ -1,7 +1,7 @@
 """Aggregations of billing items.
 
 Equal items are separate charges and all count, a null amount adds 0, and encounter counts are exact unless
-named as estimates. Exact counts group by encounter first, so a hot site or day spreads over its encounters.
+named as estimates.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.aggregates import QUARTILES, distinct_estimate, money_mean, money_sum, named
+from wardcast.functions.aggregates import QUARTILES, distinct_estimate, money_sum, named
+from wardcast.functions.bitsets import bit_of, block_of, count_ids
 from wardcast.functions.dates import week_start
 from wardcast.functions.labels import measure_label
 from wardcast.functions.numbers import MONEY, cents, from_cents, percent, ratio
 from wardcast.operators.ranking import ranked
-from wardcast.settings import INTENSIVE_CARE, SECTORS
 
 AMOUNT, ENCOUNTER, ENTRY_DAY = "vl_produzido", "nr_atendimento", "dt_entrada"
 
@@ -22,11 +22,6 @@ AMOUNT, ENCOUNTER, ENTRY_DAY = "vl_produzido", "nr_atendimento", "dt_entrada"
 QUANTILE_ACCURACY = 10_000
 
 
-def _cents_by(column: str, values: Sequence[str]) -> dict[str, Column]:
-    """The sum of ``_cents`` for each value of the column, named ``vl_<value>``."""
-    return {f"vl_{value}": F.sum(F.when(F.col(column) == value, F.col("_cents"))) for value in values}
-
-
 def _sum_or_null() -> Column:
     return F.when(F.count(AMOUNT) > 0, money_sum(AMOUNT))
 
@@ -36,36 +31,33 @@ def daily_totals(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return items.groupBy(*keys, F.col(ENTRY_DAY).alias("day")).agg(money_sum(AMOUNT).alias("vl_total"))
 
 
-def daily_revenue(items: DataFrame, keys: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Per key and day with items: total, encounters, items, ticket and a sum per listed revenue group."""
-    total, encounters = from_cents(F.sum("_cents")), F.count_distinct(ENCOUNTER)
-    measures = {
-        "vl_total": total,
-        "qt_atendimentos": encounters,
-        "qt_itens": F.count("*"),
-        "ticket_medio": ratio(total, encounters),
-        **{name: from_cents(amount) for name, amount in _cents_by("revenue_group", groups).items()},
-    }
-    in_cents = items.withColumn("_cents", cents(AMOUNT))
-    return in_cents.groupBy(*keys, F.col(ENTRY_DAY).alias("day")).agg(*named(measures))
-
+def daily_revenue(
+    items: DataFrame, keys: Sequence[str], groups: Sequence[str] = (), sectors: Sequence[str] = ()
+) -> DataFrame:
+    """Per key and day with items: the total, encounters, items and ticket (revenue per encounter).
 
-def daily_sector_revenue(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and day with items: total, encounters, ticket, sector sums and intensive-care encounters."""
-    amounts = {"vl_total": F.sum("_cents"), **_cents_by("sector", SECTORS)}
-    # Two distinct counts in one aggregate would make Spark triple every item; this grouping serves both.
-    encounters = (
+    Each listed revenue group and sector adds its sum, ``vl_<name>``, and each sector ``qt_atend_<name>``.
+    """
+    in_group = {group: F.col("revenue_group") == group for group in groups}
+    in_sector = {sector: F.col("sector") == sector for sector in sectors}
+    sums = {f"vl_{name}": F.sum(F.when(has, F.col("_cents"))) for name, has in (in_group | in_sector).items()}
+    visits = {f"qt_atend_{name}": F.bit_or(F.when(has, bit_of(ENCOUNTER))) for name, has in in_sector.items()}
+    overall = {"_cents": F.sum("_cents"), "_encounters": F.bit_or(bit_of(ENCOUNTER)), "_items": F.count("*")}
+    blocks = (
         items.withColumn("_cents", cents(AMOUNT))
-        .groupBy(*keys, F.col(ENTRY_DAY).alias("day"), ENCOUNTER)
-        .agg(*named(amounts), F.bool_or(F.col("sector") == INTENSIVE_CARE).alias("_intensive"))
+        .groupBy(*keys, F.col(ENTRY_DAY).alias("day"), block_of(ENCOUNTER))
+        .agg(*named(overall | sums | visits))
     )
+    total, encounters = from_cents(F.sum("_cents")), count_ids("_encounters")
     measures = {
-        **{name: from_cents(F.sum(name)) for name in amounts},
-        "qt_atendimentos": F.count("*"),
-        "qt_atend_uti": F.count_if("_intensive"),
+        "vl_total": total,
+        "qt_atendimentos": encounters,
+        "qt_itens": F.sum("_items"),
+        "ticket_medio": ratio(total, encounters),
+        **{name: from_cents(F.sum(name)) for name in sums},
+        **{name: count_ids(name) for name in visits},
     }
-    daily = encounters.groupBy(*keys, "day").agg(*named(measures))
-    return daily.withColumn("ticket_medio", ratio("vl_total", "qt_atendimentos"))
+    return blocks.groupBy(*keys, "day").agg(*named(measures))
 
 
 def weekly_revenue(items: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
@@ -92,7 +84,7 @@ def amount_quartiles_approx(items: DataFrame, by: str) -> DataFrame:
         "min_amount": from_cents(F.min("_cents")),
         **{name: from_cents(cuts[index]) for index, name in enumerate(QUARTILES)},
         "max_amount": from_cents(F.max("_cents")),
-        "mean_amount": money_mean(AMOUNT),
+        "mean_amount": ratio(F.sum("_cents"), 100 * F.count("*")),
     }
     priced = items.where(F.col(AMOUNT).isNotNull()).withColumn("_cents", cents(AMOUNT))
     return priced.groupBy(by).agg(*named(measures))
@@ -100,19 +92,33 @@ def amount_quartiles_approx(items: DataFrame, by: str) -> DataFrame:
 
 def revenue_overview(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: items, encounters, billing days and their range, totals, and averages per billing day."""
-    encounters, days = F.count_distinct(ENCOUNTER), F.count_distinct(ENTRY_DAY)
+    # Items are summed by day and, separately, by block of encounters, since an encounter may span days.
+    partial = (
+        items.withColumns({"_cents": cents(AMOUNT), "_block": block_of(ENCOUNTER)})
+        .groupingSets([[*keys, ENTRY_DAY], [*keys, "_block"]], *keys, ENTRY_DAY, "_block")
+        .agg(
+            F.count("*").alias("_items"),
+            F.count("_cents").alias("_priced"),
+            F.sum("_cents").alias("_cents"),
+            F.bit_or(bit_of(ENCOUNTER)).alias("_encounters"),
+        )
+    )
+    is_day = F.col(ENTRY_DAY).isNotNull()
+    item_rows, priced, total_cents = (F.sum(F.when(is_day, F.col(name))) for name in ("_items", "_priced", "_cents"))
+    encounters, days = count_ids(F.when(~is_day, F.col("_encounters"))), F.count(ENTRY_DAY)
+    total = F.when(priced > 0, from_cents(total_cents))
     measures = {
-        "item_rows": F.count("*"),
+        "item_rows": item_rows,
         "encounters": encounters,
         "days": days,
         "first_day": F.min(ENTRY_DAY),
         "last_day": F.max(ENTRY_DAY),
-        "vl_total": _sum_or_null(),
-        "mean_item": F.try_divide(money_sum(AMOUNT), F.count(AMOUNT)).cast(MONEY),
+        "vl_total": total,
+        "mean_item": F.try_divide(total, priced).cast(MONEY),
         "encounters_per_day": ratio(encounters, days),
-        "revenue_per_day": ratio(_sum_or_null(), days),
+        "revenue_per_day": ratio(total, days),
     }
-    return items.groupBy(*keys).agg(*named(measures))
+    return partial.groupBy(*keys).agg(*named(measures))
 
 
 def composition(items: DataFrame, keys: Sequence[str], groups: Sequence[str], top: int = 5) -> DataFrame:
@@ -129,7 +135,7 @@ def composition(items: DataFrame, keys: Sequence[str], groups: Sequence[str], to
     return ranked(totals, keys, [F.desc("vl_total"), "revenue_group"], "group_rank").select(
         *keys,
         "revenue_group",
-        measure_label("revenue_group").alias("label"),
+        measure_label("revenue_group", groups).alias("label"),
         "vl_total",
         percent("vl_total", whole).alias("share_pct"),
         "group_rank",

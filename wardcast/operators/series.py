@@ -27,14 +27,14 @@ def fold_before(events: DataFrame, moment: str, since: Column | date) -> DataFra
 
 def day_spans(events: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """The ``first_day`` and ``last_day`` of each series."""
-    return events.groupBy(*keys).agg(
-        to_day(F.min(moment)).alias("first_day"), to_day(F.max(moment)).alias("last_day")
-    )
+    return events.groupBy(*keys).agg(to_day(F.min(moment)).alias("first_day"), to_day(F.max(moment)).alias("last_day"))
 
 
-def days_of_spans(spans: DataFrame) -> DataFrame:
+def days_of_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series and ``day`` from its ``first_day`` to its ``last_day``."""
-    return spans.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
+    # Adaptive execution sizes tasks by their input, and would leave all these small rows to one task.
+    spread = spans.repartitionByRange(spans.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
 
 
 def overall_span(aggregated: DataFrame, first: str = "day", last: str = "day") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.aggregates import varies
-from wardcast.functions.numbers import ratio
+from wardcast.functions.numbers import computed_once, ratio
 from wardcast.operators.windows import centred_mean, in_day_order, whole_series
 
 WEEK = 7
@@ -107,8 +107,7 @@ def _durbin_levinson(r: Column) -> Column:
             revised = F.zip_with(known, F.reverse(known), lambda own, mirrored: own - last * mirrored)
             return state(F.array_append(revised, last), F.array_append(solved["partials"], last))
 
-        # Passing the new coefficient through a one-element array computes it once instead of once per use.
-        return F.transform(F.array(partial), extended)[0]
+        return computed_once(partial, extended)
 
     nothing = F.array().cast("array<double>")
     return F.aggregate(r, state(nothing, nothing), next_order, lambda solved: solved["partials"])

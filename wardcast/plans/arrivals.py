@@ -49,6 +49,11 @@ def _ordinary_series(tables: Tables) -> DataFrame:
     return filters.slice_period(series.densify(_whole_days(tables), SITE, fill=0), OUTBREAK, invert=True)
 
 
+def _ordinary_days_with_weather(tables: Tables) -> DataFrame:
+    ordinary = filters.slice_period(_whole_days(tables), OUTBREAK, invert=True)
+    return attach_weather(datasets.with_site(ordinary, tables), datasets.cached_weather(tables))
+
+
 def _decomposed(tables: Tables) -> DataFrame:
     return timeseries.decompose(series.densify(_whole_days(tables), SITE, fill=0), SITE, "chegadas")
 
@@ -137,13 +142,17 @@ def arrivals_flag_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def weather_correlation_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """The weather measures ranked and graded by their correlation with arrivals, outside the outbreak."""
-    tables = Tables(spark, source)
-    ordinary = filters.slice_period(_whole_days(tables), OUTBREAK, invert=True)
-    paired = attach_weather(datasets.with_site(ordinary, tables), datasets.cached_weather(tables))
+    paired = _ordinary_days_with_weather(Tables(spark, source))
     ranks = correlation.rank_correlations(paired, SITE, "chegadas", WEATHER_MEASURES, "measure")
     return filters.drop_noise(correlation.grade_correlations(ranks))
 
 
+def weather_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
+    """The correlations among arrivals and all weather measures, which show the measures that say the same."""
+    paired = _ordinary_days_with_weather(Tables(spark, source))
+    return filters.drop_noise(correlation.correlation_matrix(paired, SITE, ["chegadas", *WEATHER_MEASURES]))
+
+
 def arrivals_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     """Daily arrivals as the sum of a trend, a weekly pattern and a residual."""
     return filters.drop_noise(_decomposed(Tables(spark, source)))

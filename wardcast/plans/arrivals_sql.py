@@ -141,6 +141,15 @@ SELECT *, (row_number() OVER (PARTITION BY site_id ORDER BY round(abs(r), 9) DES
         AS strength
 FROM links WHERE r IS NOT NULL"""
 
+WEATHER_CORRELATION_MATRIX = f"""
+WITH {_WHOLE_DAYS}, {shared.CACHED_WEATHER},
+paired AS (
+    SELECT site_id, day, chegadas::DOUBLE AS chegadas, {shared.WEATHER_COLUMNS}
+    FROM whole_days LEFT JOIN sites USING (site_id) LEFT JOIN cached USING (location_id, day)
+    WHERE NOT {shared.IN_OUTBREAK}),
+measures AS (FROM paired UNPIVOT INCLUDE NULLS (reading FOR measure IN (chegadas, {shared.WEATHER_COLUMNS})))
+{shared.CORRELATION_MATRIX}"""
+
 ARRIVALS_DECOMPOSITION = f"WITH {_DECOMPOSED} SELECT * FROM decomposed"
 
 DECOMPOSITION_STRENGTH = f"""

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.numbers import null_count
+from wardcast.functions.numbers import all_present
 from wardcast.models import features
 from wardcast.operators import filters, revenue, series, weather
 from wardcast.operators.holidays import holiday_dates, holiday_flags
@@ -15,10 +15,12 @@ from wardcast.settings import (
     HORIZON_DAYS,
     PART_TIME_SEGMENTS,
     REMOVED_CLINIC,
+    SECTORS,
     SEGMENT_OF_CARE_TYPE,
     SEGMENTS,
     SITE,
     SITE_SEGMENT,
+    WEATHER_MEASURES,
     Cutoffs,
 )
 from wardcast.sources.tables import Tables
@@ -78,7 +80,7 @@ def volume_training_rows(tables: Tables) -> DataFrame:
     known = weather.attach_weather(with_holidays(days, tables, series.overall_span(counts)), cached_weather(tables))
     columns = ("chegadas", *features.VOLUME_FEATURES)
     rows = features.volume_features(weather.fill_weather(known, SITE), SITE)
-    return rows.select(*SITE, "day", *columns, (null_count(columns) == 0).alias("complete"))
+    return rows.select(*SITE, "day", *columns, all_present(columns).alias("complete"))
 
 
 def _week_ahead(extended: DataFrame, tables: Tables, daily_weather: DataFrame, today: date) -> DataFrame:
@@ -122,12 +124,13 @@ def _segmented(items: DataFrame) -> DataFrame:
 
 def billed_segment_days(items: DataFrame) -> DataFrame:
     """The panel's measures for the sites, segments and days that have billing items."""
-    return revenue.daily_sector_revenue(_segmented(items), SITE_SEGMENT)
+    daily = revenue.daily_revenue(_segmented(items), SITE_SEGMENT, sectors=SECTORS)
+    return daily.select(*SITE_SEGMENT, "day", *PANEL_MEASURES)
 
 
 def panel_of(segment_days: DataFrame) -> DataFrame:
     """The zero-filled panel of all segments over each site's whole range."""
-    return series.densify_panel(segment_days, SITE, SEGMENTS).select(*SITE_SEGMENT, "day", *PANEL_MEASURES)
+    return series.densify_panel(segment_days, SITE, SEGMENTS)
 
 
 def segment_panel(tables: Tables) -> DataFrame:
@@ -148,12 +151,9 @@ def segment_totals(tables: Tables) -> DataFrame:
 def segment_training_rows(tables: Tables, daily_weather: DataFrame) -> DataFrame:
     """Every panel row with its features, and whether a model can learn from it (``usable``)."""
     segment_days = billed_segment_days(tables.read("billing_items"))
-    rows = features.segment_features(panel_of(segment_days), SITE_SEGMENT)
-    rows = weather.attach_weather(with_holidays(rows, tables, series.overall_span(segment_days)), daily_weather)
-    own_missing = F.coalesce(
-        *[F.when(F.col("segment") == segment, null_count(own)) for segment, own in features.SEGMENT_HISTORY.items()]
-    )
-    is_complete = null_count(features.SEGMENT_SHARED_FEATURES) + own_missing == 0
+    panel = with_holidays(panel_of(segment_days), tables, series.overall_span(segment_days))
+    rows = weather.attach_weather(features.segment_features(panel, SITE_SEGMENT), daily_weather)
+    is_complete = F.col("warmed_up") & all_present(WEATHER_MEASURES)
     return rows.select(
         *SITE_SEGMENT,
         "day",

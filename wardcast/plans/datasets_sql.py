@@ -19,12 +19,23 @@ def tidy(value: str) -> str:
     return f"CASE WHEN abs({value}) < 1e-9 THEN 0 ELSE {value} END"
 
 
+def without_nan(value: str) -> str:
+    # DuckDB can fold isnan() away on the strength of Parquet statistics, which do not record NaN.
+    return f"nullif({value}::VARCHAR, 'nan')::DOUBLE"
+
+
 def correlation(x: str, y: str) -> str:
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
     defined = f"count(DISTINCT {x}) {both} > 1 AND count(DISTINCT {y}) {both} > 1"
     return f"CASE WHEN {defined} THEN {tidy(f'corr({x}, {y})')} END"
 
 
+CORRELATION_MATRIX = f"""
+SELECT site_id, a.measure AS measure_a, b.measure AS measure_b, count(a.reading + b.reading) AS pairs,
+    {correlation("a.reading", "b.reading")} AS r
+FROM measures a JOIN measures b USING (site_id, day) GROUP BY site_id, measure_a, measure_b"""
+
+
 def moving(statistic: str, value: str, first: int, last: int) -> str:
     """The statistic over the rows from ``first`` to ``last`` back in window ``w``, if all have a value."""
     frame = f"OVER (w ROWS BETWEEN {first} PRECEDING AND {last} PRECEDING)"
@@ -100,7 +111,7 @@ CALENDAR_COLUMNS = """ano, mes, dia_mes, dia_semana, dia_ano, semana_ano, trimes
     is_feriado, is_vespera_feriado, is_pos_feriado"""
 DATE_COLUMNS = f"{CALENDAR_COLUMNS}, flag_surto_dengue_2024, flag_clinica_removida"
 
-_WITHOUT_NAN = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in WEATHER_MEASURES)
+_WITHOUT_NAN = ", ".join(f"{without_nan(name)} AS {name}" for name in WEATHER_MEASURES)
 CACHED_WEATHER = f"cached AS (SELECT location_id, weather_date AS day, {_WITHOUT_NAN} FROM weather_cache)"
 
 
@@ -229,8 +240,9 @@ def autocorrelations(daily: str, keys: str, value: str) -> str:
     FROM {daily} WINDOW w AS (PARTITION BY {keys}) QUALIFY min({value}) OVER w < max({value}) OVER w),
 covariances AS (
     SELECT {keys}, lag, min(n) AS n, sum(deviation * later) AS covariance
-    FROM (SELECT {keys}, lag, t - lag AS t, deviation AS later FROM (SELECT *, unnest(range(31)) AS lag FROM deviations))
-        JOIN deviations USING ({keys}, t)
+    FROM (
+        SELECT {keys}, lag, t - lag AS t, deviation AS later FROM (SELECT *, unnest(range(31)) AS lag FROM deviations)
+    ) JOIN deviations USING ({keys}, t)
     GROUP BY ALL),
 acfs AS (
     SELECT {keys}, n, lag::INT AS lag,

@@ -24,9 +24,9 @@ def calendar_features(spark: SparkSession, source: Source) -> DataFrame:
     """The features that the date and the site's region decide, for every day of its arrival history."""
     tables = Tables(spark, source)
     spans = series.day_spans(tables.read("arrivals"), SITE, "dt_entrada")
-    span = series.overall_span(spans, "first_day", "last_day")
-    days = datasets.with_holidays(series.days_of_spans(spans), tables, span)
-    return date_features(days).select(*SITE, "day", *DATE_FEATURES)
+    calendar = holidays.holiday_dates(tables.read("holiday_rules"), series.overall_span(spans, "first_day", "last_day"))
+    days = series.days_of_spans(datasets.with_site(spans, tables), SITE)
+    return date_features(holidays.holiday_flags(days, calendar)).select(*SITE, "day", *DATE_FEATURES)
 
 
 def volume_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:

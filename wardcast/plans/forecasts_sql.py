@@ -51,7 +51,7 @@ weeks AS (
     SELECT site_id, modelo_id, date_trunc('week', dt_alvo)::DATE AS week_start, count(*) AS forecasts,
         avg(miss) AS mae
     FROM scored GROUP BY ALL)
-SELECT weeks.*, CASE WHEN NOT isnan(mae_teste) THEN mae_teste END AS threshold,
+SELECT weeks.*, {shared.without_nan("mae_teste")} AS threshold,
     coalesce(mae > threshold + 1e-9, false) AS alert
 FROM weeks LEFT JOIN model_registry ON id = modelo_id"""
 

@@ -97,11 +97,7 @@ sides AS (
     SELECT site_id, 'weekend', is_fim_semana = 1, vl_total FROM dated)
 {shared.box_stats("sides", "site_id, contrast, applies", "vl_total", mean="mean_total")}"""
 
-REVENUE_CORRELATION_MATRIX = f"""
-WITH {_MEASURES}
-SELECT site_id, a.measure AS measure_a, b.measure AS measure_b, count(a.reading + b.reading) AS pairs,
-    {shared.correlation("a.reading", "b.reading")} AS r
-FROM measures a JOIN measures b USING (site_id, day) GROUP BY site_id, measure_a, measure_b"""
+REVENUE_CORRELATION_MATRIX = f"WITH {_MEASURES} {shared.CORRELATION_MATRIX}"
 
 REVENUE_FINDINGS = f"""
 WITH {shared.REVENUE_SERIES},

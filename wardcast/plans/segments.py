@@ -10,6 +10,7 @@ from wardcast.functions.aggregates import pearson
 from wardcast.functions.numbers import exceeds
 from wardcast.operators import baselines, correlation, distributions, filters, series, summaries, timeseries
 from wardcast.operators.evaluation import error_metrics
+from wardcast.operators.windows import smoothed
 from wardcast.plans import datasets
 from wardcast.settings import CLINIC_REMOVED_ON, PART_TIME_SEGMENTS, REVENUE_CUTOFFS, SITE, SITE_SEGMENT, Cutoffs
 from wardcast.sources.tables import Source, Tables
@@ -28,6 +29,13 @@ def _screened(panel: DataFrame) -> DataFrame:
     return correlation.screen_features(panel, SITE_SEGMENT, "vl_total", same_day, ["vl_total", "qt_atendimentos"])
 
 
+def segment_trends(spark: SparkSession, source: Source) -> DataFrame:
+    """Each segment's daily revenue with its 14-day and 30-day means, in which shifts of level show."""
+    total = F.col("vl_total").cast("double")
+    means = {f"total_{days}d": smoothed("_total", SITE_SEGMENT, days) for days in (14, 30)}
+    return filters.drop_noise(_totals(spark, source).withColumn("_total", total).withColumns(means).drop("_total"))
+
+
 def segment_weekday_index(spark: SparkSession, source: Source) -> DataFrame:
     """Each weekday's revenue as a percent of the segment's usual day, which makes rhythms comparable."""
     return summaries.weekday_index(_totals(spark, source), SITE_SEGMENT, "vl_total")
@@ -36,7 +44,8 @@ def segment_weekday_index(spark: SparkSession, source: Source) -> DataFrame:
 def segment_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of daily revenue, raw and as ln(1 + x), for judging whether to model the logarithm."""
     scales = {"raw": F.col("vl_total"), "log": F.log1p("vl_total")}
-    long = series.to_long(_totals(spark, source).withColumns(scales), SITE_SEGMENT, list(scales), "value_scale", "value")
+    scaled = _totals(spark, source).withColumns(scales)
+    long = series.to_long(scaled, SITE_SEGMENT, list(scales), "value_scale", "value")
     return filters.drop_noise(distributions.histogram(long, [*SITE_SEGMENT, "value_scale"], "value"))
 
 

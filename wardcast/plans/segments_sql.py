@@ -22,6 +22,12 @@ screened AS (
         contains(feature, '_lag_') AS is_lagged
     FROM links WHERE r IS NOT NULL QUALIFY feature_rank <= 15)"""
 
+SEGMENT_TRENDS = f"""
+WITH {shared.PANEL}
+SELECT site_id, segment, day, vl_total, {shared.moving("avg", "vl_total", 13, 0)} AS total_14d,
+    {shared.moving("avg", "vl_total", 29, 0)} AS total_30d
+FROM panel WINDOW w AS (PARTITION BY site_id, segment ORDER BY day)"""
+
 SEGMENT_WEEKDAY_INDEX = f"""
 WITH {shared.PANEL},
 means AS (

@@ -14,7 +14,7 @@ from wardcast.sources.tables import Source, Tables
 def _site_weather(tables: Tables) -> DataFrame:
     """The cached weather of every day of each site's arrival history."""
     spans = datasets.with_site(series.day_spans(tables.read("arrivals"), SITE, "dt_entrada"), tables)
-    return weather.attach_weather(series.days_of_spans(spans), datasets.cached_weather(tables))
+    return weather.attach_weather(series.days_of_spans(spans, SITE), datasets.cached_weather(tables))
 
 
 def weather_combine(spark: SparkSession, source: Source) -> DataFrame:

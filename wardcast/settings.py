@@ -80,10 +80,9 @@ REVENUE_GROUPS = (
     "pacotes",
     "extras",
 )
-INTENSIVE_CARE = "uti"
-SECTORS = (INTENSIVE_CARE, "centro_cirurgico", "hemodinamica")
+SECTORS = ("uti", "centro_cirurgico", "hemodinamica")
 
-# Each daily weather measure and the weather service's names for it, in order of preference.
+# Each daily weather measure and the weather service's names for it, the current one first.
 WEATHER_FIELDS = {
     "temp_max": ("temperature_2m_max",),
     "temp_min": ("temperature_2m_min",),

@@ -17,15 +17,17 @@ from pyspark.sql.types import StructType
 
 from wardcast.sources.files import Location
 from wardcast.sources.schemas import Schema, ddl
-
-_MONTH = "month"
+from wardcast.sources.workspace import fits_broadcast
 
 
 class Part(NamedTuple):
-    """Parquet data at ``path``: rows of any date, or of one ``month``. ``external`` data is not ours."""
+    """Parquet data at ``path``: rows of one ``period``, such as 'week=2026-04-13', or else of any date.
+
+    ``external`` data is an input that the table started from.
+    """
 
     path: str
-    month: str | None = None
+    period: str | None = None
     external: bool = False
 
 
@@ -82,36 +84,37 @@ class StoredTable:
         changes: DataFrame,
         day: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        period: str = "month",
         progress: int | None = None,
     ) -> None:
-        """Rewrite only the months that ``changes`` has a ``day`` in, as ``combine(stored rows, changes)``.
+        """Rewrite only the periods that ``changes`` has a ``day`` in, as ``combine(stored rows, changes)``.
 
-        Data not yet split by month is split on the way. ``changes`` is read more than once, so pass a
-        materialized frame.
+        Data that is not yet split by that period is split on the way. ``changes`` is read more than once, so
+        pass a materialized frame.
         """
-        month = F.trunc(day, "month").cast("string")
-        touched = {row[0] for row in changes.select(month).distinct().collect()}
+        start, prefix = F.trunc(day, period).cast("string"), f"{period}="
+        touched = {prefix + row[0] for row in changes.select(start).distinct().collect()}
         if not touched:
             self._publish(self.parts, progress)
             return
-        kept = [part for part in self.parts if part.month and part.month not in touched]
+        kept = [part for part in self.parts if (part.period or "").startswith(prefix) and part.period not in touched]
         stored = self._read([part for part in self.parts if part not in kept])
         rows = combine(stored, changes.select(*self._schema.names))
-        folder = self._write(rows.withColumn(_MONTH, month).hint("rebalance", _MONTH), _MONTH)
-        written = [
-            Part(f"{folder}/{name}", name.removeprefix(f"{_MONTH}="))
-            for name in Location(self._spark, folder).names()
-            if name.startswith(f"{_MONTH}=")
-        ]
-        self._publish([*kept, *written], progress)
+        folder = self._write(rows.withColumn(period, start).hint("rebalance", period), partition_by=period)
+        names = Location(self._spark, folder).names()
+        self._publish([*kept, *[Part(f"{folder}/{name}", name) for name in names if name.startswith(prefix)]], progress)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], day: str, progress: int | None = None) -> None:
-        """Insert ``changes`` in place of any stored rows with the same ``key``, which includes ``day``."""
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], day: str, period: str = "month", progress: int | None = None
+    ) -> None:
+        """``merge`` that puts ``changes`` in place of stored rows with the same ``key``, which includes ``day``."""
+        keys = changes.select(*key)
+        replaced = F.broadcast(keys) if fits_broadcast(keys) else keys
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(key), "left_anti").unionByName(new)
+            return stored.join(replaced, list(key), "left_anti").unionByName(new)
 
-        self.merge(changes, day, replace_matches, progress)
+        self.merge(changes, day, replace_matches, period, progress)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention policy to expire."""

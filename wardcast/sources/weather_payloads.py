@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.dates import parse_day
 from wardcast.functions.documents import parse_document
+from wardcast.functions.numbers import to_number
 from wardcast.settings import WEATHER_FIELDS
 
 HTTP_OK = 200
@@ -40,7 +41,7 @@ def answer_days(answers: DataFrame) -> DataFrame:
     arrays = [F.coalesce(f"answer.daily.{field}", F.array()).alias(field) for field in _FIELDS]
     entries = F.arrays_zip(F.col("answer.daily.time").alias("time"), *arrays)
     measures = [
-        F.coalesce(*[f"entry.{field}" for field in fields]).alias(measure)
+        to_number(F.coalesce(*[f"entry.{field}" for field in fields])).alias(measure)
         for measure, fields in WEATHER_FIELDS.items()
     ]
     day = parse_day(F.col("entry.time")).alias("weather_date")

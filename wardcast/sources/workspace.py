@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# This many rows of a few numbers each take some tens of megabytes on every executor.
+BROADCAST_ROWS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and which outlives any of them.
@@ -31,3 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a materialized frame of a few fixed-width columns is small enough to send to every executor."""
+    return narrow.count() <= BROADCAST_ROWS

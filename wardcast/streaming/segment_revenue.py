@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.aggregates import money_sum
+from wardcast.functions.bitsets import bit_of, block_of
 from wardcast.functions.numbers import MONEY
+from wardcast.operators.joins import second_use
 from wardcast.operators.revenue import AMOUNT, ENCOUNTER, ENTRY_DAY
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
@@ -16,16 +18,29 @@ from wardcast.streaming.runner import run_stream
 
 _DAY_KEY = {"site_id": "bigint", "day": "date", "tipo_atendimento": "string"}
 CARE_TYPE_REVENUE = {**_DAY_KEY, "vl_total": MONEY, "qt_itens": "bigint", "qt_atendimentos": "bigint"}
-BILLED_ENCOUNTERS = {**_DAY_KEY, ENCOUNTER: "bigint"}
 
+# Bit sets of the encounters counted so far. A block has one row for each batch that added to it.
+_BLOCK_KEY = {**_DAY_KEY, "block": "bigint"}
+BILLED_ENCOUNTERS = {**_BLOCK_KEY, "bits": "bigint"}
 
-def _encounter_totals(items: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's total and items per encounter; ``qt_atendimentos`` is 1 for a new encounter, else 0."""
-    totals = items.groupBy(*BILLED_ENCOUNTERS).agg(money_sum(AMOUNT).alias("vl_total"), F.count("*").alias("qt_itens"))
-    recently_seen = seen.where(F.col("day") >= items.agg(F.min("day")).scalar())
-    same_encounter = [F.col(f"batch.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in BILLED_ENCOUNTERS]
-    matched = totals.alias("batch").join(recently_seen.alias("seen"), same_encounter, "left")
-    return matched.select("batch.*", F.col(f"seen.{ENCOUNTER}").isNull().cast("bigint").alias("qt_atendimentos"))
+
+def _block_totals(items: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's total and items per block of encounters, with the ``bits`` and number of the new ones."""
+    totals = (
+        items.withColumn("block", block_of(ENCOUNTER))
+        .groupBy(*_BLOCK_KEY)
+        .agg(
+            money_sum(AMOUNT).alias("vl_total"),
+            F.count("*").alias("qt_itens"),
+            F.bit_or(bit_of(ENCOUNTER)).alias("billed"),
+        )
+    )
+    since_first_day = seen.where(F.col("day") >= second_use(totals).agg(F.min("day")).scalar())
+    known = since_first_day.groupBy(*_BLOCK_KEY).agg(F.bit_or("bits").alias("counted"))
+    same_block = [F.col(f"batch.{name}").eqNullSafe(F.col(f"known.{name}")) for name in _BLOCK_KEY]
+    new = F.col("billed").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
+    matched = totals.alias("batch").join(known.alias("known"), same_block, "left")
+    return matched.select("batch.*", new.alias("bits"), F.bit_count(new).alias("qt_atendimentos"))
 
 
 def _summed(totals: DataFrame) -> DataFrame:
@@ -48,11 +63,11 @@ def stream_segment_revenue(
 
     def add_batch(batch: DataFrame, batch_number: int) -> None:
         # The encounters are recorded last, so a repeated batch is added exactly once.
-        totals = materialize(_encounter_totals(batch, seen.read()))
+        totals = materialize(_block_totals(batch, seen.read()))
         if not daily.has_reached(batch_number):
             daily.merge(totals, "day", lambda stored, new: _summed(stored.unionByName(new)), progress=batch_number)
-        seen.append(totals.where(F.col("qt_atendimentos") == 1))
+        seen.append(totals.where(F.col("qt_atendimentos") > 0))
 
     items = Tables(spark, source).stream("billing_items", files_per_batch).withColumnRenamed(ENTRY_DAY, "day")
-    run_stream(items.select(*BILLED_ENCOUNTERS, AMOUNT), "care_type_revenue", outputs, add_batch, poll_seconds)
+    run_stream(items.select(*_DAY_KEY, ENCOUNTER, AMOUNT), "care_type_revenue", outputs, add_batch, poll_seconds)
     return daily.read()
