@@ -298,8 +298,8 @@ def revenue_forecasts(rng: random.Random) -> list[dict]:
     ]
 
 
-def build() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     fixed = {table.__name__: table() for table in (sites, holiday_rules, model_registry, model_files)}
     drawn = (
         arrivals,

@@ -1,7 +1,6 @@
 """Text for people to read."""
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ STORED_WEEKDAY_NAMES = {1: "Dom", 2: "Seg", 3: "Ter", 4: "Qua", 5: "Qui", 6: "Se
 
 def lookup(value: Column | str, labels: Mapping) -> Column:
     """The label of the value; null where it has none."""
-    table = F.create_map(*map(F.lit, chain.from_iterable(labels.items())))
-    return F.try_element_at(table, as_column(value))
+    value = as_column(value)
+    return F.coalesce(*[F.when(value == key, label) for key, label in labels.items()])
 
 
 def weekday_name(day: Column | str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.operators import ledger
+from wardcast.operators.joins import reachable_by
 from wardcast.operators.registry import resolve_models
 from wardcast.plans import datasets
 from wardcast.settings import SITE, TODAY
@@ -49,9 +50,10 @@ def accepted_forecasts(batch: DataFrame, tables: Tables, outputs: Outputs) -> Da
 def ledger_upsert(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
     """Upsert the waiting forecasts into the ledger. Returns it with each row's ``outcome``."""
     tables, outputs = Tables(spark, source), Outputs(spark, output)
-    table = stored_ledger(tables, outputs)
-    forecasts = accepted_forecasts(tables.read("forecast_batches"), tables, outputs)
-    return apply_changes(table, ledger.upserted_rows(table.read(), forecasts)).select(*FORECAST_LEDGER, "outcome")
+    table, batch = stored_ledger(tables, outputs), tables.read("forecast_batches")
+    stored = reachable_by(table.read(), batch, "dt_alvo")
+    changes = ledger.upserted_rows(stored, accepted_forecasts(batch, tables, outputs))
+    return apply_changes(table, changes).select(*FORECAST_LEDGER, "outcome")
 
 
 def ledger_reconcile(

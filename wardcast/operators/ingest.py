@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.dates import to_day
+from wardcast.operators.joins import reachable_by
 from wardcast.operators.ranking import first_per_key
 
 ENCOUNTER = "nr_atendimento"
@@ -29,12 +30,18 @@ def invalid_feed_rows(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
     return feed.withColumn("reason", _reject_reason(lookback_days)).dropna(subset="reason").distinct()
 
 
+def valid_feed_rows(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The rows of numbered encounters that arrived between the start of the window and their extraction."""
+    return feed.where(_reject_reason(lookback_days).isNull())
+
+
 def first_versions(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The earliest valid feed row of each encounter."""
-    return first_per_key(feed.where(_reject_reason(lookback_days).isNull()), [ENCOUNTER], LANDING_ORDER)
+    return first_per_key(valid_feed_rows(feed, lookback_days), [ENCOUNTER], LANDING_ORDER)
 
 
 def new_encounters(feed: DataFrame, history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The history rows to add for the feed's encounters that it lacks. Only the history's key is read."""
-    unseen = first_versions(feed, lookback_days).join(history.select(ENCOUNTER), ENCOUNTER, "left_anti")
+    known = reachable_by(history, valid_feed_rows(feed, lookback_days), ENCOUNTER).select(ENCOUNTER)
+    unseen = first_versions(feed, lookback_days).join(known, ENCOUNTER, "left_anti")
     return unseen.withColumnRenamed("extracted_at", "loaded_at").select(*history.columns)

@@ -36,6 +36,14 @@ def second_use(aggregated: DataFrame) -> DataFrame:
     return aggregated.dropna(how="all")
 
 
+def reachable_by(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows that a batch could match on a column that grows over time, such as a day or an id.
+
+    The batch's lowest value is pushed into the scan, so the long past of the table is not read or shuffled.
+    """
+    return stored.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
 def newer_than_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]
 ) -> DataFrame:

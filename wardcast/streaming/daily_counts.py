@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.dates import to_day
 from wardcast.operators.ingest import ENCOUNTER, LANDING_ORDER, first_versions
+from wardcast.operators.joins import reachable_by
 from wardcast.operators.ranking import first_per_key
 from wardcast.settings import REMOVED_CLINIC, SITE
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
@@ -35,7 +36,8 @@ def _replacements(batch: DataFrame, counted: DataFrame) -> DataFrame:
         {"day": to_day("dt_entrada"), "is_served": ~F.col("ds_clinica").eqNullSafe(REMOVED_CLINIC)}
     )
     candidates = described.select(ENCOUNTER, F.struct(*_VERSION).alias("taken"))
-    matched = candidates.join(counted.select(ENCOUNTER, F.struct(*_VERSION).alias("withdrawn")), ENCOUNTER, "left")
+    earlier = reachable_by(counted, batch, ENCOUNTER).select(ENCOUNTER, F.struct(*_VERSION).alias("withdrawn"))
+    matched = candidates.join(earlier, ENCOUNTER, "left")
     standing = first_per_key(matched, [ENCOUNTER], [f"withdrawn.{name}" for name in LANDING_ORDER])
     return standing.where(F.col("withdrawn").isNull() | (F.col("taken") < F.col("withdrawn")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.jobs.ledger import accepted_forecasts, apply_changes, stored_ledger
 from wardcast.jobs.weather import stored_weather_cache, usable_days
 from wardcast.operators import ledger, weather
-from wardcast.operators.joins import newer_than_stored
+from wardcast.operators.joins import newer_than_stored, reachable_by
 from wardcast.settings import WEATHER_MEASURES
 from wardcast.sources.schemas import FORECAST_LEDGER
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
@@ -30,9 +30,10 @@ def stream_ledger_upsert(
 
     def merge_batch(batch: DataFrame, _batch_number: int) -> None:
         table = stored_ledger(tables, outputs)
+        stored = reachable_by(table.read(), batch, "dt_alvo")
         forecasts = accepted_forecasts(batch, tables, outputs)
-        newer = newer_than_stored(forecasts, table.read(), ledger.LEDGER_KEY, ledger.RUN_ORDER)
-        apply_changes(table, ledger.upserted_rows(table.read(), newer))
+        newer = newer_than_stored(forecasts, stored, ledger.LEDGER_KEY, ledger.RUN_ORDER)
+        apply_changes(table, ledger.upserted_rows(stored, newer))
 
     run_stream(tables.stream("forecast_batches", files_per_batch), "ledger_upsert", outputs, merge_batch, poll_seconds)
     return stored_ledger(tables, outputs).read().select(*FORECAST_LEDGER)
@@ -51,8 +52,9 @@ def stream_weather_merge(
 
     def merge_batch(batch: DataFrame, _batch_number: int) -> None:
         cache = stored_weather_cache(tables, outputs)
-        latest = weather.newest_first(usable_days(batch, outputs))
-        newer = newer_than_stored(latest, cache.read(), weather.WEATHER_KEY, ["fetched_at", "payload_id"])
+        days = usable_days(batch, outputs)
+        stored = reachable_by(cache.read(), days, "weather_date")
+        newer = newer_than_stored(weather.newest_first(days), stored, weather.WEATHER_KEY, ["fetched_at", "payload_id"])
         cache.upsert(materialize(newer), weather.WEATHER_KEY, "weather_date")
 
     run_stream(tables.stream("weather_payloads", files_per_batch), "weather_merge", outputs, merge_batch, poll_seconds)

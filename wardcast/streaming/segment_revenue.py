@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.aggregates import money_sum
 from wardcast.functions.bitsets import bit_of, block_of
 from wardcast.functions.numbers import MONEY
-from wardcast.operators.joins import second_use
+from wardcast.operators.joins import reachable_by, second_use
 from wardcast.operators.revenue import AMOUNT, ENCOUNTER, ENTRY_DAY
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
@@ -35,8 +35,7 @@ def _block_totals(items: DataFrame, seen: DataFrame) -> DataFrame:
             F.bit_or(bit_of(ENCOUNTER)).alias("billed"),
         )
     )
-    since_first_day = seen.where(F.col("day") >= second_use(totals).agg(F.min("day")).scalar())
-    known = since_first_day.groupBy(*_BLOCK_KEY).agg(F.bit_or("bits").alias("counted"))
+    known = reachable_by(seen, second_use(totals), "day").groupBy(*_BLOCK_KEY).agg(F.bit_or("bits").alias("counted"))
     same_block = [F.col(f"batch.{name}").eqNullSafe(F.col(f"known.{name}")) for name in _BLOCK_KEY]
     new = F.col("billed").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
     matched = totals.alias("batch").join(known.alias("known"), same_block, "left")
