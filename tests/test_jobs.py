@@ -43,7 +43,7 @@ def test_loading_night_by_night_with_a_stop_and_a_repeat_equals_loading_once(spa
 def test_the_snapshot_is_whole_snappy_and_replaced_by_a_rerun(spark, odd_data, small_data, tmp_path):
     history.arrivals_overview(spark, small_data, tmp_path)
     history.arrivals_overview(spark, odd_data, tmp_path)
-    assert_matches_sql(stored(spark, tmp_path, "arrivals"), "SELECT * FROM arrivals", odd_data)
+    assert_matches_sql(stored(spark, tmp_path, "arrivals_snapshot"), "SELECT * FROM arrivals", odd_data)
     files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files} == {"SNAPPY"}
 

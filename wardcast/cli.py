@@ -67,7 +67,7 @@ OPTIONS = {
 
 
 def _add_command(commands: argparse.Action, function: Callable[..., DataFrame]) -> argparse.ArgumentParser:
-    description = inspect.getdoc(function)
+    description = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(
         function.__name__.replace("_", "-"),
         help=description.splitlines()[0],
@@ -104,8 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--url", required=True, help="the warehouse's JDBC URL")
     extract.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
     extract.add_argument("--slices", type=int, default=Warehouse.slices, help="connections to use at a time")
-    extract.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "SLICE_BY"))
-    extract.add_argument("--query", nargs=3, action="append", default=[], metavar=("NAME", "SLICE_BY", "SQL"))
+    for option, fields in (("--table", ("NAME", "SLICE_BY")), ("--query", ("NAME", "SLICE_BY", "SQL"))):
+        what = "what to land in place of the two fact tables; may be repeated"
+        extract.add_argument(option, nargs=len(fields), metavar=fields, action="append", default=[], help=what)
     return parser
 
 

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "wardcast",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,9 +20,14 @@ DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the library's defaults, which ``settings`` override.
+    """Start or reuse a session. ``settings`` come first, then the cluster's configuration, then the defaults.
 
     The library itself works in any session; no result depends on these defaults.
     """
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    given = list((settings or {}).items())
+    # SparkConf sees what spark-submit and spark-defaults.conf have set only once the JVM is running.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    for name, value in DEFAULTS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -36,7 +36,8 @@ class Tables:
         found = self._find(name)
         if isinstance(found, StoredTable):
             return found.read().select(*INPUT_TABLES.get(name, "*"))
-        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(str(found))
+        reader = self.spark.read.schema(ddl(INPUT_TABLES[name])) if name in INPUT_TABLES else self.spark.read
+        return reader.parquet(str(found))
 
     def read_checked(self, name: str) -> DataFrame:
         """The table with whatever columns its files have, after checking them against the declared ones."""
