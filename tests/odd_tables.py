@@ -128,6 +128,7 @@ def billing_items(rng: random.Random) -> list[dict]:
     items += [item(3, back, Decimal("10.10"), "Externo") for back in range(1, 100)]
     items += [item(4, 50, None, "Internado")] * 2
     items += [item(5, 1, Decimal("0.05"), "Externo"), item(5, 2, Decimal("-0.05"), "Externo")]
+    items += [item(6, back, amount(), "Pronto socorro") for back in range(835, 850)]
     items += [item(99, 9, Decimal("-0.01"), "Externo"), item(99, 1, Decimal(0), "Externo")]
     return items
 
@@ -292,7 +293,7 @@ def revenue_forecasts(rng: random.Random) -> list[dict]:
             "dt_alvo": ago(back),
             "valor_previsto": None if rng.random() < 0.05 else Decimal(rng.randint(0, 500_000)) / 100,
         }
-        for site in (1, 2, 3, 5, 7)
+        for site in (1, 2, 3, 5, 6, 7)
         for care_type in (*CARE_TYPES, "Other")
         for back in range(-1, 70)
     ]

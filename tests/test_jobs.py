@@ -13,6 +13,7 @@ from wardcast.jobs import daily_forecast, daily_forecast_sql, history, history_s
 from wardcast.jobs.revenue import revenue_bottom_up, segment_daily_panel
 from wardcast.jobs.weather import weather_cache_refresh, weather_parse
 from wardcast.jobs.weather_sql import WEATHER_CACHE_REFRESH
+from wardcast.operators.ledger import CLOSING_COLUMNS
 from wardcast.plans import segments, segments_sql
 from wardcast.settings import TODAY
 from wardcast.sources.schemas import MODEL_REGISTRY, SchemaMismatch
@@ -118,7 +119,7 @@ def test_reconciling_keeps_the_other_columns_reports_its_count_and_closes_once(s
         closed = ledger.ledger_reconcile(spark, odd_data, tmp_path).where("closed_now").count()
     assert closed > 0 and f"{closed} closed" in caplog.text
     assert ledger.ledger_reconcile(spark, odd_data, tmp_path).where("closed_now").isEmpty()
-    untouched = stored(spark, tmp_path, "forecast_ledger").drop(*ledger.CLOSING_COLUMNS)
+    untouched = stored(spark, tmp_path, "forecast_ledger").drop(*CLOSING_COLUMNS)
     assert_matches_sql(untouched, f"SELECT {', '.join(untouched.columns)} FROM forecast_ledger", odd_data)
 
 

@@ -12,6 +12,7 @@ from wardcast.models.boosting import Learner, stopping_point
 from wardcast.models.forecaster import NoTrainingRows, fit
 from wardcast.models.specs import ModelSpec
 from wardcast.models.store import ModelMismatch, ModelStore
+from wardcast.models.trees import split_gains
 from wardcast.operators.filters import temporal_split
 from wardcast.settings import Cutoffs
 from wardcast.sources.model_documents import parse_metadata
@@ -101,6 +102,16 @@ def test_the_gain_goes_to_the_planted_feature(fitted):
     assert sum(shares.values()) == pytest.approx(100)
 
 
+def test_split_gains_add_up_to_the_fall_in_training_loss(rows):
+    unsampled = replace(STUMPS, max_depth=2, row_fraction=1, max_rounds=8)
+    training = rows.where("split = 'train'")
+    model = fit(replace(SPEC, learner=unsampled), training).model
+    actual, forecast, size = np.array(model.predict(training).select("y", "forecast", "size").collect()).T
+    loss_before = np.sum((actual - size * actual.sum() / size.sum()) ** 2 / size)
+    loss_after = np.sum((actual - forecast) ** 2 / size)
+    assert split_gains(model.trees.stages).total() == pytest.approx(loss_before - loss_after)
+
+
 def test_neither_test_rows_nor_the_layout_influence_the_fit(fitted, rows):
     spoiled = rows.withColumn("y", F.when(F.col("split") == "test", 1e9).otherwise(F.col("y"))).repartition(3)
     assert_same_rows(forecasts(fit(SPEC, spoiled).model, rows), forecasts(fitted.model, rows))

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -21,9 +23,10 @@ from wardcast.streaming.segment_revenue import stream_segment_revenue
 
 def land(folder, table: str, number: int, rows: list[dict]) -> None:
     """Land rows as one more file of the table; files are taken in the order of their numbers."""
-    file = folder / f"{table}.parquet" / f"{number}.parquet"
-    write_rows(file, table, rows)
-    os.utime(file, (1_800_000_000 + number,) * 2)
+    hidden = folder / f"{table}.parquet" / f".{number}"
+    write_rows(hidden, table, rows)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
 @pytest.mark.parametrize(
@@ -49,6 +52,29 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, odd_data, tmp
     assert_matches_sql(result, getattr(results_sql, stream.__name__.upper()), odd_data)
 
 
+def test_a_watching_stream_keeps_its_table_current(spark, odd_data, tmp_path):
+    items, outputs = read_rows(odd_data, "billing_items"), Tables(spark, tmp_path / "out")
+
+    def wait_for(count: int) -> None:
+        deadline, name = time.monotonic() + 120, "care_type_revenue"
+        while not outputs.has(name) or sum(row.qt_itens for row in outputs.read(name).collect()) != count:
+            assert time.monotonic() < deadline and not service.done()
+            time.sleep(0.2)
+
+    land(tmp_path, "billing_items", 0, items[:100])
+    with ThreadPoolExecutor(1) as pool:
+        service = pool.submit(stream_segment_revenue, spark, tmp_path, tmp_path / "out", poll_seconds=1)
+        try:
+            wait_for(100)
+            land(tmp_path, "billing_items", 1, items[100:])
+            wait_for(len(items))
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(service.result(), results_sql.STREAM_SEGMENT_REVENUE, odd_data)
+
+
 def nights_of(folder: str) -> dict:
     nights = {}
     for row in sorted(read_rows(folder, "arrival_feed"), key=lambda row: row["extracted_at"]):
@@ -72,11 +98,12 @@ def test_the_service_runs_every_night_of_one_batch_in_turn(spark, small_data):
     assert_same_rows(result.collect(), ledger_after(small_data, nights_of(small_data)))
 
 
-def test_the_service_resumes_after_a_stop_and_ignores_replayed_nights(spark, odd_data, tmp_path):
+def test_the_service_copes_with_a_stop_and_with_split_and_replayed_nights(spark, odd_data, tmp_path):
     nights = nights_of(odd_data)
     first, second, third = nights.values()
     source, output = [tmp_path / "landed", odd_data], tmp_path / "out"
-    for number, rows in enumerate([first, second, third, third, first]):
+    halves = [[row for row in third if (row["nr_atendimento"] or 0) % 2 == parity] for parity in (0, 1)]
+    for number, rows in enumerate([first, second, second, *halves, first]):
         land(source[0], "arrival_feed", number, rows)
     with pytest.raises(StreamingQueryException), stop_at_publication(3, of="/out/arrivals/"):
         stream_forecast_refresh(spark, source, output, files_per_batch=1)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.jobs.ledger import CLOSING_COLUMNS, apply_changes, first_open_day, stored_ledger
+from wardcast.jobs.ledger import apply_changes, first_open_day, stored_ledger
 from wardcast.jobs.volume_models import served_model_rows
 from wardcast.models import features, specs
 from wardcast.models.store import ModelStore
@@ -29,7 +29,7 @@ SUMMARY_COLUMNS = (
     "intervalo_inferior",
     "intervalo_superior",
     "dt_geracao",
-    *CLOSING_COLUMNS,
+    *ledger.CLOSING_COLUMNS,
 )
 
 

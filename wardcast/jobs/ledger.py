@@ -18,8 +18,6 @@ from wardcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-CLOSING_COLUMNS = ("valor_realizado", "erro_absoluto", "erro_percentual", "dt_atualizacao_real")
-
 
 def stored_ledger(tables: Tables, outputs: Outputs) -> StoredTable:
     return outputs.continued("forecast_ledger", tables, STORED_LEDGER)
@@ -65,5 +63,5 @@ def ledger_reconcile(
     needed = tables.read("arrivals").where(F.col("dt_entrada") >= first_open_day(table, today))
     closed = ledger.closed_rows(table.read(), datasets.served_counts(needed, today), today)
     closed_now = (F.col("outcome") == "closed").alias("closed_now")
-    columns = (*ledger.LEDGER_KEY, *SITE, "valor_previsto", *CLOSING_COLUMNS)
+    columns = (*ledger.LEDGER_KEY, *SITE, "valor_previsto", *ledger.CLOSING_COLUMNS)
     return apply_changes(table, closed).select(*columns, closed_now)

@@ -24,13 +24,12 @@ def segment_daily_panel(spark: SparkSession, source: Source, output: Folder | No
 def revenue_bottom_up(
     spark: SparkSession, source: Source, output: Folder | None = None, *, cutoffs: Cutoffs = REVENUE_CUTOFFS
 ) -> DataFrame:
-    """Add the issued segment forecasts into site totals, and return the errors of those totals.
+    """Add the issued segment forecasts into site totals, and measure those.
 
-    Publishes the daily totals, with a band of one MAE, as ``revenue_totals``.
+    Publishes the daily totals, with a band of one MAE, as ``revenue_totals``, and returns ``revenue_total_errors``.
     """
-    keys = [*SITE, "split"]
+    outputs, keys = Outputs(spark, output), [*SITE, "split"]
     totals = evaluation.bottom_up(datasets.scored_revenue_forecasts(Tables(spark, source), cutoffs), keys, SEGMENTS)
-    published = Outputs(spark, output).publish("revenue_totals", evaluation.with_error_band(totals, keys))
-    return evaluation.robust_metrics(published, keys).select(
-        *keys, "days", "mean_actual", "mean_forecast", "mae", "rmse", "relative_mae", "filtered_mape"
-    )
+    published = outputs.publish("revenue_totals", evaluation.with_error_band(totals, keys))
+    measures = ("days", "mean_actual", "mean_forecast", "mae", "rmse", "relative_mae", "filtered_mape")
+    return outputs.publish("revenue_total_errors", evaluation.robust_metrics(published, keys).select(*keys, *measures))

@@ -9,13 +9,12 @@ fit takes a full step and the others are shrunk by the learning rate.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.models.trees import first_trees
 from wardcast.sources.workspace import materialize
 
 # A stage runs this far past the earliest round at which training could stop, as a new best is likely.
@@ -38,17 +37,12 @@ class Learner:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Trees cut at the best round, with what was measured while they grew.
-
-    The errors are weighted mean absolute errors after each round up to the stop. ``gains`` is the training
-    loss that the kept trees' splits on each feature removed.
-    """
+    """Trees cut at the best round, and the weighted mean absolute errors after each round up to the stop."""
 
     trees: PipelineModel
     best_round: int
     train_errors: list[float]
     validation_errors: list[float]
-    gains: list[float]
 
 
 def stopping_point(errors: Sequence[float], learner: Learner) -> tuple[int, int]:
@@ -68,7 +62,7 @@ def boost(train: DataFrame, validation: DataFrame | None, learner: Learner) -> B
     Without validation rows nothing can pick a round, and a single stage is kept whole.
     """
     stages: list[GBTRegressionModel] = []
-    losses, train_errors, validation_errors = [_label_variance(train)], [], []
+    train_errors, validation_errors = [], []
     best, last = stopping_point([], learner)
     while len(train_errors) < last:
         if stages:
@@ -76,17 +70,13 @@ def boost(train: DataFrame, validation: DataFrame | None, learner: Learner) -> B
         grown = len(train_errors)
         stage = _regressor(learner, grown, min(last + SPARE_ROUNDS, learner.max_rounds) - grown).fit(train)
         stages.append(stage)
-        losses += stage.evaluateEachIteration(train, "squared")
         train_errors += stage.evaluateEachIteration(train, "absolute")
         if validation is None:
             best = last = len(train_errors)
         else:
             validation_errors += stage.evaluateEachIteration(validation, "absolute")
             best, last = stopping_point(validation_errors, learner)
-    kept = _first_rounds(stages, best)
-    shares = np.array([tree.featureImportances.toArray() for stage in kept for tree in stage.trees])
-    gains = np.maximum(-np.diff(losses[: best + 1]), 0) @ shares
-    return Boosted(PipelineModel(kept), best, train_errors[:last], validation_errors[:last], gains.tolist())
+    return Boosted(PipelineModel(_first_rounds(stages, best)), best, train_errors[:last], validation_errors[:last])
 
 
 def predict(trees: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -109,13 +99,6 @@ def _regressor(learner: Learner, grown: int, rounds: int) -> GBTRegressor:
     )
 
 
-def _label_variance(rows: DataFrame) -> float:
-    """The weighted squared loss of predicting the mean, which is where training starts."""
-    label, weight = F.col("label"), F.col("weight")
-    mean, mean_square = (F.sum(weight * term) / F.sum(weight) for term in (label, label * label))
-    return rows.agg(mean_square - mean * mean).first()[0]
-
-
 def _unexplained(stage: GBTRegressionModel, rows: DataFrame) -> DataFrame:
     residual = F.col("label") - F.col(stage.getPredictionCol())
     return materialize(stage.transform(rows).select("features", residual.alias("label"), "weight"))
@@ -125,17 +108,6 @@ def _first_rounds(stages: Sequence[GBTRegressionModel], rounds: int) -> list[GBT
     kept = []
     for stage in stages:
         if rounds > 0:
-            kept.append(stage if rounds >= stage.getNumTrees else _first_trees(stage, rounds))
+            kept.append(stage if rounds >= stage.getNumTrees else first_trees(stage, rounds))
         rounds -= stage.getNumTrees
     return kept
-
-
-def _first_trees(stage: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model of a stage's first trees, made by the JVM constructor that PySpark leaves unwrapped."""
-    gateway, fitted = SparkContext.getOrCreate()._gateway, stage._java_obj
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, count)
-    gateway.jvm.System.arraycopy(fitted.trees(), 0, trees, 0, count)
-    weights = gateway.jvm.java.util.Arrays.copyOf(fitted.treeWeights(), count)
-    shortened = regression.GBTRegressionModel(stage.uid, trees, weights, stage.numFeatures)
-    return GBTRegressionModel(shortened).setPredictionCol(stage.getPredictionCol())

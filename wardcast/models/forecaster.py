@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardcast.models import boosting
 from wardcast.models.specs import ModelSpec
+from wardcast.models.trees import split_gains
 from wardcast.settings import SITE
 from wardcast.sources.workspace import materialize
 
@@ -76,9 +77,9 @@ class Fit:
 
     def gain_shares(self) -> dict[str, float]:
         """Each feature's percent of the training loss that the kept trees removed."""
-        total = sum(self.boosted.gains)
-        shares = [100 * gain / total if total else 0.0 for gain in self.boosted.gains]
-        return dict(zip(self.model.spec.features, shares, strict=True))
+        gains = split_gains(self.model.trees.stages)
+        total = gains.total() or 1.0
+        return {name: 100 * gains[position] / total for position, name in enumerate(self.model.spec.features)}
 
 
 def fit(spec: ModelSpec, rows: DataFrame) -> Fit:

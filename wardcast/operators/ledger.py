@@ -21,7 +21,9 @@ LEDGER_KEY = ("modelo_id", "dt_alvo", "horizonte_dias")
 # Of two forecasts with one key, the one that is greater in these columns stands.
 RUN_ORDER = ("dt_geracao", "row_id")
 # What can happen to a row in a run.
-OUTCOMES = ("inserted", "updated", "closed")
+OUTCOMES = ("inserted", "updated", "closed", "reopened")
+# These are null until a row is closed.
+CLOSING_COLUMNS = ("valor_realizado", "erro_absoluto", "erro_percentual", "dt_atualizacao_real")
 # These are set when a key is first inserted and never change.
 _IDENTITY = ("site_id", "modelo_nome", "modelo_versao")
 
@@ -64,7 +66,7 @@ def issue_forecasts(predictions: DataFrame, registry: DataFrame, name: str, vers
 
 
 def upserted_rows(ledger: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The ledger rows that forecasts, one per key, make, with the ``outcome`` 'inserted' or 'updated'.
+    """Forecasts, at most one per key, as ledger rows with the ``outcome`` 'inserted' or 'updated'.
 
     An updated row is open again, since its actual and errors belonged to the forecast that was replaced.
     """
@@ -99,6 +101,12 @@ def closed_rows(ledger: DataFrame, counts: DataFrame, today: date) -> DataFrame:
     return conform(closed, STORED_LEDGER, "outcome")
 
 
+def reopened_rows(ledger: DataFrame, run_day: date) -> DataFrame:
+    """The rows that the run of that day closed, open again; ``outcome`` is 'reopened'."""
+    closed = ledger.where(F.col("dt_atualizacao_real") == wall_clock(run_day, RUN_TIME))
+    return conform(closed.drop(*CLOSING_COLUMNS).withColumn("outcome", F.lit("reopened")), STORED_LEDGER, "outcome")
+
+
 def with_outcome(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Add to every ledger row the ``outcome`` of its change, or 'kept'."""
     outcomes = changes.select(*LEDGER_KEY, "outcome")

@@ -33,7 +33,7 @@ def day_spans(events: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
 def days_of_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series and ``day`` from its ``first_day`` to its ``last_day``."""
     # Adaptive execution sizes tasks by their input, and would leave all these small rows to one task.
-    spread = spans.repartitionByRange(spans.sparkSession.sparkContext.defaultParallelism, *keys)
+    spread = spans.repartitionByRange(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     return spread.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
 
 

@@ -98,17 +98,20 @@ def volume_serving_rows(tables: Tables, counts: DataFrame, today: date) -> DataF
     return _week_ahead(rows, tables, fetched_weather(tables), today)
 
 
-def scored_ledger(tables: Tables, today: date) -> DataFrame:
+def scored_ledger(tables: Tables, today: date, holidays: bool = False) -> DataFrame:
     """The ledger's forecasts for past days with arrivals, beside the ``actual`` and last week's ``baseline``.
 
     Both are counted afresh, because stored actuals can be provisional. Older arrivals are not aggregated.
+    ``holidays`` adds the holiday flags, once per site and day however many forecasts share it.
     """
     ledger = tables.read("forecast_ledger")
-    needed_from = ledger.agg(F.date_sub(F.min("dt_alvo"), WEEK).cast("timestamp_ntz")).scalar()
+    forecasts = ledger.withColumns({"day": F.col("dt_alvo"), "forecast": F.col("valor_previsto")})
+    needed_from = forecasts.agg(F.date_sub(F.min("day"), WEEK).cast("timestamp_ntz")).scalar()
     counts = served_counts(tables.read("arrivals").where(F.col("dt_entrada") >= needed_from), today)
     baseline = F.coalesce(days_earlier("chegadas", SITE, WEEK), F.lit(0))
     actuals = counts.select(*SITE, "day", F.col("chegadas").alias("actual"), baseline.alias("baseline"))
-    forecasts = ledger.withColumns({"day": F.col("dt_alvo"), "forecast": F.col("valor_previsto")})
+    if holidays:
+        actuals = with_holidays(actuals, tables, series.overall_span(forecasts.select("day")))
     return forecasts.join(actuals, [*SITE, "day"])
 
 
@@ -140,12 +143,15 @@ def segment_panel(tables: Tables) -> DataFrame:
     return panel_of(billed_segment_days(tables.read("billing_items")))
 
 
-def segment_totals(tables: Tables) -> DataFrame:
-    """Only ``vl_total`` of the panel, which spares counting encounters."""
+def segment_totals(tables: Tables, since: Column | date | None = None) -> DataFrame:
+    """Only ``vl_total`` of the panel, which spares counting encounters, and only from ``since`` if given."""
     if tables.has(PANEL_TABLE):
-        return tables.read(PANEL_TABLE).select(*SITE_SEGMENT, "day", "vl_total")
-    totals = revenue.daily_totals(_segmented(tables.read("billing_items")), SITE_SEGMENT)
-    return series.densify_panel(totals, SITE, SEGMENTS)
+        totals = tables.read(PANEL_TABLE).select(*SITE_SEGMENT, "day", "vl_total")
+    else:
+        items = _segmented(tables.read("billing_items"))
+        needed = items if since is None else series.fold_before(items, "dt_entrada", since)
+        totals = series.densify_panel(revenue.daily_totals(needed, SITE_SEGMENT), SITE, SEGMENTS)
+    return totals if since is None else totals.where(F.col("day") >= since)
 
 
 def segment_training_rows(tables: Tables, daily_weather: DataFrame) -> DataFrame:
@@ -167,7 +173,10 @@ def segment_training_rows(tables: Tables, daily_weather: DataFrame) -> DataFrame
 def segment_serving_rows(tables: Tables, daily_weather: DataFrame, today: date) -> DataFrame:
     """The features of each segment's days to forecast, from the billing of days before today."""
     closed = tables.read("billing_items").where(F.col("dt_entrada") < today)
-    recent = series.fold_before(closed, "dt_entrada", today - timedelta(days=features.LOOKBACK_DAYS))
+    since = today - timedelta(days=features.LOOKBACK_DAYS)
+    # Folded items also share one encounter number, or counting their encounters would keep them apart.
+    encounter = F.when(F.col("dt_entrada") >= since, F.col("nr_atendimento")).otherwise(0)
+    recent = series.fold_before(closed.withColumn("nr_atendimento", encounter), "dt_entrada", since)
     extended = series.extend_horizon(panel_of(billed_segment_days(recent)), SITE_SEGMENT, HORIZON_DAYS)
     rows = features.segment_features(extended, SITE_SEGMENT)
     rows = features.with_last_known(rows, SITE_SEGMENT, features.REVENUE_HISTORY)
@@ -180,7 +189,8 @@ def scored_revenue_forecasts(tables: Tables, cutoffs: Cutoffs) -> DataFrame:
     issued = forecasts.where(F.col("valor_previsto").isNotNull()).select(
         *SITE_SEGMENT, F.col("dt_alvo").alias("day"), F.col("valor_previsto").alias("forecast")
     )
-    actuals = filters.active_days(segment_totals(tables), "vl_total", PART_TIME_SEGMENTS)
+    totals = segment_totals(tables, since=issued.agg(F.min("day")).scalar())
+    actuals = filters.active_days(totals, "vl_total", PART_TIME_SEGMENTS)
     split = F.when(F.col("day") > cutoffs.validation_end, "test").otherwise("validation")
     scored = issued.join(actuals.withColumnRenamed("vl_total", "actual"), [*SITE_SEGMENT, "day"])
     return scored.withColumn("split", split)

@@ -45,10 +45,7 @@ def forecast_accuracy_by_horizon(spark: SparkSession, source: Source, *, today:
 
 def forecast_residual_breakdown(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:
     """Where each model misses: its absolute error by weekday and by day type."""
-    tables = Tables(spark, source)
-    span = series.overall_span(tables.read("forecast_ledger").select(F.col("dt_alvo").alias("day")))
-    scored = datasets.with_holidays(datasets.scored_ledger(tables, today), tables, span)
-    return evaluation.residual_breakdown(scored, MODEL)
+    return evaluation.residual_breakdown(datasets.scored_ledger(Tables(spark, source), today, holidays=True), MODEL)
 
 
 def worst_forecasts(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wardcast.functions.dates import to_day
 from wardcast.jobs.daily_forecast import SUMMARY_COLUMNS, DailyRun, baseline_predictions
 from wardcast.jobs.history import load_feed
-from wardcast.jobs.ledger import stored_ledger
+from wardcast.jobs.ledger import apply_changes, stored_ledger
 from wardcast.operators import series
+from wardcast.operators.ledger import reopened_rows
 from wardcast.plans import datasets
 from wardcast.settings import SERVED_VERSION, SITE
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
@@ -35,6 +36,9 @@ def _counts_on(night: date, counts_by_load: DataFrame) -> DataFrame:
 
 def _run_nights(run: DailyRun, history: DataFrame, nights: Sequence[date]) -> None:
     """Do the baseline run of each night in turn. A run that fails is recorded, and the next one goes ahead."""
+    if run.ledger.has_reached(nights[0].toordinal()):
+        # More of a night that has run is here, so that run may have closed rows on partial counts.
+        apply_changes(run.ledger, reopened_rows(run.ledger.read(), nights[0]))
     counts_by_load = materialize(_counts_by_load(history, nights[0], run.first_needed_day(nights[0])))
     run.report_unregistered_sites(counts_by_load)
     for night in nights:
@@ -58,8 +62,8 @@ def stream_forecast_refresh(
 ) -> DataFrame:
     """Load each landed night into the stored history, forecast by baseline and reconcile. Returns the ledger.
 
-    Every night sees the history as it stood that night, also where one batch holds several. A night that
-    lands after a later one has run is loaded but not run, as that would reopen closed forecasts.
+    Every night sees the history as it stood that night, whether a batch holds several nights or part of one.
+    A night that lands after a later one has run is loaded but not run, as its forecasts are out of date.
     """
     tables, outputs = Tables(spark, source), Outputs(spark, output)
 
