@@ -33,7 +33,7 @@ class SplitSummary(NamedTuple):
     rows: int
     first_day: date
     last_day: date
-    mean_weight: float
+    mean_level: float
 
 
 @dataclass(frozen=True)
@@ -71,9 +71,9 @@ class Fit:
         return self.splits[split].rows if split in self.splits else 0
 
     def learning_curve(self, split: str) -> list[float]:
-        """The MAE of 'train' or 'validation' after each round, in the target's units or their logarithm."""
+        """The MAE of 'train' or 'validation' after each round, in the target's units; roughly so for logs."""
         errors = self.boosted.train_errors if split == "train" else self.boosted.validation_errors
-        return [error * self.splits[split].mean_weight for error in errors]
+        return [error * self.splits[split].mean_level for error in errors]
 
     def gain_shares(self) -> dict[str, float]:
         """Each feature's percent of the training loss that the kept trees removed."""
@@ -83,17 +83,18 @@ class Fit:
 
 
 def fit(spec: ModelSpec, rows: DataFrame) -> Fit:
-    """Train on materialized rows that have a ``split`` and no null feature. Test rows are only counted."""
+    """Train on materialized rows that have a ``split`` and no null feature. Test rows are only counted.
+
+    Rows are weighted by their level. That turns relative errors back into the target's units, and keeps tiny
+    sites, whose relative swings are the largest, from deciding the splits.
+    """
     is_training = F.col("split") == "train"
     site_levels = _site_levels(spec, rows.where(is_training)) if spec.site_levels else None
     levelled = _with_level(spec, rows, site_levels, MIN_LEVEL)
     inputs = list(_inputs(spec, rows).values())
-    # Weighting by the level turns an error relative to it back into an error in the target's own units.
-    weight = F.lit(1.0) if spec.log_target else F.col("_level")
     summaries = levelled.groupBy("split").agg(
-        F.struct(F.count("*"), F.min("day"), F.max("day"), F.avg(weight)).alias("summary"),
+        F.struct(F.count("*"), F.min("day"), F.max("day"), F.avg("_level")).alias("summary"),
         F.array(*map(F.avg, inputs)).alias("means"),
-        F.avg("_level").alias("level"),
     )
     by_split = {row["split"]: row for row in summaries.collect()}
     if "train" not in by_split:
@@ -105,13 +106,13 @@ def fit(spec: ModelSpec, rows: DataFrame) -> Fit:
         order = (*SITE, "day")
         laid_out = levelled.where(F.col("split") == split).repartition(_tasks(rows, splits[split].rows), *order)
         features = array_to_vector(F.array(*inputs))
-        columns = [features.alias("features"), _to_label(spec).alias("label"), weight.alias("weight")]
+        columns = [features.alias("features"), _to_label(spec).alias("label"), F.col("_level").alias("weight")]
         return materialize(laid_out.sortWithinPartitions(*order).select(columns))
 
     validation = examples("validation") if "validation" in splits else None
     boosted = boosting.boost(examples("train"), validation, spec.learner)
     fill = dict(zip(spec.features, by_split["train"]["means"], strict=True))
-    return Fit(Forecaster(spec, boosted.trees, fill, by_split["train"]["level"], site_levels), boosted, splits)
+    return Fit(Forecaster(spec, boosted.trees, fill, splits["train"].mean_level, site_levels), boosted, splits)
 
 
 def _tasks(rows: DataFrame, count: int) -> int:
