@@ -16,7 +16,7 @@ from wardcast.settings import TODAY
 from wardcast.sources.tables import Tables
 from wardcast.streaming import results_sql
 from wardcast.streaming.daily_counts import stream_daily_counts
-from wardcast.streaming.forecast_refresh import stream_forecast_refresh
+from wardcast.streaming.forecast_refresh import LedgerBehind, stream_forecast_refresh
 from wardcast.streaming.merges import stream_ledger_upsert, stream_weather_merge
 from wardcast.streaming.segment_revenue import stream_segment_revenue
 
@@ -118,3 +118,8 @@ def test_a_failed_run_is_recorded_and_the_service_goes_on(spark, odd_data, tmp_p
         result = stream_forecast_refresh(spark, odd_data, tmp_path)
     assert [row.night for row in Tables(spark, tmp_path).read("failed_runs").collect()] == [TODAY]
     assert_same_rows(result.collect(), ledger_after(odd_data, [TODAY - timedelta(days=1), TODAY + timedelta(days=2)]))
+
+
+def test_finishing_on_a_failed_run_is_an_error(spark, odd_data, tmp_path):
+    with pytest.raises(LedgerBehind, match="2026-04-16"), stop_at_publication(4, of="/forecast_ledger/"):
+        stream_forecast_refresh(spark, odd_data, tmp_path)

@@ -19,6 +19,9 @@ from wardcast.sources.files import Location
 from wardcast.sources.schemas import Schema, ddl
 from wardcast.sources.workspace import fits_broadcast
 
+# A period's rows are spread over this many writers, which adaptive execution then merges or splits by size.
+WRITERS_PER_PERIOD = 16
+
 
 class Part(NamedTuple):
     """Parquet data at ``path``: rows of one ``period``, such as 'week=2026-04-13', or else of any date.
@@ -100,7 +103,8 @@ class StoredTable:
         kept = [part for part in self.parts if (part.period or "").startswith(prefix) and part.period not in touched]
         stored = self._read([part for part in self.parts if part not in kept])
         rows = combine(stored, changes.select(*self._schema.names))
-        folder = self._write(rows.withColumn(period, start).hint("rebalance", period), partition_by=period)
+        salted = rows.withColumns({period: start, "_writer": F.pmod(F.hash(*rows.columns), WRITERS_PER_PERIOD)})
+        folder = self._write(salted.hint("rebalance", period, "_writer").drop("_writer"), partition_by=period)
         names = Location(self._spark, folder).names()
         self._publish([*kept, *[Part(f"{folder}/{name}", name) for name in names if name.startswith(prefix)]], progress)
 

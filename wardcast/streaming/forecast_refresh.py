@@ -21,6 +21,12 @@ from wardcast.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
+FAILED_RUNS = "failed_runs"
+
+
+class LedgerBehind(RuntimeError):
+    """All landed nights were handled, but the latest one's run failed."""
+
 
 def _counts_by_load(history: DataFrame, first_night: date, since: date) -> DataFrame:
     """Daily counts split by the night on which they became ``known``, so one pass serves several nights."""
@@ -48,7 +54,16 @@ def _run_nights(run: DailyRun, history: DataFrame, nights: Sequence[date]) -> No
         except Exception as error:
             log.exception("the run of %s failed", night)
             failure = run.outputs.spark.createDataFrame([(night, repr(error))], "night date, error string")
-            run.outputs.set_aside("failed_runs", failure, key="night")
+            run.outputs.set_aside(FAILED_RUNS, failure, key="night")
+
+
+def _current_ledger(tables: Tables, outputs: Outputs) -> DataFrame:
+    ledger, failures = stored_ledger(tables, outputs), outputs.table(FAILED_RUNS)
+    if failures.exists():
+        last_failure = failures.read().agg(F.max("night")).first()[0]
+        if not ledger.has_reached(last_failure.toordinal()):
+            raise LedgerBehind(f"the run of {last_failure} failed and no later one has succeeded; see {FAILED_RUNS}")
+    return ledger.read().select(*SUMMARY_COLUMNS)
 
 
 def stream_forecast_refresh(
@@ -64,6 +79,7 @@ def stream_forecast_refresh(
 
     Every night sees the history as it stood that night, whether a batch holds several nights or part of one.
     A night that lands after a later one has run is loaded but not run, as its forecasts are out of date.
+    A failed run goes to ``failed_runs`` and does not stop the service, but finishing on one is an error.
     """
     tables, outputs = Tables(spark, source), Outputs(spark, output)
 
@@ -75,4 +91,4 @@ def stream_forecast_refresh(
             _run_nights(run, history.read(), due)
 
     run_stream(tables.stream("arrival_feed", files_per_batch), "forecast_refresh", outputs, handle_batch, poll_seconds)
-    return stored_ledger(tables, outputs).read().select(*SUMMARY_COLUMNS)
+    return _current_ledger(tables, outputs)
