@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardcast.llm.arrays import Ragged, chain
+from wardcast.llm.arrays import Ragged, chain, mix
 from wardcast.llm.hash_tables import BLOCK_SCHEMA, HashTable
 from wardcast.llm.words import Words
 from wardcast.llm.workers import ship_library, small_batches
@@ -30,7 +30,7 @@ SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, sco
 # For counts of 0, 1, 2 and more, where the corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_START, _END = 1, 2
+_START, _END = mix(np.array([1, 2], np.uint64))
 _BATCH_BYTES = 2 << 20
 
 # A table's columns: the adjusted count of the n-gram; as a context, the adjusted counts of its followers and what
