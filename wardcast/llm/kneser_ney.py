@@ -30,7 +30,7 @@ SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, sco
 # For counts of 0, 1, 2 and more, where the corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_START, _END = mix(np.array([1, 2], np.uint64))
+_START, _END = mix(~np.arange(2, dtype=np.uint64))
 _BATCH_BYTES = 2 << 20
 
 # A table's columns: the adjusted count of the n-gram; as a context, the adjusted counts of its followers and what
