@@ -193,4 +193,4 @@ def _stretches(ascending: Column) -> Column:
     """The runs of consecutive numbers, as half-open ``(start, end)``."""
     starts = F.filter(ascending, lambda value, at: ~F.get(ascending, at - 1).eqNullSafe(value - 1))
     lasts = F.filter(ascending, lambda value, at: ~F.get(ascending, at + 1).eqNullSafe(value + 1))
-    return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
+    return F.arrays_zip(starts, F.transform(lasts, lambda last: last + 1)).cast("array<struct<start: int, end: int>>")
