@@ -1,18 +1,32 @@
 """Each operator applied to its whole table with production parameters, as a function of ``(spark, source)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.corpus import in_fold, read_table
 from wardcast.llm.decontamination import find_contamination
+from wardcast.llm.html_examples import example_pages
+from wardcast.llm.html_text import TextExtractor
 from wardcast.llm.jaccard import jaccard_components
 from wardcast.llm.kneser_ney import KneserNeyModel
+from wardcast.llm.language import LanguageIdentifier
 from wardcast.llm.packing import pack_best_fit
+from wardcast.llm.quality import QualityClassifier
 from wardcast.llm.tokens import token_pieces, tokenizer_file
+from wardcast.llm.urls import SiteRule, host_word_rules, judge_url, url_host, url_path
 from wardcast.sources.tables import Source
 
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
+MIN_QUALITY = 0.5
+SITE_RULES = (
+    SiteRule("allow", "org"),
+    SiteRule("block", "example.org", "/es/"),
+    SiteRule("block", "example.org", "/en/1"),
+    SiteRule("allow", "com", "/fr/"),
+    SiteRule("block", "com", "/de/"),
+)
 
 
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,12 +50,53 @@ def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def document_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's likeliest language, learned from the tagged documents outside a held-out fifth."""
+    documents, held_out = read_table(spark, source, "documents"), in_fold(0, 5)
+    identifier = LanguageIdentifier.fit(documents.where(~held_out), tokenizer_file(LANGUAGE_VOCABULARY))
+    found = documents.select("doc_id", identifier.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_metadata() -> list[Column]:
+    """The metadata that quality is judged by: the recorded size, in powers of two. Origin and language play no part."""
+    return [F.floor(F.log2("n_chars"))]
+
+
+def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's probability of being good, learned from the labels outside a held-out third."""
+    documents, held_out = read_table(spark, source, "documents"), in_fold(1, 3)
+    labels = read_table(spark, source, "labels").where(~held_out)
+    score = QualityClassifier.fit(documents, labels, quality_metadata()).score(F.col("text"), quality_metadata())
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
 def near_duplicate_components(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's group under links of at least 0.85 Jaccard similarity on four-word shingles."""
     groups = jaccard_components(read_table(spark, source, "documents"), shingle_words=4, threshold=0.85)
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest site rule, or else by the words in its host name."""
+    url = F.col("url")
+    judged = read_table(spark, source, "pages").select(
+        "page_id",
+        url_host(url).alias("host"),
+        url_path(url).alias("path"),
+        judge_url(url, SITE_RULES, host_word_rules()).alias("outcome"),
+    )
+    return judged.select("page_id", "host", "path", "outcome.rule", "outcome.verdict")
+
+
+def page_texts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other surroundings."""
+    text = TextExtractor.fit(example_pages(spark)).extract(F.col("html"))
+    pages = read_table(spark, source, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)

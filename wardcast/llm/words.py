@@ -53,10 +53,6 @@ class Words:
         hashes[long] += skips.reduce(chain(mix(rest), skips.values.view(np.uint64)))
         return Ragged(chain(hashes, lengths.view(np.uint64)), self.offsets)
 
-    def spellings(self) -> pa.BinaryArray:
-        lengths = self.ends - self.starts
-        return Ragged.of_lengths(self.data[ranges(self.starts, lengths)], lengths).to_binary()
-
 
 def shingles(words: Ragged, width: int) -> Ragged:
     """The hash of every ``width`` consecutive words. Fewer words are one shingle, and no words none."""

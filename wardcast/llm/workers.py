@@ -19,6 +19,8 @@ from wardcast.sources.workspace import scratch_folder
 
 # Arrays derived from a slice of texts take some tens of times its size.
 SLICE_BYTES = 1 << 20
+# What a row counts for besides its text, so that a slice of very short texts stays small too.
+_ROW_BYTES = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -41,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut an array into stretches of whole texts, each of at most ``size`` bytes plus one text."""
-    starts = Ragged.of_bytes(texts).offsets[:-1] + np.arange(len(texts))
+    starts = Ragged.of_bytes(texts).offsets[:-1] + _ROW_BYTES * np.arange(len(texts))
     return [slice(*bounds) for bounds in pairwise(runs(starts // size).offsets.tolist())]
 
 
