@@ -30,6 +30,7 @@ LEVEL_SHIFT = 57
 COMBINATION_LEVELS = (6, 11)
 
 _SHARD_POSTINGS = 1_000_000
+_BLOCKS = "shard long, values binary, nodes binary"
 # Shingles that many sets of a batch share are spread over all shards. The list of them takes 4 MB at most.
 _CROWD, _HOT_HOLDERS, _HOT_SHINGLES = 3, 256, 1 << 18
 _MATRIX_CELLS = 1 << 22
@@ -159,34 +160,42 @@ def _shared_tokens(documents: DataFrame, members: DataFrame, width: int) -> Data
             nodes, firsts = np.unique(nodes, return_index=True)
             hashes = sets.values[ranges(sets.offsets[firsts], sets.lengths[firsts])]
             holders = np.repeat(nodes, sets.lengths[firsts])
-            shard = np.where(hot.value.holders(hashes) > 0, chain(hashes, holders), hashes) % shards
-            order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-            cuts = runs(shard[order]).offsets
-            yield pa.record_batch(
-                {
-                    "shard": shard[order[cuts[:-1]]].view(np.int64),
-                    "hashes": Ragged(hashes[order], cuts).to_binary(),
-                    "nodes": Ragged(holders[order], cuts).to_binary(),
-                }
-            )
+            route = np.where(hot.value.holders(hashes) > 0, chain(hashes, holders), hashes)
+            yield _posting_blocks(route % shards, hashes, holders)
 
     def rank(postings: pa.Table) -> pa.Table:
-        hashes, nodes = from_binary(postings["hashes"], np.uint64), from_binary(postings["nodes"], np.int64)
+        hashes, nodes = (from_binary(postings[name], np.uint64) for name in ("values", "nodes"))
         # The first step only spares the sort of the second, which counts copies of a set once.
         keep = _frequencies(hashes, hot.value) > 1
         order = np.flatnonzero(keep)[np.lexsort((hashes[keep], nodes[keep]))]
         order = order[runs(nodes[order], hashes[order]).offsets[:-1]]
         frequencies = _frequencies(hashes[order], hot.value)
-        order, levels = order[frequencies > 1], np.frexp(frequencies[frequencies > 1])[1].astype(np.int64)
-        tokens = levels << LEVEL_SHIFT | (hashes[order] >> 64 - LEVEL_SHIFT).view(np.int64)
-        cuts = runs(nodes[order]).offsets
-        return pa.table({"node": nodes[order[cuts[:-1]]], "tokens": Ragged(tokens, cuts).to_lists()})
+        order, levels = order[frequencies > 1], np.frexp(frequencies[frequencies > 1])[1].astype(np.uint64)
+        tokens = levels << LEVEL_SHIFT | hashes[order] >> 64 - LEVEL_SHIFT
+        return pa.table(_posting_blocks(nodes[order] % shards, tokens, nodes[order]))
 
-    postings = documents.select("text").mapInArrow(post, "shard long, hashes binary, nodes binary")
-    ranked = postings.groupBy("shard").applyInArrow(rank, "node long, tokens array<long>")
-    gathered = F.sort_array(F.flatten(F.collect_list("tokens")))
-    # A node has one row per shard, so aggregating before this shuffle would combine next to nothing.
-    return ranked.repartition("node").groupBy("node").agg(gathered.alias("tokens"))
+    def gather(postings: pa.Table) -> pa.Table:
+        tokens, nodes = (from_binary(postings[name], np.int64) for name in ("values", "nodes"))
+        order = np.lexsort((tokens, nodes))
+        cuts = runs(nodes[order]).offsets
+        return pa.table({"node": nodes[order[cuts[:-1]]], "tokens": Ragged(tokens[order], cuts).to_lists()})
+
+    by_shingle = documents.select("text").mapInArrow(post, _BLOCKS).groupBy("shard")
+    by_node = by_shingle.applyInArrow(rank, _BLOCKS).groupBy("shard")
+    return by_node.applyInArrow(gather, "node long, tokens array<long>")
+
+
+def _posting_blocks(shards: np.ndarray, values: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """Postings packed for the shuffle, one row per shard."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    cuts = runs(shards[order]).offsets
+    return pa.record_batch(
+        {
+            "shard": shards[order[cuts[:-1]]].view(np.int64),
+            "values": Ragged(values[order], cuts).to_binary(),
+            "nodes": Ragged(nodes[order], cuts).to_binary(),
+        }
+    )
 
 
 def _frequencies(hashes: np.ndarray, hot: _HotShingles) -> np.ndarray:
