@@ -88,8 +88,8 @@ def _band_signatures(tokens: np.ndarray, size: int, threshold: Fraction, band: i
     may_lack = len(tokens) - math.ceil(threshold * max(size, 1 << band))
     if may_lack < 0:
         return np.empty(0, np.uint64)
-    # Pair and triple groups excuse 1 + 2 tokens each. That is at most half the overlap, so the prefix always ends.
-    groups = math.floor(threshold * (1 << band) / 6)
+    # Pair and triple groups excuse 1 + 2 tokens each. That is less than the overlap, so the prefix always ends.
+    groups = math.floor(threshold * (1 << band) / 4)
     arity = 1 + np.searchsorted(COMBINATION_LEVELS, tokens >> LEVEL_SHIFT, side="right") * (groups > 0)
     group = tokens % max(groups, 1) * 4 + arity
     order = np.argsort(group, kind="stable")
