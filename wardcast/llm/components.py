@@ -15,29 +15,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left, right = edges.columns
     pointers = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     pointers = materialize(pointers.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)).distinct())
-    return pointers
+    while True:
+        onward = materialize(_onward(pointers))
+        if onward.where(F.col("edges") > 1).isEmpty():
+            return pointers
+        pointers = materialize(_small_star(_large_star(pointers, onward)).distinct())
 
 
-def _lowest(pointers: DataFrame) -> DataFrame:
-    return pointers.groupBy("node").agg(F.min("root").alias("lowest"))
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by a ``key`` that may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, so the aggregate is stored first.
+    """
+    return rows.join(materialize(summary), key, how)
+
+
+def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """For ``nodes`` (node, first_id): each node's ``root``, and as ``component_id`` the lowest ``first_id`` under it."""
+    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return join_summary(grouped, names, "root").select("node", "root", "component_id")
 
 
-def _large_star(pointers: DataFrame) -> DataFrame:
+def _onward(pointers: DataFrame) -> DataFrame:
+    """For each node that points somewhere, its ``lowest`` target and all its ``edges``. In a star it has just one."""
+    nowhere = F.lit(None).cast("long")
+    ends = pointers.select(F.stack(F.lit(2), "node", "root", "root", nowhere).alias("id", "target"))
+    return ends.groupBy("id").agg(F.min("target").alias("lowest"), F.count("*").alias("edges")).dropna()
+
+
+def _large_star(pointers: DataFrame, onward: DataFrame) -> DataFrame:
     """Move each pointer on to the lowest node that its target points to."""
-    onward = pointers.join(_lowest(pointers).withColumnRenamed("node", "root"), "root", "left")
-    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
+    followed = pointers.join(onward, F.col("root") == F.col("id"), "left")
+    return followed.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Leave each node its lowest target, and point its other targets there too."""
+    lowest = pointers.groupBy("node").agg(F.min("root").alias("lowest"))
     source = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(_lowest(pointers), "node").select(source.alias("node"), F.col("lowest").alias("root"))
-
-
-def _are_stars(pointers: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other edge."""
-    ends = pointers.select(F.posexplode(F.array("root", "node")).alias("points", "id"))
-    degrees = ends.groupBy("id").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+    return pointers.join(lowest, "node").select(source.alias("node"), F.col("lowest").alias("root"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.llm.arrays import Ragged, chain, from_binary, mix, ranges, runs
+from wardcast.llm.components import name_components
 from wardcast.llm.linking import BLOCK_NODES, link_components
 from wardcast.llm.words import Words, shingles, tally
 from wardcast.llm.workers import releasing_shuffles, ship_library, small_batches
@@ -62,10 +63,8 @@ def jaccard_components(
         nodes = materialize(nodes.where(F.col("weight") * least.denominator >= F.col("size") * least.numerator))
         signatures = nodes.mapInArrow(partial(_signature_rows, least), "node long, signature long")
         roots = link_components(nodes, signatures, partial(_verify, least), block_nodes)
-
-    grouped = sets.join(roots, "node", "left").withColumn("group_key", F.coalesce("root", "node"))
-    names = grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
-    return members.join(grouped.join(names, "group_key"), "node", "left").select(
+        named = name_components(sets, roots).withColumnRenamed("root", "group_key")
+    return members.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key", "text_hash"
     )
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.components import connected_components
+from wardcast.llm.components import connected_components, join_summary
 from wardcast.sources.workspace import materialize
 
 # From the rows of a tile to the symmetric matrix that says which of them are linked.
@@ -36,17 +36,17 @@ def link_components(
     """
     signatures = materialize(signatures)
     buckets = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
-    shared = materialize(signatures.join(buckets.where("hub < highest").drop("highest"), "signature"))
+    shared = materialize(join_summary(signatures, buckets.where("hub < highest").drop("highest"), "signature"))
     pools = shared.groupBy("node").agg(F.min("hub").alias("pool"))
     candidates = materialize(nodes.join(pools, "node"))
 
-    tiles = candidates.join(_block_counts(candidates, block_nodes), "pool")
+    tiles = _with_block_count(candidates, block_nodes)
     tiles = tiles.withColumn("block", F.explode(F.array_distinct(F.array(_block(0), _block(1)))))
     roots = connected_components(_spanning_forests(tiles, ["pool", "block"], verify))
 
     labelled = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
     divided = labelled.groupBy("signature").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    unsettled = materialize(labelled.join(divided, "signature", "left_semi"))
+    unsettled = materialize(join_summary(labelled, divided, "signature", "left_semi"))
     if unsettled.isEmpty():
         return roots
     tiles = _remaining_tiles(candidates, unsettled, block_nodes)
@@ -57,18 +57,18 @@ def _block(draw: int) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(draw)), F.col("blocks"))
 
 
-def _block_counts(pooled: DataFrame, block_nodes: int) -> DataFrame:
+def _with_block_count(pooled: DataFrame, block_nodes: int) -> DataFrame:
     needed = F.greatest(F.count("*") / block_nodes, F.sum("weight") / _BLOCK_WEIGHT)
-    return pooled.groupBy("pool").agg(F.ceil(needed).alias("blocks"))
+    return join_summary(pooled, pooled.groupBy("pool").agg(F.ceil(needed).alias("blocks")), "pool")
 
 
 def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: int) -> DataFrame:
     """Nodes by ``tile``, such that any two of different components that share a signature meet in one."""
-    members = candidates.join(unsettled.select("node", "root").distinct(), "node")
-    sizes = members.groupBy("root").agg((F.count("*") > block_nodes // 4).alias("connected"))
+    labels = unsettled.select("node", "root").distinct()
+    sizes = labels.groupBy("root").agg((F.count("*") > block_nodes // 4).alias("connected"))
     pool = F.struct(F.when(F.col("connected"), F.col("root")).otherwise(F.col("pool")).alias("id"), "connected")
-    members = materialize(members.join(sizes, "root").withColumn("pool", pool).drop("root", "connected"))
-    members = materialize(members.join(_block_counts(members, block_nodes), "pool"))
+    members = candidates.join(join_summary(labels, sizes, "root"), "node").withColumn("pool", pool)
+    members = materialize(_with_block_count(materialize(members.drop("root", "connected")), block_nodes))
 
     holders = unsettled.join(members, "node").select("signature", F.struct("pool", "blocks").alias("a")).distinct()
     in_order = (F.col("a") < F.col("b")) | ((F.col("a") == F.col("b")) & ~F.col("a.pool.connected"))

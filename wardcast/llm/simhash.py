@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.llm.components import name_components
 from wardcast.llm.linking import BLOCK_NODES, link_components
 from wardcast.llm.words import Words, shingles, tally
 from wardcast.llm.workers import releasing_shuffles, ship_library, slices
@@ -73,9 +74,7 @@ def hamming_components(
         tables = distinct.select("node", F.explode(masks).alias("mask"))
         keys = tables.select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("signature"))
         roots = link_components(distinct.select("node", F.lit(1).alias("weight")), keys, within_radius, block_nodes)
-    grouped = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return grouped.join(names, "root").select(F.col("node").alias("fingerprint"), "component_id")
+        return name_components(distinct, roots).select(F.col("node").alias("fingerprint"), "component_id")
 
 
 def _vote(texts: pa.Array, shingle_words: int) -> np.ndarray:
