@@ -89,7 +89,9 @@ def _band_signatures(tokens: np.ndarray, size: int, threshold: Fraction, band: i
         return np.empty(0, np.uint64)
     # Pair and triple groups excuse 1 + 2 tokens each. That is less than the overlap, so the prefix always ends.
     groups = math.floor(threshold * (1 << band) / 4)
-    arity = 1 + np.searchsorted(COMBINATION_LEVELS, tokens >> LEVEL_SHIFT, side="right") * (groups > 0)
+    # A low threshold has long prefixes, whose groups would make too many combinations.
+    longest = math.ceil(3 * threshold) if groups else 1
+    arity = np.minimum(1 + np.searchsorted(COMBINATION_LEVELS, tokens >> LEVEL_SHIFT, side="right"), longest)
     group = tokens % max(groups, 1) * 4 + arity
     order = np.argsort(group, kind="stable")
     lacking = np.sort(order[ranges(1, runs(group[order]).lengths) >= arity[order]])
