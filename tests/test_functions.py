@@ -85,8 +85,9 @@ def test_labels(spark):
 def test_a_document_must_be_well_formed_from_start_to_end(spark):
     # All but the first two texts are deliberately corrupted.
     texts = ['{"a": 1}', ' {"a": "x"}\n', '{"a": 1', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '{"a": NaN}', ""]
+    texts += ['{"a": 1}]}', '{"a": 1}],"x":[1', '1],"values":[{}, {"a": 1}', '{"a": 1}, {"_seal": ""}]}', "{}, {}"]
     parsed = evaluate(spark, *[documents.parse_document(F.lit(text), "struct<a: int>") for text in texts])
-    assert parsed == [(1,), (None,), *[None] * 6]
+    assert parsed == [(1,), (None,), *[None] * 11]
 
 
 def test_snapshots_of_equal_features_are_equal_text(spark):

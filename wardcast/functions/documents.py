@@ -14,17 +14,30 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_document(text: Column | str, schema: str) -> Column:
-    """The JSON text as a value of type ``schema``; null unless the whole text is well-formed.
+    """The JSON text as a value of ``schema``, a struct or a map of strings; null unless the whole text is well-formed.
 
     A field or array entry of the wrong type becomes null without spoiling the others. ``from_json`` cannot
     tell that from bad syntax, so a text that it finds fault with is read again by the slower variant parser.
     """
-    # Both parsers stop after the first value. Inside an envelope, text that trails it is noticed.
-    enveloped = F.concat(F.lit('{"values":['), as_column(text), F.lit("]}"))
-    quick = F.from_json(enveloped, f"values array<{schema}>, fault string", _STRICT)
-    careful = F.try_variant_get(F.try_parse_json(enveloped), "$.values", f"array<{schema}>")
-    values = computed_once(quick, lambda read: F.when(read["fault"].isNull(), read["values"]).otherwise(careful))
-    return computed_once(values, lambda found: F.when(F.array_size(found) == 1, found[0]))
+    # Both parsers stop after the first value, so the text goes between two seals that hold its digest. A text that
+    # closes the array early, or opens another, would have to contain its own digest to pass.
+    is_struct, digest = schema.startswith("struct<"), F.md5(text)
+    entries = f"array<{schema.replace('<', '<_seal: string, ', 1) if is_struct else schema}>"
+
+    def sealed(mark: Column) -> Column:
+        seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
+        enveloped = F.concat(F.lit('{"values":['), seal, F.lit(","), as_column(text), F.lit(","), seal, F.lit("]}"))
+        quick = F.from_json(enveloped, f"values {entries}, fault string", _STRICT)
+        careful = F.try_variant_get(F.try_parse_json(enveloped), "$.values", entries)
+        values = computed_once(quick, lambda read: F.when(read["fault"].isNull(), read["values"]).otherwise(careful))
+
+        def content(found: Column) -> Column:
+            intact = (F.get(found, 0)["_seal"] == mark) & (F.get(found, 2)["_seal"] == mark)
+            return F.when(intact, F.get(found, 1).dropFields("_seal") if is_struct else F.get(found, 1))
+
+        return computed_once(values, content)
+
+    return computed_once(digest, sealed)
 
 
 def is_flat(text: Column | str) -> Column:
