@@ -89,6 +89,19 @@ def test_the_curve_is_the_real_error_of_the_kept_trees_across_stages(fitted, row
     assert min(fitted.learning_curve("validation")) == pytest.approx(measured["validation"])
 
 
+def test_only_the_very_first_tree_takes_a_full_step(fitted):
+    first, *later = fitted.model.trees.stages
+    assert first.treeWeights[0] == 1
+    assert {stage.treeWeights[0] for stage in later} == {2 * STUMPS.learning_rate}
+
+
+def test_a_log_model_stops_on_the_plain_mean_error_of_its_target(rows):
+    logged = fit(replace(SPEC, log_target=True, site_levels=True, learner=replace(STUMPS, max_rounds=3)), rows)
+    validation = logged.model.predict(rows.where("split = 'validation'"))
+    error = validation.agg(F.avg(F.abs(F.log1p("forecast") - F.log1p("y")))).first()[0]
+    assert min(logged.boosted.validation_errors) == pytest.approx(error)
+
+
 def test_training_stops_and_cuts_back_when_there_is_only_noise_to_learn(rows):
     spec = replace(SPEC, features=("noise", "size"), learner=replace(STUMPS, max_depth=4, learning_rate=0.3))
     boosted = fit(spec, rows).boosted

@@ -2,19 +2,20 @@
 
 MLlib's own stopping rule ends at the first round that fails to improve, which on noisy daily data is almost
 at once. So trees are grown in stages, each a distributed MLlib fit on what the earlier stages left
-unexplained, until ``patience`` rounds have passed without a new best. As always in MLlib, the first tree of a
-fit takes a full step and the others are shrunk by the learning rate.
+unexplained, until ``patience`` rounds have passed without a new best. MLlib gives the first tree of a fit a
+full step. That suits only the very first, so in later stages it is shrunk like its neighbours.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.models.trees import first_trees
+from wardcast.models.trees import first_trees, with_first_step
 from wardcast.sources.workspace import materialize
 
 # A stage runs this far past the earliest round at which training could stop, as a new best is likely.
@@ -41,8 +42,15 @@ class Boosted:
 
     trees: PipelineModel
     best_round: int
-    train_errors: list[float]
+    rounds: int
     validation_errors: list[float]
+    stages: list[tuple[GBTRegressionModel, DataFrame]]
+
+    @cached_property
+    def train_errors(self) -> list[float]:
+        """Computed only on demand, as it takes another pass over the training rows of every stage."""
+        errors = [error for stage, rows in self.stages for error in stage.evaluateEachIteration(rows, "absolute")]
+        return errors[: self.rounds]
 
 
 def stopping_point(errors: Sequence[float], learner: Learner) -> tuple[int, int]:
@@ -61,22 +69,25 @@ def boost(train: DataFrame, validation: DataFrame | None, learner: Learner) -> B
 
     Without validation rows nothing can pick a round, and a single stage is kept whole.
     """
-    stages: list[GBTRegressionModel] = []
-    train_errors, validation_errors = [], []
-    best, last = stopping_point([], learner)
-    while len(train_errors) < last:
+    stages: list[tuple[GBTRegressionModel, DataFrame]] = []
+    errors, grown = [], 0
+    best, last = stopping_point(errors, learner)
+    while grown < last:
         if stages:
-            train, validation = _unexplained(stages[-1], train), _unexplained(stages[-1], validation)
-        grown = len(train_errors)
+            train, validation = _unexplained(stages[-1][0], train), _unexplained(stages[-1][0], validation)
         stage = _regressor(learner, grown, min(last + SPARE_ROUNDS, learner.max_rounds) - grown).fit(train)
-        stages.append(stage)
-        train_errors += stage.evaluateEachIteration(train, "absolute")
+        if stages:
+            # The first tree fits the residual, and the others the gradient, which is twice that.
+            stage = with_first_step(stage, 2 * learner.learning_rate)
+        stages.append((stage, train))
+        grown += stage.getNumTrees
         if validation is None:
-            best = last = len(train_errors)
+            best = last = grown
         else:
-            validation_errors += stage.evaluateEachIteration(validation, "absolute")
-            best, last = stopping_point(validation_errors, learner)
-    return Boosted(PipelineModel(_first_rounds(stages, best)), best, train_errors[:last], validation_errors[:last])
+            errors += stage.evaluateEachIteration(validation, "absolute")
+            best, last = stopping_point(errors, learner)
+    kept = _first_rounds([stage for stage, _ in stages], best)
+    return Boosted(PipelineModel(kept), best, last, errors[:last], stages)
 
 
 def predict(trees: PipelineModel, rows: DataFrame) -> DataFrame:

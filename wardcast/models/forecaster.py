@@ -23,6 +23,8 @@ MIN_LEVEL = 0.01
 # Boosting runs several jobs per tree, so small data gets few tasks; large data gets tasks that fit in memory.
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 500_000
+# Rows are sampled per task, so the number of tasks must not depend on the cluster, or the fit would too.
+USUAL_TASKS = 8
 
 
 class NoTrainingRows(ValueError):
@@ -86,7 +88,8 @@ def fit(spec: ModelSpec, rows: DataFrame) -> Fit:
     """Train on materialized rows that have a ``split`` and no null feature. Test rows are only counted.
 
     Rows are weighted by their level. That turns relative errors back into the target's units, and keeps tiny
-    sites, whose relative swings are the largest, from deciding the splits.
+    sites, whose relative swings are the largest, from deciding the splits. An error in logarithms is in the
+    target's units as it is, so there the validation rows count alike.
     """
     is_training = F.col("split") == "train"
     site_levels = _site_levels(spec, rows.where(is_training)) if spec.site_levels else None
@@ -104,9 +107,10 @@ def fit(spec: ModelSpec, rows: DataFrame) -> Fit:
     def examples(split: str) -> DataFrame:
         # Row sampling goes by position, so a fixed layout makes the fit repeatable.
         order = (*SITE, "day")
-        laid_out = levelled.where(F.col("split") == split).repartition(_tasks(rows, splits[split].rows), *order)
+        laid_out = levelled.where(F.col("split") == split).repartition(_tasks(splits[split].rows), *order)
         features = array_to_vector(F.array(*inputs))
-        columns = [features.alias("features"), _to_label(spec).alias("label"), F.col("_level").alias("weight")]
+        weight = F.lit(1.0) if spec.log_target and split == "validation" else F.col("_level")
+        columns = [features.alias("features"), _to_label(spec).alias("label"), weight.alias("weight")]
         return materialize(laid_out.sortWithinPartitions(*order).select(columns))
 
     validation = examples("validation") if "validation" in splits else None
@@ -115,9 +119,8 @@ def fit(spec: ModelSpec, rows: DataFrame) -> Fit:
     return Fit(Forecaster(spec, boosted.trees, fill, splits["train"].mean_level, site_levels), boosted, splits)
 
 
-def _tasks(rows: DataFrame, count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(count / MIN_TASK_ROWS), cores), math.ceil(count / MAX_TASK_ROWS))
+def _tasks(count: int) -> int:
+    return max(min(math.ceil(count / MIN_TASK_ROWS), USUAL_TASKS), math.ceil(count / MAX_TASK_ROWS))
 
 
 def _log_target(spec: ModelSpec) -> Column:

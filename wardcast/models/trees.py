@@ -9,13 +9,24 @@ from pyspark.ml.regression import GBTRegressionModel
 
 def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The model as it stood after its first ``count`` trees, without fitting them again."""
-    gateway, fitted = SparkContext.getOrCreate()._gateway, model._java_obj
+    return _reweighted(model, model.treeWeights[:count])
+
+
+def with_first_step(model: GBTRegressionModel, step: float) -> GBTRegressionModel:
+    """The model with another weight on its first tree."""
+    return _reweighted(model, [step, *model.treeWeights[1:]])
+
+
+def _reweighted(model: GBTRegressionModel, steps: Sequence[float]) -> GBTRegressionModel:
+    gateway = SparkContext.getOrCreate()._gateway
     regression = gateway.jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, count)
-    gateway.jvm.System.arraycopy(fitted.trees(), 0, trees, 0, count)
-    weights = gateway.jvm.java.util.Arrays.copyOf(fitted.treeWeights(), count)
-    shortened = regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
-    return GBTRegressionModel(shortened).setPredictionCol(model.getPredictionCol())
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(steps))
+    gateway.jvm.System.arraycopy(model._java_obj.trees(), 0, trees, 0, len(steps))
+    weights = gateway.new_array(gateway.jvm.double, len(steps))
+    weights[:] = [float(step) for step in steps]
+    rebuilt = regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
+    with_settings = rebuilt.copy(model._java_obj.extractParamMap())
+    return GBTRegressionModel(with_settings).setPredictionCol(model.getPredictionCol())
 
 
 def split_gains(models: Sequence[GBTRegressionModel]) -> Counter[int]:
@@ -27,7 +38,7 @@ def split_gains(models: Sequence[GBTRegressionModel]) -> Counter[int]:
     for model in models:
         for position, (tree, step) in enumerate(zip(model._java_obj.trees(), model.treeWeights, strict=True)):
             # A later tree fits twice the residual, so a step of s along it realises s - s**2 of its gain.
-            realised = 1.0 if position == 0 else step - step**2
+            realised = 2 * step - step**2 if position == 0 else step - step**2
             nodes = [tree.rootNode()]
             while nodes:
                 node = nodes.pop()
