@@ -1,7 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from itertools import count
@@ -103,18 +103,35 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows.collect(), expected.fetchall(), rows.columns)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt files of a test's own folder for a while, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands in for the process being killed."""
 
 
 @contextmanager
-def stop_at_publication(number: int, of: str = "") -> Iterator[None]:
-    """Fail the ``number``-th publication of a file whose path contains ``of``, after its data was written."""
+def stop_at_publication(number: int, of: str = "", stop: Callable[[], None] | None = None) -> Iterator[None]:
+    """Fail the ``number``-th publication of a file whose path contains ``of``, after its data was written.
+
+    ``stop`` is called in place of raising ``Stopped``.
+    """
     publish_text, seen = Location.publish_text, count(1)
 
     def publish_or_stop(location: Location, text: str) -> None:
         if of in str(location) and next(seen) == number:
-            raise Stopped("stopped by the test")
+            if stop is None:
+                raise Stopped("stopped by the test")
+            stop()
         publish_text(location, text)
 
     with patch.object(Location, "publish_text", publish_or_stop):

@@ -8,8 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, read_rows, stop_at_publication
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    stop_at_publication,
+    unreadable,
+    write_tables,
+)
 from wardcast.jobs import daily_forecast, daily_forecast_sql, history, history_sql, ledger, ledger_sql, registry
+from wardcast.jobs.arrival_counts import loaded_counts
 from wardcast.jobs.revenue import revenue_bottom_up, segment_daily_panel
 from wardcast.jobs.weather import weather_cache_refresh, weather_parse
 from wardcast.jobs.weather_sql import WEATHER_CACHE_REFRESH
@@ -17,7 +26,7 @@ from wardcast.operators.ledger import CLOSING_COLUMNS
 from wardcast.plans import segments, segments_sql
 from wardcast.settings import TODAY
 from wardcast.sources.schemas import MODEL_REGISTRY, SchemaMismatch
-from wardcast.sources.tables import Tables
+from wardcast.sources.tables import Outputs, Tables
 
 
 def stored(spark, folder, name):
@@ -41,9 +50,34 @@ def test_loading_night_by_night_with_a_stop_and_a_repeat_equals_loading_once(spa
     assert len({row.reason for row in rejected}) == 4
 
 
+def test_the_stored_counts_follow_the_history_through_a_stop_and_a_replacement(spark, odd_data, tmp_path):
+    def assert_counts_are_those_of(arrivals: str) -> None:
+        counted = f"""SELECT site_id, loaded_at::DATE AS loaded_on, dt_entrada::DATE AS day, count(*) AS chegadas
+            FROM ({arrivals}) WHERE ds_clinica IS DISTINCT FROM 'Cardiologia' GROUP BY ALL"""
+        assert_matches_sql(loaded_counts(Tables(spark, tmp_path), Outputs(spark, tmp_path)), counted, odd_data)
+
+    history.load_arrivals(spark, odd_data, tmp_path, last_night=TODAY)
+    with pytest.raises(Stopped), stop_at_publication(1, of="/arrival_counts/"):
+        history.load_arrivals(spark, odd_data, tmp_path)
+    assert_counts_are_those_of(history_sql.LOAD_ARRIVALS)
+    Outputs(spark, tmp_path).publish("arrivals", stored(spark, odd_data, "arrivals").where("site_id = 2"))
+    assert_counts_are_those_of("FROM arrivals WHERE site_id = 2")
+
+
+def test_after_a_load_the_daily_jobs_read_no_arrival(spark, odd_data, tmp_path):
+    source = [write_tables(tmp_path / "raw", arrivals=read_rows(odd_data, "arrivals")), odd_data]
+    live, plain = tmp_path / "live", tmp_path / "plain"
+    history.load_arrivals(spark, source, live).drop("is_new").write.parquet(str(plain / "arrivals.parquet"))
+    jobs = (ledger.ledger_reconcile, daily_forecast.forecast_arrivals_by_baseline)
+    with unreadable([tmp_path / "raw" / "arrivals.parquet", *(live / "arrivals").rglob("month=*/part-*.parquet")]):
+        for job in jobs:
+            assert_same_rows(job(spark, source, live).collect(), job(spark, [plain, odd_data]).collect())
+
+
 def test_the_snapshot_is_whole_snappy_and_replaced_by_a_rerun(spark, odd_data, small_data, tmp_path):
     history.arrivals_overview(spark, small_data, tmp_path)
     history.arrivals_overview(spark, odd_data, tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "arrivals_snapshot")), "SELECT * FROM arrivals", odd_data)
     assert_matches_sql(stored(spark, tmp_path, "arrivals_snapshot"), "SELECT * FROM arrivals", odd_data)
     files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files} == {"SNAPPY"}

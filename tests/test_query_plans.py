@@ -4,11 +4,27 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from wardcast.jobs import daily_forecast, history, ledger
+from wardcast.jobs import revenue as revenue_jobs
 from wardcast.plans import arrivals, features, forecasts, models, revenue, weather
 from wardcast.plans.catalog import REPORTS
+from wardcast.streaming.forecast_refresh import stream_forecast_refresh
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "Pandas")
+FACT_JOBS = (
+    history.arrivals_overview,
+    history.enriched_series,
+    revenue_jobs.revenue_daily_view,
+    revenue_jobs.segment_daily_panel,
+    revenue_jobs.revenue_bottom_up,
+    ledger.ledger_reconcile,
+    daily_forecast.forecast_arrivals_by_baseline,
+)
+# These first read only keys and times: to find each site's latest arrival, or the encounters that are loaded already.
+WITH_KEY_SCAN = (arrivals.clinic_day_matrix, arrivals.discontinued_clinics, stream_forecast_refresh)
 
 
 def nodes(plan) -> Iterator[tuple[str, object]]:
@@ -33,15 +49,36 @@ def scans(plan) -> list[tuple[str, object]]:
     return [(node.relation().location().rootPaths().head().getName().removesuffix(".parquet"), node) for node in found]
 
 
+@pytest.fixture
+def hidden_steps(monkeypatch) -> list[tuple[str, object]]:
+    """Gathers the plans of everything that is checkpointed or written while a test runs."""
+    steps, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def recorded_checkpoint(rows):
+        stored = checkpoint(rows)
+        steps.extend(nodes(rows._jdf.queryExecution().executedPlan()))
+        return stored
+
+    def recorded_parquet(writer, *arguments, **options):
+        steps.extend(executed(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_parquet)
+    return steps
+
+
 @pytest.mark.parametrize(
-    "report", [report for report in REPORTS if report.__module__ != models.__name__], ids=lambda report: report.__name__
+    "query",
+    [*(report for report in REPORTS if report.__module__ != models.__name__), *FACT_JOBS, stream_forecast_refresh],
+    ids=lambda query: query.__name__,
 )
-def test_a_report_scans_facts_once_and_has_no_step_that_one_task_must_do(spark, small_data, report):
-    plan = executed(report(spark, small_data))
+def test_a_query_scans_facts_once_and_has_no_step_that_one_task_must_do(spark, small_data, hidden_steps, query):
+    plan = executed(query(spark, small_data)) + hidden_steps
     assert not [kind for kind, _ in plan if any(word in kind for word in FORBIDDEN)]
     assert not [node for kind, node in plan if kind == "WindowExec" and node.partitionSpec().isEmpty()]
     tables = Counter(table for table, _ in scans(plan))
-    assert tables["arrivals"] <= 1 and tables["billing_items"] <= 1
+    assert tables["arrivals"] <= 1 + (query in WITH_KEY_SCAN) and tables["billing_items"] <= 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_data):

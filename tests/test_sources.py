@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, write_tables
 from wardcast.jobs.extract import Extract, extract_snapshots
 from wardcast.sources.jdbc import Warehouse
+from wardcast.sources.layouts import by_period
 from wardcast.sources.schemas import SchemaMismatch
 from wardcast.sources.stored import Part, StoredTable
 from wardcast.sources.tables import Outputs, Tables
@@ -24,9 +25,9 @@ def frame(spark, *rows):
 
 def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     table = StoredTable(spark, tmp_path).create_if_missing({"day": "date", "value": "int"})
-    table.upsert(frame(spark, (JANUARY, 1), (FEBRUARY, 2)), ["day"], "day")
+    table.upsert(frame(spark, (JANUARY, 1), (FEBRUARY, 2)), ["day"], by_period("day"))
     january, february = table.parts
-    table.upsert(frame(spark, (FEBRUARY, 20), (MARCH, 30)), ["day"], "day", progress=4)
+    table.upsert(frame(spark, (FEBRUARY, 20), (MARCH, 30)), ["day"], by_period("day"), progress=4)
     reopened = StoredTable(spark, tmp_path)
     assert january in reopened.parts and february not in reopened.parts
     assert_same_rows(reopened.read().collect(), [(JANUARY, 1), (FEBRUARY, 20), (MARCH, 30)])
@@ -76,6 +77,20 @@ def test_the_first_folder_that_has_a_table_wins(spark, tmp_path):
         Tables(spark, folders).read("arrivals")
 
 
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_a_published_table_is_plain_parquet_that_only_a_finished_write_replaces(spark, tmp_path, partition_by):
+    outputs = Outputs(spark, tmp_path)
+    assert outputs.publish("totals", frame(spark), partition_by).collect() == []
+    assert Tables(spark, tmp_path).read("totals").columns == ["day", "value"]
+    outputs.publish("totals", frame(spark, (JANUARY, 1)), partition_by)
+    latest = outputs.publish("totals", frame(spark, (FEBRUARY, 2), (MARCH, 3)), partition_by)
+    with pytest.raises(PySparkException):
+        outputs.publish("totals", latest.withColumn("value", F.raise_error("stopped").cast("int")), partition_by)
+    plain = spark.read.parquet(str(tmp_path / "totals")).select("day", "value")
+    assert_same_rows(plain.collect(), [(FEBRUARY, 2), (MARCH, 3)])
+    assert (tmp_path / "totals" / f"day={MARCH}").exists() == bool(partition_by)
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
 

@@ -1,23 +1,37 @@
 """Streams give the batch result whatever the order of rows, the cut into batches, and stops on the way."""
 
+import json
 import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, duck, read_rows, stop_at_publication, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    read_rows,
+    stop_at_publication,
+    unreadable,
+    write_rows,
+    write_tables,
+)
+from wardcast.jobs.daily_forecast import forecast_arrivals
 from wardcast.jobs.daily_forecast_sql import baseline_run
+from wardcast.jobs.history import load_arrivals
 from wardcast.jobs.history_sql import LOAD_ARRIVALS
 from wardcast.settings import TODAY
 from wardcast.sources.tables import Tables
 from wardcast.streaming import results_sql
-from wardcast.streaming.daily_counts import stream_daily_counts
-from wardcast.streaming.forecast_refresh import LedgerBehind, stream_forecast_refresh
-from wardcast.streaming.merges import stream_ledger_upsert, stream_weather_merge
+from wardcast.streaming.daily_counts import ENCOUNTERS_PER_RANGE, stream_daily_counts
+from wardcast.streaming.forecast_refresh import LedgerBehind, stream_forecast_refresh, stream_model_service
+from wardcast.streaming.merges import LOCATIONS_PER_RANGE, stream_ledger_upsert, stream_weather_merge
 from wardcast.streaming.segment_revenue import stream_segment_revenue
 
 
@@ -123,3 +137,79 @@ def test_a_failed_run_is_recorded_and_the_service_goes_on(spark, odd_data, tmp_p
 def test_finishing_on_a_failed_run_is_an_error(spark, odd_data, tmp_path):
     with pytest.raises(LedgerBehind, match="2026-04-16"), stop_at_publication(4, of="/forecast_ledger/"):
         stream_forecast_refresh(spark, odd_data, tmp_path)
+
+
+def run_until_really_stopped(spark, service) -> None:
+    """Call ``stop`` on the service's query in the middle of its second night's run."""
+    with ThreadPoolExecutor(1) as pool:
+
+        def stop_from_outside() -> None:
+            pool.submit(spark.streams.active[0].stop)
+            spark._jvm.java.lang.Thread.sleep(60_000)
+
+        with stop_at_publication(3, of="/forecast_ledger/", stop=stop_from_outside), suppress(StreamingQueryException):
+            service()
+
+
+def test_a_real_stop_within_a_night_loses_nothing(spark, odd_data, tmp_path):
+    service = partial(stream_forecast_refresh, spark, odd_data, tmp_path)
+    run_until_really_stopped(spark, service)
+    assert Tables(spark, tmp_path).stored("forecast_ledger").progress == min(nights_of(odd_data)).toordinal()
+    assert_same_rows(service().collect(), ledger_after(odd_data, nights_of(odd_data)))
+    assert not Tables(spark, tmp_path).has("failed_runs")
+
+
+def test_the_model_service_equals_the_daily_run_night_by_night_also_after_a_stop(spark, odd_data, tmp_path):
+    by_hand = tmp_path / "by_hand"
+    service = partial(stream_model_service, spark, odd_data, tmp_path / "service", models=by_hand, max_rounds=3)
+    with pytest.raises(FileNotFoundError, match="has not been trained"):
+        service(train=False)
+    run_until_really_stopped(spark, service)
+    served, written = service().collect(), set()
+
+    payloads = read_rows(odd_data, "weather_payloads")
+    for night in nights_of(odd_data):
+        fetched = [row for row in payloads if row["fetched_at"].date() <= night]
+        source = [write_tables(tmp_path / str(night), weather_payloads=fetched), odd_data]
+        history = load_arrivals(spark, odd_data, tmp_path / "history", last_night=night).drop("is_new")
+        history.where(f"date(loaded_at) <= '{night}'").write.parquet(f"{source[0]}/arrivals.parquet")
+        ledger = forecast_arrivals(spark, source, by_hand, today=night).collect()
+        written |= {row[:3] for row in ledger if row.written}
+    assert_same_rows([row[:13] for row in served], [(*row[:12], row[:3] in written) for row in ledger])
+    assert {row[13:15] for row in served if row.written and row.site_id == 3} >= {(2, None)}
+    assert {row[13:] for row in served if not row.written} == {(None, None, None)}
+
+
+def late_case(table: str, rows: list[dict]) -> tuple[list[dict], dict, str]:
+    """Rows that make a long state, one very late row, and the only folder of the state that this one concerns."""
+    if table == "billing_items":
+        late = {**min(rows, key=lambda row: row["dt_entrada"]), "nr_atendimento": 4242}
+        return rows, late, f"week={late['dt_entrada'] - timedelta(days=late['dt_entrada'].weekday())}"
+    if table == "arrival_feed":
+        spread = [{**row, "nr_atendimento": row["row_id"] % 5 * ENCOUNTERS_PER_RANGE + row["row_id"]} for row in rows]
+        moment = datetime(2025, 1, 1)
+        late = {"row_id": -1, "nr_atendimento": 0, "site_id": 1, "dt_entrada": moment, "extracted_at": moment}
+        return spread, late, "range=0"
+    spread = [{**row, "location_id": row["location_id"] * LOCATIONS_PER_RANGE} for row in rows]
+    body = json.dumps({"daily": {"time": ["2025-09-01"], "rain_sum": [77]}})
+    return spread, {**spread[0], "payload_id": 99, "body": body}, "month_range=2025-09-01_10"
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "state"),
+    [
+        (stream_segment_revenue, "billing_items", "billed_encounters"),
+        (stream_daily_counts, "arrival_feed", "counted_encounters"),
+        (stream_weather_merge, "weather_payloads", "weather_cache"),
+    ],
+)
+def test_a_very_late_row_reads_only_its_own_part_of_the_state(spark, odd_data, tmp_path, stream, table, state):
+    rows, late, touched = late_case(table, read_rows(odd_data, table))
+    source, output = tmp_path / "landed", tmp_path / "out"
+    write_tables(source, weather_cache=read_rows(odd_data, "weather_cache"))
+    land(source, table, 0, rows)
+    stream(spark, source, output)
+    land(source, table, 1, [late])
+    with unreadable(file for file in (output / state).rglob("part-*.parquet") if file.parent.name != touched):
+        result = stream(spark, source, output)
+    assert_matches_sql(result, getattr(results_sql, stream.__name__.upper()), str(source))

@@ -10,7 +10,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.jobs import daily_forecast, history, ledger, registry, revenue, revenue_models, volume_models, weather
+from wardcast.jobs import (
+    daily_forecast,
+    history,
+    hourly_forecast,
+    ledger,
+    model_reports,
+    registry,
+    release,
+    revenue,
+    revenue_models,
+    volume_models,
+    weather,
+)
 from wardcast.jobs.extract import FACT_TABLES, Extract, extract_snapshots
 from wardcast.plans.catalog import REPORTS
 from wardcast.session import build_session
@@ -36,7 +48,13 @@ JOBS = (
     revenue_models.train_revenue_models,
     revenue_models.forecast_revenue,
     revenue_models.train_and_forecast_revenue,
+    model_reports.volume_model_residuals,
+    model_reports.volume_model_test_days,
+    model_reports.volume_horizon_backtest,
+    model_reports.revenue_model_scorecard,
     registry.register_models,
+    release.release_volume_model,
+    hourly_forecast.forecast_hourly_arrivals,
     daily_forecast.forecast_arrivals,
     daily_forecast.forecast_arrivals_by_baseline,
     daily_forecast.train_and_forecast_arrivals,
@@ -47,6 +65,7 @@ JOBS = (
     merges.stream_ledger_upsert,
     merges.stream_weather_merge,
     forecast_refresh.stream_forecast_refresh,
+    forecast_refresh.stream_model_service,
 )
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -57,6 +76,10 @@ OPTIONS = {
     "first_night": {**_DATE, "help": "the first extraction date to load"},
     "last_night": {**_DATE, "help": "the last extraction date to load"},
     "origins": {**_DATE, "nargs": "+", "help": "the days on which to retrain"},
+    "first_origin": {**_DATE, "help": "the first morning to replay; by default the day after validation ends"},
+    "last_origin": {**_DATE, "help": "the last morning to replay; by default yesterday"},
+    "train": {"action": argparse.BooleanOptionalAction, "help": "train the version first if it is not saved"},
+    "models": {"help": "the folder that holds the saved models; by default the output"},
     "version": {"help": "the model version"},
     "previous_version": {"help": "the version to compare with"},
     "max_rounds": {"type": int, "help": "a limit on boosting rounds other than the model's own"},

@@ -4,21 +4,23 @@ New forecasts and closed rows reach the ledger in one step, so a run that stops
 and running it again gives the same ledger.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.jobs.arrival_counts import loaded_counts
 from wardcast.jobs.ledger import apply_changes, first_open_day, stored_ledger
-from wardcast.jobs.volume_models import served_model_rows
+from wardcast.jobs.volume_models import train_served_model
 from wardcast.models import features, specs
+from wardcast.models.forecaster import Forecaster
 from wardcast.models.store import ModelStore
-from wardcast.models.training import train_version
 from wardcast.operators import ledger, series
 from wardcast.operators.baselines import seasonal_naive
 from wardcast.operators.registry import resolve_version
 from wardcast.plans import datasets
-from wardcast.settings import HORIZON_DAYS, RETRAINING_CUTOFFS, SERVED_VERSION, SITE, TODAY, VOLUME_MODEL
+from wardcast.settings import HORIZON_DAYS, SERVED_VERSION, SITE, TODAY, VOLUME_MODEL
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
 
@@ -33,20 +35,36 @@ SUMMARY_COLUMNS = (
 )
 
 
+class UnregisteredVersion(LookupError):
+    """No site is registered for the model version that was asked for."""
+
+
 class DailyRun:
-    """The steps that the model's run, the baseline's run and the standing service have in common."""
+    """The steps that the model's run, the baseline's run and the standing service have in common.
+
+    A history or registry in the output folder takes the place of the input's.
+    """
 
     def __init__(self, tables: Tables, outputs: Outputs, version: str):
-        self.tables, self.outputs, self.version = tables, outputs, version
+        self.tables, self.outputs, self.version = outputs.ahead_of(tables), outputs, version
         self.ledger = stored_ledger(tables, outputs)
 
     def first_needed_day(self, today: date) -> date:
-        """The earliest day whose count a feature or an open forecast needs."""
-        return first_open_day(self.ledger, at_latest=today - timedelta(days=features.LOOKBACK_DAYS))
+        """The earliest day whose count a forecast or an open ledger row needs."""
+        return first_open_day(self.ledger, at_latest=today - timedelta(days=features.SCORING_DAYS))
 
     def daily_counts(self, today: date) -> DataFrame:
-        """The counts that both forecasting and closing read, from one pass over the arrivals."""
-        return materialize(datasets.served_counts(self.tables.read("arrivals"), today, self.first_needed_day(today)))
+        """The counts that both forecasting and closing read."""
+        loads = loaded_counts(self.tables, self.outputs)
+        return materialize(datasets.recent_counts(loads, today, self.first_needed_day(today)))
+
+    def served_model(self, folder: Folder | None = None) -> Forecaster:
+        """The saved model of this version, by default from the output folder. Some site must be registered for it."""
+        model = ModelStore(self.outputs.spark, str(folder or self.outputs.folder)).load(specs.VOLUME, self.version)
+        is_served = (F.col("nome_modelo") == VOLUME_MODEL) & (F.col("versao") == self.version)
+        if self.tables.read("model_registry").where(is_served).isEmpty():
+            raise UnregisteredVersion(f"no site is registered for {VOLUME_MODEL} {self.version}")
+        return model
 
     def report_unregistered_sites(self, counts: DataFrame) -> None:
         sites = counts.select(*SITE).distinct()
@@ -64,10 +82,15 @@ class DailyRun:
         return apply_changes(self.ledger, changes, progress).select(*SUMMARY_COLUMNS, written)
 
 
-def baseline_predictions(counts: DataFrame, today: date) -> DataFrame:
+def baseline_predictions(counts: DataFrame, today: Column | date, keys: Sequence[str] = SITE) -> DataFrame:
     """Same-day-last-week for the days to forecast. A day whose last week precedes the history is skipped."""
-    extended = series.extend_horizon(series.densify(counts, SITE, fill=0), SITE, HORIZON_DAYS)
-    return series.forecast_days(seasonal_naive(extended, SITE, "chegadas"), today)
+    extended = series.extend_horizon(series.densify(counts, keys, fill=0), keys, HORIZON_DAYS)
+    return series.forecast_days(seasonal_naive(extended, keys, "chegadas"), today)
+
+
+def model_predictions(model: Forecaster, serving_rows: DataFrame) -> DataFrame:
+    """Score the days to forecast, with a snapshot of each one's features from before missing ones are assumed."""
+    return model.predict(features.assume_last_known(features.with_snapshot(serving_rows, model.spec.features)))
 
 
 def forecast_arrivals(
@@ -75,14 +98,12 @@ def forecast_arrivals(
 ) -> DataFrame:
     """The daily run with the arrivals model saved in the output folder. Returns the ledger.
 
-    Each forecast is stored with a snapshot of its features, taken before missing ones are assumed.
+    It is an error if the version has not been trained, or if no site is registered for it.
     """
     run = DailyRun(Tables(spark, source), Outputs(spark, output), version)
-    model = ModelStore(spark, run.outputs.folder).load(specs.VOLUME, version)
-    counts = run.daily_counts(today)
+    model, counts = run.served_model(), run.daily_counts(today)
     run.report_unregistered_sites(counts)
-    rows = features.with_snapshot(datasets.volume_serving_rows(run.tables, counts, today), model.spec.features)
-    return run.record(model.predict(features.assume_last_known(rows)), counts, today)
+    return run.record(model_predictions(model, datasets.volume_serving_rows(run.tables, counts, today)), counts, today)
 
 
 def train_and_forecast_arrivals(
@@ -95,8 +116,7 @@ def train_and_forecast_arrivals(
 ) -> DataFrame:
     """Start from no saved model: train the served version, then do the daily run with it."""
     folder = Outputs(spark, output).folder
-    spec, rows = specs.VOLUME.with_round_budget(max_rounds), served_model_rows(Tables(spark, source))
-    train_version(ModelStore(spark, folder), spec, SERVED_VERSION, rows, RETRAINING_CUTOFFS)
+    train_served_model(Tables(spark, source), folder, max_rounds=max_rounds)
     return forecast_arrivals(spark, source, folder, today=today)
 
 

@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.jobs.arrival_counts import loaded_counts
 from wardcast.operators import ledger
 from wardcast.operators.joins import reachable_by
 from wardcast.operators.registry import resolve_models
 from wardcast.plans import datasets
 from wardcast.settings import SITE, TODAY
+from wardcast.sources.layouts import by_period
 from wardcast.sources.schemas import FORECAST_LEDGER, STORED_LEDGER
 from wardcast.sources.stored import StoredTable
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
@@ -32,7 +34,7 @@ def first_open_day(table: StoredTable, at_latest: date) -> date:
 def apply_changes(table: StoredTable, changes: DataFrame, progress: int | None = None) -> DataFrame:
     """Upsert changed rows in one step and log their number. Returns the ledger with each row's ``outcome``."""
     changes = materialize(changes)
-    table.upsert(changes, ledger.LEDGER_KEY, "dt_alvo", period="week", progress=progress)
+    table.upsert(changes, ledger.LEDGER_KEY, by_period("dt_alvo", "week"), progress)
     counts = dict(changes.groupBy("outcome").count().collect())
     log.info("ledger rows: %s", ", ".join(f"{counts.get(outcome, 0)} {outcome}" for outcome in ledger.OUTCOMES))
     return ledger.with_outcome(table.read(), changes)
@@ -58,10 +60,11 @@ def ledger_reconcile(
     spark: SparkSession, source: Source, output: Folder | None = None, *, today: date = TODAY
 ) -> DataFrame:
     """Close the ledger's past forecasts with their actuals. Returns it, with ``closed_now`` on those rows."""
-    tables = Tables(spark, source)
-    table = stored_ledger(tables, Outputs(spark, output))
-    needed = tables.read("arrivals").where(F.col("dt_entrada") >= first_open_day(table, today))
-    closed = ledger.closed_rows(table.read(), datasets.served_counts(needed, today), today)
+    tables, outputs = Tables(spark, source), Outputs(spark, output)
+    table = stored_ledger(tables, outputs)
+    since = first_open_day(table, today)
+    needed = loaded_counts(outputs.ahead_of(tables), outputs).where(F.col("day") >= since)
+    closed = ledger.closed_rows(table.read(), datasets.recent_counts(needed, today, since), today)
     closed_now = (F.col("outcome") == "closed").alias("closed_now")
     columns = (*ledger.LEDGER_KEY, *SITE, "valor_previsto", *ledger.CLOSING_COLUMNS)
     return apply_changes(table, closed).select(*columns, closed_now)

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators.registry import REGISTRATION, documented_models, new_registrations
+from wardcast.models.specs import ModelSpec
+from wardcast.models.store import ModelStore
+from wardcast.operators.registry import COMPARED_METRICS, REGISTRATION, documented_models, new_registrations
 from wardcast.sources.model_documents import parse_metadata
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
 
+TRAINED_MODEL_FILES = "trained_model_files"
+
+# What a site's document repeats of the saved model's metadata, and what it says about the site itself.
+_MODEL_FACTS = ("nome", "versao", "descricao", "algoritmo", "data_treino", "num_features", "num_arvores", "features")
+_SITE_FACTS = ("periodo_treino_inicio", "periodo_treino_fim", "periodo_teste_inicio", "periodo_teste_fim")
+
 SUMMARY_COLUMNS = (
     "id",
     *REGISTRATION,
@@ -22,13 +30,44 @@ SUMMARY_COLUMNS = (
 )
 
 
+def document_sites(sites: DataFrame, outputs: Outputs, spec: ModelSpec, version: str) -> None:
+    """Add a metadata document per site to ``trained_model_files``, for a version saved in the output folder.
+
+    ``sites`` has each site's own periods, ``train_rows`` and test errors.
+    """
+    store = ModelStore(outputs.spark, outputs.folder)
+    if version not in store.versions(spec):
+        return
+    metadata = store.metadata(spec, version)
+    body = F.struct(
+        *(F.lit(metadata[name]).alias(name) for name in _MODEL_FACTS),
+        *_SITE_FACTS,
+        F.col("train_rows").alias("num_amostras_treino"),
+        F.struct(*(F.round(metric, 2).alias(f"{metric}_teste") for metric in COMPARED_METRICS)).alias("metricas"),
+    )
+    documents = sites.select(
+        F.xxhash64("site_id", F.lit(spec.name), F.lit(version)).alias("file_id"),
+        "site_id",
+        F.lit(str(store.metadata_file(spec, version))).alias("file_path"),
+        F.to_json(body).alias("body"),
+    )
+    outputs.add_unseen(TRAINED_MODEL_FILES, documents, ["file_id"])
+
+
+def model_documents(tables: Tables) -> DataFrame:
+    """The given ``model_files`` and those that training has written."""
+    given = tables.read("model_files")
+    return given.unionByName(tables.read(TRAINED_MODEL_FILES)) if tables.has(TRAINED_MODEL_FILES) else given
+
+
 def register_models(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
     """Register every documented model that the registry lacks, and report ``invalid_model_files``.
 
+    That includes the arrivals models trained into the output folder.
     Returns the registry, with ``is_new`` on the rows that this run added.
     """
     tables, outputs = Tables(spark, source), Outputs(spark, output)
-    metadata = materialize(parse_metadata(tables.read("model_files")))
+    metadata = materialize(parse_metadata(model_documents(outputs.ahead_of(tables))))
     outputs.report("invalid_model_files", metadata.where(~F.col("is_valid")).select("file_id", "site_id", "file_path"))
     registry = outputs.continued("model_registry", tables)
     before = registry.read()

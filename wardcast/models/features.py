@@ -16,7 +16,7 @@ from wardcast.functions.labels import lookup
 from wardcast.functions.numbers import without_noise
 from wardcast.operators.holidays import HOLIDAY_FLAGS
 from wardcast.operators.windows import carried_forward, in_day_order, lagged, trailing_mean, trailing_std
-from wardcast.settings import CLINIC_REMOVED_ON, OUTBREAK, WEATHER_MEASURES
+from wardcast.settings import CLINIC_REMOVED_ON, HORIZON_DAYS, OUTBREAK, WEATHER_MEASURES
 
 
 class History(NamedTuple):
@@ -86,8 +86,10 @@ SEGMENT_HISTORY = {
     "externo": (*_lags_and_means("vl_total", lags=(1, 7, 14), means=(7,)),),
 }
 
-# No feature looks further back than this, so serving needs no older days.
+# No feature looks further back than this.
 LOOKBACK_DAYS = max(feature.days for feature in (*VOLUME_HISTORY.values(), *REVENUE_HISTORY.values()))
+# Scoring also takes the last known features of a history, which may have ended up to a horizon before today.
+SCORING_DAYS = LOOKBACK_DAYS + HORIZON_DAYS
 
 
 def _calendar_columns() -> dict[str, Column]:

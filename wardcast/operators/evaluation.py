@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.aggregates import money_mean, named
@@ -65,19 +65,31 @@ def with_error_band(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measured.withColumns({"band_low": forecast - F.col("mae"), "band_high": forecast + F.col("mae")})
 
 
-def residual_breakdown(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, mean and maximum of the absolute error by weekday and by day type. Needs ``is_feriado``."""
+def _by_kind_of_day(scored: DataFrame, keys: Sequence[str]) -> GroupedData:
     buckets = F.stack(
         F.lit(2), F.lit("weekday"), weekday_name("day"), F.lit("day_type"), day_type("day", "is_feriado")
     )
-    return (
-        scored.select(*keys, "actual", "forecast", buckets.alias("breakdown", "bucket"))
-        .groupBy(*keys, "breakdown", "bucket")
-        .agg(
-            F.count("*").alias("forecasts"),
-            mae("actual", "forecast").alias("mae"),
-            F.max(absolute_error("actual", "forecast").cast(MONEY)).alias("max_error"),
-        )
+    return scored.select("*", buckets.alias("breakdown", "bucket")).groupBy(*keys, "breakdown", "bucket")
+
+
+def residual_breakdown(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, mean and maximum of the absolute error by weekday and by day type. Needs ``is_feriado``."""
+    return _by_kind_of_day(scored, keys).agg(
+        F.count("*").alias("forecasts"),
+        mae("actual", "forecast").alias("mae"),
+        F.max(absolute_error("actual", "forecast").cast(MONEY)).alias("max_error"),
+    )
+
+
+def residual_profile(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``residual_breakdown`` of unrounded forecasts, with their bias and the error of the ``baseline``."""
+    return _by_kind_of_day(scored, keys).agg(
+        F.count("*").alias("forecasts"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg(F.col("actual") - F.col("forecast")).alias("mean_residual"),
+        mae("actual", "forecast").alias("mae"),
+        F.max(absolute_error("actual", "forecast")).alias("max_error"),
+        mae("actual", "baseline").alias("baseline_mae"),
     )
 
 

@@ -44,6 +44,12 @@ def reachable_by(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column) >= batch.agg(F.min(column)).scalar())
 
 
+def matching_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trim stored rows to the keys of a materialized batch before they are shuffled, if those fit a broadcast."""
+    wanted = batch.select(*keys)
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else stored
+
+
 def newer_than_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The model registry: one row per site and registered model version."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,11 @@ def resolve_version(rows: DataFrame, registry: DataFrame, name: str, version: st
     return labelled.join(_registered_models(registry), list(_MODEL), "left")
 
 
-def next_version(registry: DataFrame, names: Sequence[str]) -> str:
-    """The first major version, such as 'v3.0', that comes after all registered ones of these models."""
+def next_version(registry: DataFrame, names: Sequence[str], taken: Container[str] = ()) -> str:
+    """The first major version, such as 'v3.0', after all registered ones of these models that is not ``taken``."""
     major = F.regexp_extract("versao", r"^v(\d+)", 1).try_cast("bigint")
     highest = registry.where(F.col("nome_modelo").isin(*names)).agg(F.max(major)).first()[0]
-    return f"v{(highest or 0) + 1}.0"
+    return next(version for number in count((highest or 0) + 1) if (version := f"v{number}.0") not in taken)
 
 
 def latest_documents(metadata: DataFrame) -> DataFrame:
@@ -59,12 +60,12 @@ def documented_models(metadata: DataFrame) -> DataFrame:
     )
 
 
-def new_registrations(registry: DataFrame, models: DataFrame) -> DataFrame:
-    """Full registry rows for those of ``models`` that the registry lacks, with ids above all existing ones.
+def new_registrations(registry: DataFrame, models: DataFrame, above: int = 0) -> DataFrame:
+    """Full registry rows for those of ``models`` that the registry lacks, with ids beyond all others and ``above``.
 
     Each task numbers its own rows, so the ids are unique but not consecutive, and fixed only once stored.
     """
-    highest_id = registry.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    highest_id = registry.agg(F.greatest(F.max("id"), F.lit(above))).scalar()
     categories = [F.when(F.col("nome_modelo").startswith(start), name) for start, name in CATEGORY_OF_PREFIX.items()]
     registered = registry.select(*REGISTRATION).distinct()
     unregistered = models.join(registered, list(REGISTRATION), "left_anti").sortWithinPartitions(*REGISTRATION)

@@ -20,11 +20,16 @@ def fold_before(events: DataFrame, moment: str, since: Column | date) -> DataFra
     """Cut ``moment`` to its date, and move all events older than ``since`` to the day before it.
 
     For work that reads only recent days but must know that a series began earlier: its whole past then
-    shuffles as one row, whose value means nothing.
+    shuffles as one row, whose values ``blank_before`` has to remove.
     """
     return events.withColumn(moment, F.greatest(to_day(moment), F.date_sub(F.lit(since), 1)))
 
 
+def blank_before(daily: DataFrame, keys: Sequence[str], since: date) -> DataFrame:
+    """Make the measures of days before ``since`` null, so that no window can take a folded past for a day's value."""
+    return daily.select(*keys, "day", *_measures(daily, keys, F.col("day") >= since, None))
+
+
 def day_spans(events: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """The ``first_day`` and ``last_day`` of each series."""
     return events.groupBy(*keys).agg(to_day(F.min(moment)).alias("first_day"), to_day(F.max(moment)).alias("last_day"))
@@ -127,7 +132,7 @@ def gap_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def forecast_days(extended: DataFrame, today: date) -> DataFrame:
+def forecast_days(extended: DataFrame, today: Column | date) -> DataFrame:
     """The rows from today on of histories that end before it, with ``horizonte_dias``: 1 is today."""
     return extended.where(F.col("day") >= today).withColumn("horizonte_dias", F.datediff("day", F.lit(today)) + 1)
 

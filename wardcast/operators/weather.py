@@ -21,10 +21,10 @@ def clean_weather(weather: DataFrame) -> DataFrame:
     return weather.withColumns({name: to_number(name) for name in WEATHER_MEASURES})
 
 
-def observations_first(answer_days: DataFrame) -> DataFrame:
+def observations_first(answer_days: DataFrame, key: Sequence[str] = WEATHER_KEY) -> DataFrame:
     """One whole row per location and day: from the archive if it has one, else a forecast; newest first."""
     order = [F.col("endpoint") != ARCHIVE, F.desc("fetched_at"), F.desc("payload_id"), "pos"]
-    return first_per_key(answer_days.where(F.col("endpoint").isin(ARCHIVE, FORECAST)), WEATHER_KEY, order)
+    return first_per_key(answer_days.where(F.col("endpoint").isin(ARCHIVE, FORECAST)), key, order)
 
 
 def newest_first(answer_days: DataFrame) -> DataFrame:
@@ -61,10 +61,10 @@ def cache_additions(
     return fetched.join(stale_locations(cache, today), "location_id").where(wanted).drop("cached_until")
 
 
-def attach_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+def attach_weather(rows: DataFrame, weather: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Add the measures of each row's ``location_id`` and ``day``; null where there are none."""
-    by_day = weather.select("location_id", F.col("weather_date").alias("day"), *WEATHER_MEASURES)
-    return rows.join(by_day, ["location_id", "day"], "left")
+    by_day = weather.select(*also_by, "location_id", F.col("weather_date").alias("day"), *WEATHER_MEASURES)
+    return rows.join(by_day, [*also_by, "location_id", "day"], "left")
 
 
 def fill_weather(daily: DataFrame, keys: Sequence[str]) -> DataFrame:

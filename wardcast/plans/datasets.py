@@ -1,10 +1,12 @@
 """The intermediate datasets that reports and jobs have in common, built from the input tables."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.dates import to_day
 from wardcast.functions.numbers import all_present
 from wardcast.models import features
 from wardcast.operators import filters, revenue, series, weather
@@ -27,6 +29,8 @@ from wardcast.sources.tables import Tables
 from wardcast.sources.weather_payloads import answer_days, parse_answers
 
 PANEL_TABLE = "segment_panel"
+SEGMENT_DAYS_TABLE = "billed_segment_days"
+SITE_ORIGIN = (*SITE, "origin")
 PANEL_MEASURES = (
     "vl_total",
     "qt_atendimentos",
@@ -68,9 +72,40 @@ def served_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def served_counts(arrivals: DataFrame, today: date, since: date | None = None) -> DataFrame:
-    """The daily counts of served arrivals before today. Days before ``since`` are folded into one."""
+    """The daily counts of served arrivals before today. Days before ``since`` are one row without a count."""
     closed = filters.closed_days(served_arrivals(arrivals), "dt_entrada", today)
-    return arrival_counts(series.fold_before(closed, "dt_entrada", since) if since else closed)
+    if since is None:
+        return arrival_counts(closed)
+    return series.blank_before(arrival_counts(series.fold_before(closed, "dt_entrada", since)), SITE, since)
+
+
+def counts_by_load(arrivals: DataFrame) -> DataFrame:
+    """Served arrivals as ``chegadas`` by site, ``day`` and the date they were ``loaded_on``, not yet summed."""
+    dates = (to_day("loaded_at").alias("loaded_on"), to_day("dt_entrada").alias("day"))
+    return served_arrivals(arrivals).select(*SITE, *dates, F.lit(1).cast("bigint").alias("chegadas"))
+
+
+def _summed_since(loads: DataFrame, keys: Sequence[str], since: date) -> DataFrame:
+    summed = series.fold_before(loads, "day", since).groupBy(*keys, "day").agg(F.sum("chegadas").alias("chegadas"))
+    return series.blank_before(summed, keys, since)
+
+
+def recent_counts(loads: DataFrame, today: date, since: date) -> DataFrame:
+    """``served_counts`` from ``counts_by_load``."""
+    return _summed_since(loads.where(F.col("day") < today), SITE, since)
+
+
+def recent_loads(loads: DataFrame, first_origin: date, since: date) -> DataFrame:
+    """``counts_by_load``, summed as far as they can be for mornings from ``first_origin`` on."""
+    by_night = loads.withColumn("loaded_on", F.greatest("loaded_on", F.lit(first_origin)))
+    return _summed_since(by_night, [*SITE, "loaded_on"], since)
+
+
+def counts_known_at(recent: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """From ``recent_loads`` to each ``origin`` morning's ``recent_counts``, of only what had been loaded by then."""
+    repeated = recent.withColumn("origin", F.explode(F.lit(list(origins))))
+    known = repeated.where((F.col("loaded_on") <= F.col("origin")) & (F.col("day") < F.col("origin")))
+    return known.groupBy(*SITE_ORIGIN, "day").agg(F.sum("chegadas").alias("chegadas"))
 
 
 def volume_training_rows(tables: Tables) -> DataFrame:
@@ -83,19 +118,43 @@ def volume_training_rows(tables: Tables) -> DataFrame:
     return rows.select(*SITE, "day", *columns, all_present(columns).alias("complete"))
 
 
+def _days_ahead(first_origin: date, last_origin: date) -> Column:
+    last_day = last_origin + timedelta(days=HORIZON_DAYS - 1)
+    return F.struct(F.lit(first_origin).alias("first_day"), F.lit(last_day).alias("last_day"))
+
+
+def _is_in_week_of(origin: Column) -> Column:
+    return F.col("weather_date").between(origin, F.date_add(origin, HORIZON_DAYS - 1))
+
+
 def _week_ahead(extended: DataFrame, tables: Tables, daily_weather: DataFrame, today: date) -> DataFrame:
     """The days to forecast of extended histories, with their holiday flags and weather."""
-    last_day = today + timedelta(days=HORIZON_DAYS - 1)
-    span = F.struct(F.lit(today).alias("first_day"), F.lit(last_day).alias("last_day"))
-    days = with_holidays(series.forecast_days(extended, today), tables, span)
-    return weather.attach_weather(days, daily_weather.where(F.col("weather_date").between(today, last_day)))
+    days = with_holidays(series.forecast_days(extended, today), tables, _days_ahead(today, today))
+    return weather.attach_weather(days, daily_weather.where(_is_in_week_of(F.lit(today))))
+
+
+def _extended_volume(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    extended = series.extend_horizon(series.densify(counts, keys, fill=0), keys, HORIZON_DAYS)
+    return features.with_last_known(features.volume_features(extended, keys), keys, features.VOLUME_HISTORY)
 
 
 def volume_serving_rows(tables: Tables, counts: DataFrame, today: date) -> DataFrame:
     """The features of the days to forecast: those of the week after each history that are not past yet."""
-    extended = series.extend_horizon(series.densify(counts, SITE, fill=0), SITE, HORIZON_DAYS)
-    rows = features.with_last_known(features.volume_features(extended, SITE), SITE, features.VOLUME_HISTORY)
-    return _week_ahead(rows, tables, fetched_weather(tables), today)
+    return _week_ahead(_extended_volume(counts, SITE), tables, fetched_weather(tables), today)
+
+
+def volume_serving_rows_at(tables: Tables, counts: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """``volume_serving_rows`` of several mornings at once, from ``counts_known_at`` and the weather fetched by then."""
+    origin = F.col("origin")
+    answers = answer_days(parse_answers(tables.read("weather_payloads")))
+    repeated = answers.where(F.col("weather_date") >= min(origins)).withColumn("origin", F.explode(F.lit(list(origins))))
+    known = repeated.where(_is_in_week_of(origin) & (to_day("fetched_at") <= origin))
+    days = series.forecast_days(_extended_volume(counts, SITE_ORIGIN), origin)
+    return weather.attach_weather(
+        with_holidays(days, tables, _days_ahead(min(origins), max(origins))),
+        weather.observations_first(known, ["origin", *weather.WEATHER_KEY]),
+        also_by=["origin"],
+    )
 
 
 def scored_ledger(tables: Tables, today: date, holidays: bool = False) -> DataFrame:
@@ -131,16 +190,23 @@ def billed_segment_days(items: DataFrame) -> DataFrame:
     return daily.select(*SITE_SEGMENT, "day", *PANEL_MEASURES)
 
 
-def panel_of(segment_days: DataFrame) -> DataFrame:
+def segment_days(tables: Tables) -> DataFrame:
+    """``billed_segment_days`` as an earlier step has published them, or else from the billing items."""
+    if tables.has(SEGMENT_DAYS_TABLE):
+        return tables.read(SEGMENT_DAYS_TABLE)
+    return billed_segment_days(tables.read("billing_items"))
+
+
+def panel_of(billed: DataFrame) -> DataFrame:
     """The zero-filled panel of all segments over each site's whole range."""
-    return series.densify_panel(segment_days, SITE, SEGMENTS)
+    return series.densify_panel(billed, SITE, SEGMENTS)
 
 
 def segment_panel(tables: Tables) -> DataFrame:
     """The published panel if the inputs hold one, else the panel of the billing items."""
     if tables.has(PANEL_TABLE):
         return tables.read(PANEL_TABLE)
-    return panel_of(billed_segment_days(tables.read("billing_items")))
+    return panel_of(segment_days(tables))
 
 
 def segment_totals(tables: Tables, since: Column | date | None = None) -> DataFrame:
@@ -156,8 +222,8 @@ def segment_totals(tables: Tables, since: Column | date | None = None) -> DataFr
 
 def segment_training_rows(tables: Tables, daily_weather: DataFrame) -> DataFrame:
     """Every panel row with its features, and whether a model can learn from it (``usable``)."""
-    segment_days = billed_segment_days(tables.read("billing_items"))
-    panel = with_holidays(panel_of(segment_days), tables, series.overall_span(segment_days))
+    billed = tables.read(PANEL_TABLE) if tables.has(PANEL_TABLE) else segment_days(tables)
+    panel = with_holidays(panel_of(billed), tables, series.overall_span(billed))
     rows = weather.attach_weather(features.segment_features(panel, SITE_SEGMENT), daily_weather)
     is_complete = F.col("warmed_up") & all_present(WEATHER_MEASURES)
     return rows.select(
@@ -172,12 +238,10 @@ def segment_training_rows(tables: Tables, daily_weather: DataFrame) -> DataFrame
 
 def segment_serving_rows(tables: Tables, daily_weather: DataFrame, today: date) -> DataFrame:
     """The features of each segment's days to forecast, from the billing of days before today."""
-    closed = tables.read("billing_items").where(F.col("dt_entrada") < today)
-    since = today - timedelta(days=features.LOOKBACK_DAYS)
-    # Folded items also share one encounter number, or counting their encounters would keep them apart.
-    encounter = F.when(F.col("dt_entrada") >= since, F.col("nr_atendimento")).otherwise(0)
-    recent = series.fold_before(closed.withColumn("nr_atendimento", encounter), "dt_entrada", since)
-    extended = series.extend_horizon(panel_of(billed_segment_days(recent)), SITE_SEGMENT, HORIZON_DAYS)
+    since = today - timedelta(days=features.SCORING_DAYS)
+    closed = segment_days(tables).where(F.col("day") < today)
+    recent = series.fold_before(series.blank_before(closed, SITE_SEGMENT, since), "day", since).distinct()
+    extended = series.extend_horizon(panel_of(recent), SITE_SEGMENT, HORIZON_DAYS)
     rows = features.segment_features(extended, SITE_SEGMENT)
     rows = features.with_last_known(rows, SITE_SEGMENT, features.REVENUE_HISTORY)
     return _week_ahead(rows, tables, daily_weather, today)

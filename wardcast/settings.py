@@ -41,10 +41,11 @@ CLINIC_REMOVED_ON = date(2026, 1, 21)
 OUTBREAK = Period(date(2023, 12, 15), date(2024, 4, 15))
 OUTBREAK_SEASON = Period(date(2023, 12, 1), date(2024, 5, 31))
 
-# The arrivals model as the registry names it, its first version, and the one that is served.
+# The arrivals model as the registry names it, its first version, the one that is served, and the one to release next.
 VOLUME_MODEL = "ps_volume"
 FIRST_VERSION = "v1.0"
 SERVED_VERSION = "v2.0"
+NEXT_VERSION = "v3.0"
 
 # Chronological splits of the first arrivals model, its retrained version and the revenue models.
 VOLUME_CUTOFFS = Cutoffs(date(2025, 12, 31), date(2026, 2, 28))

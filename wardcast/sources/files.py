@@ -32,6 +32,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. An existing target is never replaced."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was published by another writer")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -44,11 +50,10 @@ class Location:
 
     def publish_bytes(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all. An existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"{self} was published by another writer")
+        draft.move_to(self)

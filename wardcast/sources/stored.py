@@ -1,4 +1,4 @@
-"""Parquet tables that jobs change without ever exposing a half-written state.
+"""Parquet tables that jobs append to and merge into without ever exposing a half-written state.
 
 Spark writes each change to a new folder, and a small numbered manifest then lists the folders that make up
 the table. Readers follow the latest manifest, so a job that stops midway leaves the previous table intact.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.sources.files import Location
+from wardcast.sources.layouts import Layout
 from wardcast.sources.schemas import Schema, ddl
 from wardcast.sources.workspace import fits_broadcast
 
@@ -24,7 +25,7 @@ WRITERS_PER_PERIOD = 16
 
 
 class Part(NamedTuple):
-    """Parquet data at ``path``: rows of one ``period``, such as 'week=2026-04-13', or else of any date.
+    """Parquet data at ``path``: rows of one ``period`` of a layout, such as 'week=2026-04-13', or else any rows.
 
     ``external`` data is an input that the table started from.
     """
@@ -60,10 +61,16 @@ class StoredTable:
         """Whether a change with this marker, or a later one, has been published."""
         return self.progress is not None and self.progress >= progress
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self._root}")
-        return self._read(self.parts)
+        return self._read(self.parts if parts is None else parts)
+
+    def touched_by(self, changes: DataFrame, layout: Layout) -> list[Part]:
+        """The parts that may hold rows of the same periods as ``changes``."""
+        prefix = f"{layout.name}="
+        touched = {f"{prefix}{row[0]}" for row in changes.select(layout.value).distinct().collect()}
+        return [part for part in self.parts if part.period in touched or not (part.period or "").startswith(prefix)]
 
     def create_if_missing(self, schema: Schema, parts: Sequence[Part] = ()) -> "StoredTable":
         """Start the table empty, or from existing data, which it reads in place and never changes."""
@@ -73,52 +80,43 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish([Part(self._write(rows))], schema=rows.schema)
+        self._publish(self._write(rows), schema=rows.schema)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as stored."""
         schema = self._schema if self.exists() else rows.schema
-        added = Part(self._write(rows.select(*schema.names)))
-        self._publish([*self.parts, added], schema=schema)
-        return self._read([added])
+        added = self._write(rows.select(*schema.names), layout)
+        self._publish([*self.parts, *added], schema=schema)
+        return self._read(added)
 
     def merge(
         self,
         changes: DataFrame,
-        day: str,
+        layout: Layout,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        period: str = "month",
         progress: int | None = None,
     ) -> None:
-        """Rewrite only the periods that ``changes`` has a ``day`` in, as ``combine(stored rows, changes)``.
+        """Rewrite only the periods that ``changes`` has rows in, as ``combine(stored rows, changes)``.
 
-        Data that is not yet split by that period is split on the way. ``changes`` is read more than once, so
-        pass a materialized frame.
+        Data that is not yet in that layout is split on the way. ``changes`` is read more than once, so pass a
+        materialized frame.
         """
-        start, prefix = F.trunc(day, period).cast("string"), f"{period}="
-        touched = {prefix + row[0] for row in changes.select(start).distinct().collect()}
-        if not touched:
+        if changes.isEmpty():
             self._publish(self.parts, progress)
             return
-        kept = [part for part in self.parts if (part.period or "").startswith(prefix) and part.period not in touched]
-        stored = self._read([part for part in self.parts if part not in kept])
-        rows = combine(stored, changes.select(*self._schema.names))
-        salted = rows.withColumns({period: start, "_writer": F.pmod(F.hash(*rows.columns), WRITERS_PER_PERIOD)})
-        folder = self._write(salted.hint("rebalance", period, "_writer").drop("_writer"), partition_by=period)
-        names = Location(self._spark, folder).names()
-        self._publish([*kept, *[Part(f"{folder}/{name}", name) for name in names if name.startswith(prefix)]], progress)
+        touched = self.touched_by(changes, layout)
+        merged = self._write(combine(self._read(touched), changes.select(*self._schema.names)), layout)
+        self._publish([*(part for part in self.parts if part not in touched), *merged], progress)
 
-    def upsert(
-        self, changes: DataFrame, key: Sequence[str], day: str, period: str = "month", progress: int | None = None
-    ) -> None:
-        """``merge`` that puts ``changes`` in place of stored rows with the same ``key``, which includes ``day``."""
+    def upsert(self, changes: DataFrame, key: Sequence[str], layout: Layout, progress: int | None = None) -> None:
+        """``merge`` that puts ``changes`` in place of stored rows with the same ``key``, which decides the period."""
         keys = changes.select(*key)
         replaced = F.broadcast(keys) if fits_broadcast(keys) else keys
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(replaced, list(key), "left_anti").unionByName(new)
 
-        self.merge(changes, day, replace_matches, period, progress)
+        self.merge(changes, layout, replace_matches, progress)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention policy to expire."""
@@ -136,10 +134,16 @@ class StoredTable:
         frames = [self._spark.read.schema(self._schema).parquet(*paths) for paths in scans]
         return reduce(DataFrame.unionByName, frames).select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, layout: Layout | None = None) -> list[Part]:
         folder = f"{self._root}/data/{self._version + 1:08d}-{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=partition_by, compression="snappy")
-        return folder
+        if layout is None:
+            rows.write.parquet(folder, compression="snappy")
+            return [Part(folder)]
+        writer = F.pmod(F.hash(*rows.columns), WRITERS_PER_PERIOD)
+        dealt = rows.withColumns({layout.name: layout.value, "_writer": writer}).hint("rebalance", layout.name, "_writer")
+        dealt.drop("_writer").write.parquet(folder, partitionBy=layout.name, compression="snappy")
+        names = Location(self._spark, folder).names()
+        return [Part(f"{folder}/{name}", name) for name in names if name.startswith(f"{layout.name}=")]
 
     def _publish(
         self, parts: Sequence[Part], progress: int | None = None, schema: StructType | None = None

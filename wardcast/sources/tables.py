@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 Folder = str | PathLike
 Source = Folder | Sequence[Folder]
 
+_COMPLETE = "_PUBLISHED"
+
 
 class Tables:
     """Input tables, looked up by name in one folder or in several, the first match winning.
@@ -57,6 +60,11 @@ class Tables:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(f"{folder}/{{{entry}}}" if found.is_file() else str(found))
 
+    def stored(self, name: str) -> StoredTable | None:
+        """The table, if it is one that jobs append to and merge into."""
+        found = self._find(name)
+        return found if isinstance(found, StoredTable) else None
+
     def parts(self, name: str) -> list[Part]:
         """The Parquet data that makes up the table."""
         found = self._find(name)
@@ -72,6 +80,9 @@ class Tables:
         for folder in self.folders:
             if (stored := StoredTable(self.spark, f"{folder}/{name}")).exists():
                 return stored
+            published = Location(self.spark, f"{folder}/{name}")
+            if (published / _COMPLETE).exists():
+                return published
             if (plain := Location(self.spark, f"{folder}/{name}.parquet")).exists():
                 return plain
         return None
@@ -87,6 +98,10 @@ class Outputs:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
+    def ahead_of(self, inputs: Tables) -> Tables:
+        """The inputs, with this folder's own tables taking precedence."""
+        return Tables(self.spark, [self.folder, *inputs.folders])
+
     def continued(self, name: str, inputs: Tables, schema: Schema | None = None) -> StoredTable:
         """A table that successive runs change. The first run starts it from the input of that name."""
         table = self.table(name)
@@ -94,21 +109,40 @@ class Outputs:
             return table
         return table.create_if_missing(schema or INPUT_TABLES[name], inputs.parts(name))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table by ``rows`` and read it back."""
-        table = self.table(name)
-        table.replace(rows)
-        return table.read()
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace ``<folder>/<name>`` by ``rows``, as Snappy Parquet that any reader can open, and read it back.
+
+        The rows are written aside first, so a failed write leaves the previous table. That one then moves to
+        ``_replaced``, for a retention policy to expire. An input table is stored so that later runs can continue it.
+        """
+        if name in INPUT_TABLES:
+            table = self.table(name)
+            table.replace(rows)
+            return table.read()
+        folder, edition = Location(self.spark, self.folder), f"{name}-{uuid4().hex}"
+        draft, target = folder / "_drafts" / edition, folder / name
+        rows.write.parquet(str(draft), partitionBy=list(partition_by), compression="snappy")
+        if partition_by and not any("=" in entry for entry in draft.names()):
+            # Without rows there is no partition, and so no file that readers could take the columns from.
+            rows.limit(0).write.parquet(str(draft), mode="append", compression="snappy")
+        (draft / _COMPLETE).publish_text("")
+        if target.exists():
+            target.move_to(folder / "_replaced" / edition)
+        draft.move_to(target)
+        return self.spark.read.schema(rows.schema).parquet(str(target)).select(*rows.columns)
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Publish this run's findings that need someone's attention, and log their number."""
         self._log_count(name, self.publish(name, findings))
 
+    def add_unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append and return the rows whose ``key`` no earlier run has added."""
+        table = self.table(name)
+        return table.append(rows.join(table.read(), list(key), "left_anti") if table.exists() else rows)
+
     def set_aside(self, name: str, rejected: DataFrame, key: str) -> None:
         """Keep rejected rows with those of earlier runs, each ``key`` once, and log how many are new."""
-        table = self.table(name)
-        unseen = rejected.join(table.read(), key, "left_anti") if table.exists() else rejected
-        self._log_count(name, table.append(unseen))
+        self._log_count(name, self.add_unseen(name, rejected, [key]))
 
     def _log_count(self, name: str, rows: DataFrame) -> None:
         count = rows.count()

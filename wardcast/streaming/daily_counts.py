@@ -2,7 +2,7 @@
 
 Whether a row is late depends on its own extraction time and not on when it is read, so there is no watermark.
 The version of each encounter that is being counted is kept in a table instead. If an earlier version turns up
-later, the encounter moves to that version's site and day.
+later, the encounter moves to that version's site and day. A batch reads only its own ranges of encounter numbers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.dates import to_day
 from wardcast.operators.ingest import ENCOUNTER, LANDING_ORDER, first_versions
-from wardcast.operators.joins import reachable_by
-from wardcast.operators.ranking import first_per_key
+from wardcast.operators.joins import matching_keys
 from wardcast.settings import REMOVED_CLINIC, SITE
+from wardcast.sources.layouts import Layout, by_period, by_range
+from wardcast.sources.stored import StoredTable
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
 from wardcast.streaming.runner import run_stream
@@ -28,18 +29,22 @@ _VERSION = {
     "is_served": "boolean",
 }
 COUNTED_ENCOUNTERS = {ENCOUNTER: "bigint", **_VERSION}
+ENCOUNTERS_PER_RANGE = 1 << 22
 
 
-def _replacements(batch: DataFrame, counted: DataFrame) -> DataFrame:
+def _by_encounter() -> Layout:
+    return by_range(ENCOUNTER, ENCOUNTERS_PER_RANGE)
+
+
+def _replacements(batch: DataFrame, counted: StoredTable) -> DataFrame:
     """Per encounter that the batch adds or predates: the version ``taken`` and the one ``withdrawn``, if any."""
     described = first_versions(batch).withColumns(
         {"day": to_day("dt_entrada"), "is_served": ~F.col("ds_clinica").eqNullSafe(REMOVED_CLINIC)}
     )
-    candidates = described.select(ENCOUNTER, F.struct(*_VERSION).alias("taken"))
-    earlier = reachable_by(counted, batch, ENCOUNTER).select(ENCOUNTER, F.struct(*_VERSION).alias("withdrawn"))
-    matched = candidates.join(earlier, ENCOUNTER, "left")
-    standing = first_per_key(matched, [ENCOUNTER], [f"withdrawn.{name}" for name in LANDING_ORDER])
-    return standing.where(F.col("withdrawn").isNull() | (F.col("taken") < F.col("withdrawn")))
+    candidates = materialize(described.select(ENCOUNTER, F.struct(*_VERSION).alias("taken")))
+    stored = matching_keys(counted.read(counted.touched_by(candidates, _by_encounter())), candidates, [ENCOUNTER])
+    matched = candidates.join(stored.select(ENCOUNTER, F.struct(*_VERSION).alias("withdrawn")), ENCOUNTER, "left")
+    return matched.where(F.col("withdrawn").isNull() | (F.col("taken") < F.col("withdrawn")))
 
 
 def _count_changes(replacements: DataFrame) -> DataFrame:
@@ -76,10 +81,10 @@ def stream_daily_counts(
 
     def count_batch(batch: DataFrame, batch_number: int) -> None:
         # The encounters are recorded last, so a repeated batch finds the same replacements or none.
-        replacements = materialize(_replacements(batch, counted.read()))
+        replacements = materialize(_replacements(batch, counted))
         if not counts.has_reached(batch_number):
-            counts.merge(_count_changes(replacements), "day", _add_changes, progress=batch_number)
-        counted.append(replacements.select(ENCOUNTER, "taken.*"))
+            counts.merge(_count_changes(replacements), by_period("day"), _add_changes, progress=batch_number)
+        counted.upsert(replacements.select(ENCOUNTER, "taken.*"), [ENCOUNTER], _by_encounter())
 
     feed = Tables(spark, source).stream("arrival_feed", files_per_batch)
     needed = feed.select(ENCOUNTER, *LANDING_ORDER, *SITE, "dt_entrada", "ds_clinica")

@@ -1,69 +1,91 @@
-"""The standing service: as each night's extraction lands, load it and do that day's baseline run."""
+"""The standing service: as each night's extraction lands, load it and do that day's run.
+
+Every night sees the history as it stood that night, whether a batch holds several nights or part of one. A night that
+lands after a later one has run is loaded but not run, as its forecasts are out of date. A failed run goes to
+``failed_runs`` and does not end the service, but finishing on one is an error. A stop is no failure: it ends the batch
+at once, and a restart does the interrupted night again.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.dates import to_day
-from wardcast.jobs.daily_forecast import SUMMARY_COLUMNS, DailyRun, baseline_predictions
+from wardcast.jobs.arrival_counts import loaded_counts
+from wardcast.jobs.daily_forecast import SUMMARY_COLUMNS, DailyRun, baseline_predictions, model_predictions
 from wardcast.jobs.history import load_feed
 from wardcast.jobs.ledger import apply_changes, stored_ledger
-from wardcast.operators import series
-from wardcast.operators.ledger import reopened_rows
+from wardcast.jobs.volume_models import train_served_model
+from wardcast.operators.ledger import LEDGER_KEY, reopened_rows
+from wardcast.operators.registry import resolve_version
 from wardcast.plans import datasets
-from wardcast.settings import SERVED_VERSION, SITE
+from wardcast.settings import SERVED_VERSION, VOLUME_MODEL
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
-from wardcast.streaming.runner import run_stream
+from wardcast.streaming.runner import is_stop, run_stream
 
 log = logging.getLogger(__name__)
 
 FAILED_RUNS = "failed_runs"
+# What tells a ledger row that the service wrote from one that it found there.
+ISSUED_SNAPSHOTS = {"modelo_id": "bigint", "dt_alvo": "date", "horizonte_dias": "int", "hash_features": "string"}
+AUDITED_FEATURES = ("lag_7d", "media_movel_28d", "temp_max")
+
+# From a run, the counts known on each of some nights, and those nights, to predictions by ``origin``.
+Predictor = Callable[[DailyRun, DataFrame, Sequence[date]], DataFrame]
 
 
 class LedgerBehind(RuntimeError):
     """All landed nights were handled, but the latest one's run failed."""
 
 
-def _counts_by_load(history: DataFrame, first_night: date, since: date) -> DataFrame:
-    """Daily counts split by the night on which they became ``known``, so one pass serves several nights."""
-    recent = series.fold_before(datasets.served_arrivals(history), "dt_entrada", since)
-    dated = recent.withColumn("known", F.greatest(to_day("loaded_at"), F.lit(first_night)))
-    return series.daily_counts(dated, [*SITE, "known"], "dt_entrada", "chegadas")
-
-
-def _counts_on(night: date, counts_by_load: DataFrame) -> DataFrame:
-    known = counts_by_load.where((F.col("known") <= night) & (F.col("day") < night))
-    return known.repartition(*SITE).groupBy(*SITE, "day").agg(F.sum("chegadas").alias("chegadas"))
-
-
-def _run_nights(run: DailyRun, history: DataFrame, nights: Sequence[date]) -> None:
-    """Do the baseline run of each night in turn. A run that fails is recorded, and the next one goes ahead."""
+def _run_nights(run: DailyRun, nights: Sequence[date], predict: Predictor) -> None:
+    """Predict all nights in one pass, and enter them in the ledger in turn."""
     if run.ledger.has_reached(nights[0].toordinal()):
         # More of a night that has run is here, so that run may have closed rows on partial counts.
         apply_changes(run.ledger, reopened_rows(run.ledger.read(), nights[0]))
-    counts_by_load = materialize(_counts_by_load(history, nights[0], run.first_needed_day(nights[0])))
-    run.report_unregistered_sites(counts_by_load)
+    loads = datasets.recent_loads(loaded_counts(run.tables, run.outputs), nights[0], run.first_needed_day(nights[0]))
+    counts = materialize(datasets.counts_known_at(loads, nights))
+    run.report_unregistered_sites(counts)
+    predictions = cache(lambda: predict(run, counts, nights))
     for night in nights:
+        is_tonight = F.col("origin") == night
         try:
-            counts = _counts_on(night, counts_by_load)
-            run.record(baseline_predictions(counts, night), counts, night, progress=night.toordinal())
+            run.record(predictions().where(is_tonight), counts.where(is_tonight), night, progress=night.toordinal())
         except Exception as error:
+            if is_stop(run.outputs.spark, error):
+                raise
             log.exception("the run of %s failed", night)
             failure = run.outputs.spark.createDataFrame([(night, repr(error))], "night date, error string")
             run.outputs.set_aside(FAILED_RUNS, failure, key="night")
 
 
-def _current_ledger(tables: Tables, outputs: Outputs) -> DataFrame:
+def _serve(
+    tables: Tables,
+    outputs: Outputs,
+    version: str,
+    predict: Predictor,
+    files_per_batch: int | None,
+    poll_seconds: int | None,
+) -> DataFrame:
+    def handle_batch(batch: DataFrame, _batch_number: int) -> None:
+        history, run = outputs.continued("arrivals", tables), DailyRun(tables, outputs, version)
+        load_feed(batch, history, outputs)
+        landed = sorted(row[0] for row in batch.select(to_day("extracted_at")).distinct().collect())
+        if due := [night for night in landed if not run.ledger.has_reached(night.toordinal() + 1)]:
+            _run_nights(run, due, predict)
+
+    run_stream(tables.stream("arrival_feed", files_per_batch), "forecast_refresh", outputs, handle_batch, poll_seconds)
     ledger, failures = stored_ledger(tables, outputs), outputs.table(FAILED_RUNS)
     if failures.exists():
         last_failure = failures.read().agg(F.max("night")).first()[0]
         if not ledger.has_reached(last_failure.toordinal()):
             raise LedgerBehind(f"the run of {last_failure} failed and no later one has succeeded; see {FAILED_RUNS}")
-    return ledger.read().select(*SUMMARY_COLUMNS)
+    return ledger.read()
 
 
 def stream_forecast_refresh(
@@ -75,20 +97,48 @@ def stream_forecast_refresh(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Load each landed night into the stored history, forecast by baseline and reconcile. Returns the ledger.
+    """Load each landed night into the stored history, forecast by baseline and reconcile. Returns the ledger."""
 
-    Every night sees the history as it stood that night, whether a batch holds several nights or part of one.
-    A night that lands after a later one has run is loaded but not run, as its forecasts are out of date.
-    A failed run goes to ``failed_runs`` and does not stop the service, but finishing on one is an error.
-    """
-    tables, outputs = Tables(spark, source), Outputs(spark, output)
+    def predict(_run: DailyRun, counts: DataFrame, _nights: Sequence[date]) -> DataFrame:
+        return materialize(baseline_predictions(counts, F.col("origin"), datasets.SITE_ORIGIN))
 
-    def handle_batch(batch: DataFrame, _batch_number: int) -> None:
-        history, run = outputs.continued("arrivals", tables), DailyRun(tables, outputs, version)
-        load_feed(batch, history, outputs)
-        landed = sorted(row[0] for row in batch.select(to_day("extracted_at")).distinct().collect())
-        if due := [night for night in landed if not run.ledger.has_reached(night.toordinal() + 1)]:
-            _run_nights(run, history.read(), due)
+    ledger = _serve(Tables(spark, source), Outputs(spark, output), version, predict, files_per_batch, poll_seconds)
+    return ledger.select(*SUMMARY_COLUMNS)
 
-    run_stream(tables.stream("arrival_feed", files_per_batch), "forecast_refresh", outputs, handle_batch, poll_seconds)
-    return _current_ledger(tables, outputs)
+
+def stream_model_service(
+    spark: SparkSession,
+    source: Source,
+    output: Folder | None = None,
+    *,
+    models: Folder | None = None,
+    version: str = SERVED_VERSION,
+    train: bool = True,
+    max_rounds: int | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Load each landed night into the stored history, forecast with the saved model and reconcile.
+
+    The model is never refitted, and a night sees only the weather fetched by then. Returns the ledger, with ``written``
+    on the rows that any run forecast, and some of the features that these saw.
+    """
+    tables, outputs = Tables(spark, source), Outputs(spark, output)
+    if train:
+        train_served_model(tables, models or outputs.folder, version, max_rounds)
+    model = DailyRun(tables, outputs, version).served_model(models)
+    issued = outputs.table("issued_snapshots").create_if_missing(ISSUED_SNAPSHOTS)
+
+    def predict(run: DailyRun, counts: DataFrame, nights: Sequence[date]) -> DataFrame:
+        predicted = model_predictions(model, datasets.volume_serving_rows_at(run.tables, counts, nights))
+        predictions = materialize(predicted.drop(*model.spec.features))
+        resolved = resolve_version(predictions, run.tables.read("model_registry"), VOLUME_MODEL, version)
+        issued.append(resolved.withColumnRenamed("day", "dt_alvo"))
+        return predictions
+
+    ledger = _serve(tables, outputs, version, predict, files_per_batch, poll_seconds)
+    marks = issued.read().distinct().withColumn("written", F.lit(True))
+    marked = ledger.join(marks, [*LEDGER_KEY, "hash_features"], "left").fillna({"written": False})
+    seen = F.from_json(F.when(F.col("written"), F.col("features_usadas")), "map<string, double>")
+    audited = (F.try_element_at(seen, F.lit(name)).alias(f"seen_{name}") for name in AUDITED_FEATURES)
+    return marked.select(*SUMMARY_COLUMNS, "written", *audited)

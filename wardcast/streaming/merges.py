@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.jobs.ledger import accepted_forecasts, apply_changes, stored_ledger
 from wardcast.jobs.weather import stored_weather_cache, usable_days
 from wardcast.operators import ledger, weather
-from wardcast.operators.joins import newer_than_stored, reachable_by
+from wardcast.operators.joins import matching_keys, newer_than_stored, reachable_by
 from wardcast.settings import WEATHER_MEASURES
+from wardcast.sources.layouts import by_both, by_period, by_range
 from wardcast.sources.schemas import FORECAST_LEDGER
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
 from wardcast.streaming.runner import run_stream
 
+LOCATIONS_PER_RANGE = 256
+
 
 def stream_ledger_upsert(
     spark: SparkSession,
@@ -52,10 +55,12 @@ def stream_weather_merge(
 
     def merge_batch(batch: DataFrame, _batch_number: int) -> None:
         cache = stored_weather_cache(tables, outputs)
-        days = usable_days(batch, outputs)
-        stored = reachable_by(cache.read(), days, "weather_date")
-        newer = newer_than_stored(weather.newest_first(days), stored, weather.WEATHER_KEY, ["fetched_at", "payload_id"])
-        cache.upsert(materialize(newer), weather.WEATHER_KEY, "weather_date")
+        days = materialize(weather.newest_first(usable_days(batch, outputs)))
+        # A day's answers touch one month of all locations, and a backfill all months of a few.
+        layout = by_both(by_period("weather_date"), by_range("location_id", LOCATIONS_PER_RANGE))
+        stored = matching_keys(cache.read(cache.touched_by(days, layout)), days, weather.WEATHER_KEY)
+        newer = newer_than_stored(days, stored, weather.WEATHER_KEY, ["fetched_at", "payload_id"])
+        cache.upsert(materialize(newer), weather.WEATHER_KEY, layout)
 
     run_stream(tables.stream("weather_payloads", files_per_batch), "weather_merge", outputs, merge_batch, poll_seconds)
     merged = weather.clean_weather(stored_weather_cache(tables, outputs).read())

@@ -2,10 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.sources.tables import Outputs
 
+# What Spark and the JVM call work that was interrupted or cancelled, as opposed to work that went wrong.
+_CANCELLATIONS = ("InterruptedException", "InterruptedIOException", "ClosedByInterruptException", "SPARK_JOB_CANCELLED")
+
+
+def is_stop(spark: SparkSession, error: Exception) -> bool:
+    """Inside a batch handler: whether ``error`` comes from the stream being stopped or its work being cancelled.
+
+    ``spark`` is the session that started the stream.
+    """
+    query = spark.streams.get(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    return query is None or not query.isActive or any(name in str(error) for name in _CANCELLATIONS)
+
 
 def run_stream(
     rows: DataFrame,

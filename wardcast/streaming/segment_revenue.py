@@ -1,7 +1,7 @@
 """Daily revenue per care type, kept current as billing items are posted.
 
 No item is ever too late, so the encounters seen so far can never be forgotten. They are kept in a table rather
-than in executor state, and a batch reads it only from its own earliest day on.
+than in executor state, and a batch reads only the weeks that it has items in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wardcast.functions.aggregates import money_sum
 from wardcast.functions.bitsets import bit_of, block_of
 from wardcast.functions.numbers import MONEY
-from wardcast.operators.joins import reachable_by, second_use
+from wardcast.operators.joins import matching_keys
 from wardcast.operators.revenue import AMOUNT, ENCOUNTER, ENTRY_DAY
+from wardcast.sources.layouts import by_period
+from wardcast.sources.stored import StoredTable
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
 from wardcast.sources.workspace import materialize
 from wardcast.streaming.runner import run_stream
@@ -19,14 +21,14 @@ from wardcast.streaming.runner import run_stream
 _DAY_KEY = {"site_id": "bigint", "day": "date", "tipo_atendimento": "string"}
 CARE_TYPE_REVENUE = {**_DAY_KEY, "vl_total": MONEY, "qt_itens": "bigint", "qt_atendimentos": "bigint"}
 
-# Bit sets of the encounters counted so far. A block has one row for each batch that added to it.
+# Bit sets of the encounters counted so far.
 _BLOCK_KEY = {**_DAY_KEY, "block": "bigint"}
 BILLED_ENCOUNTERS = {**_BLOCK_KEY, "bits": "bigint"}
 
 
-def _block_totals(items: DataFrame, seen: DataFrame) -> DataFrame:
+def _block_totals(items: DataFrame, seen: StoredTable) -> DataFrame:
     """The batch's total and items per block of encounters, with the ``bits`` and number of the new ones."""
-    totals = (
+    totals = materialize(
         items.withColumn("block", block_of(ENCOUNTER))
         .groupBy(*_BLOCK_KEY)
         .agg(
@@ -35,7 +37,8 @@ def _block_totals(items: DataFrame, seen: DataFrame) -> DataFrame:
             F.bit_or(bit_of(ENCOUNTER)).alias("billed"),
         )
     )
-    known = reachable_by(seen, second_use(totals), "day").groupBy(*_BLOCK_KEY).agg(F.bit_or("bits").alias("counted"))
+    stored = seen.read(seen.touched_by(totals, by_period("day", "week")))
+    known = matching_keys(stored, totals, ["site_id", "day", "block"]).withColumnRenamed("bits", "counted")
     same_block = [F.col(f"batch.{name}").eqNullSafe(F.col(f"known.{name}")) for name in _BLOCK_KEY]
     new = F.col("billed").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
     matched = totals.alias("batch").join(known.alias("known"), same_block, "left")
@@ -47,6 +50,10 @@ def _summed(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*_DAY_KEY).agg(money_sum("vl_total").alias("vl_total"), *counts)
 
 
+def _united(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(*_BLOCK_KEY).agg(F.bit_or("bits").alias("bits"))
+
+
 def stream_segment_revenue(
     spark: SparkSession,
     source: Source,
@@ -62,10 +69,10 @@ def stream_segment_revenue(
 
     def add_batch(batch: DataFrame, batch_number: int) -> None:
         # The encounters are recorded last, so a repeated batch is added exactly once.
-        totals = materialize(_block_totals(batch, seen.read()))
+        totals = materialize(_block_totals(batch, seen))
         if not daily.has_reached(batch_number):
-            daily.merge(totals, "day", lambda stored, new: _summed(stored.unionByName(new)), progress=batch_number)
-        seen.append(totals.where(F.col("qt_atendimentos") > 0))
+            daily.merge(totals, by_period("day"), lambda stored, new: _summed(stored.unionByName(new)), batch_number)
+        seen.merge(totals.where(F.col("qt_atendimentos") > 0), by_period("day", "week"), _united)
 
     items = Tables(spark, source).stream("billing_items", files_per_batch).withColumnRenamed(ENTRY_DAY, "day")
     run_stream(items.select(*_DAY_KEY, ENCOUNTER, AMOUNT), "care_type_revenue", outputs, add_batch, poll_seconds)
