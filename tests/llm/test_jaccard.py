@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, lowest_reachable, prose, rows_of, split_words
+from wardcast.llm import jaccard, lookups
 from wardcast.llm.components import connected_components
 from wardcast.llm.jaccard import LEVEL_SHIFT, jaccard_components, prefix_signatures
 from wardcast.llm.linking import link_components
@@ -30,8 +31,12 @@ def brute_force(texts, width, percent):
     return list(zip(range(len(sets)), map(len, sets), lowest_reachable(len(sets), links), strict=True))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_nodes"), [(4, 85, 16), (5, 80, 256), (1, 50, 4)])
-def test_components_equal_brute_force(spark, width, percent, block_nodes):
+@pytest.mark.parametrize(
+    ("width", "percent", "block_nodes", "broadcast_rows"), [(4, 85, 16, 10_000), (5, 80, 256, 0), (1, 50, 4, 10_000)]
+)
+def test_components_equal_brute_force(spark, monkeypatch, width, percent, block_nodes, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(jaccard, "_SHARD_POSTINGS", 20_000)
     random = Random(width)
     crowd, passage = prose(random, 90), prose(random, 70)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "a b c", *[crowd] * 40]

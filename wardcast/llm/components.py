@@ -1,8 +1,9 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by linking to minima and pointer doubling (after Liu and Tarjan, 2019)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wardcast.llm.lookups import store_lookup
 from wardcast.sources.workspace import materialize
 
 
@@ -12,46 +13,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots have no row. The number of steps grows with the logarithm of a component's size. A node's neighbours are only
     ever reduced to their minimum or streamed through a join, so no task holds a component.
     """
-    left, right = edges.columns
-    pointers = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    pointers = materialize(pointers.where(F.col("node") != F.col("root")).distinct())
     while True:
-        onward = materialize(_onward(pointers))
-        if onward.where(F.col("edges") > 1).isEmpty():
-            return pointers
-        pointers = materialize(_small_star(_large_star(pointers, onward)).distinct())
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by a ``key`` that may be hot.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, so the aggregate is stored first.
-    """
-    return rows.join(materialize(summary), key, how)
+        edges = materialize(_downwards(edges))
+        progress = Observation()
+        parents = store_lookup(_parents(edges).observe(progress, F.count_if("unsettled").alias("unsettled"))).rows
+        if not progress.get["unsettled"]:
+            return parents.select("node", F.col("parent").alias("root"))
+        edges = _moved_to_parents(edges, parents.drop("unsettled"))
 
 
 def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """For ``nodes`` (node, first_id): each node's ``root``, and as ``component_id`` the lowest ``first_id`` under it."""
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return join_summary(grouped, names, "root").select("node", "root", "component_id")
+    groups = grouped.groupBy("root").agg(F.min("first_id").alias("lowest"), F.count("*").alias("members"))
+    named = grouped.join(store_lookup(groups.where(F.col("members") > 1)).rows, "root", "left")
+    return named.select("node", "root", F.coalesce("lowest", "first_id").alias("component_id"))
 
 
-def _onward(pointers: DataFrame) -> DataFrame:
-    """For each node that points somewhere, its ``lowest`` target and all its ``edges``. In a star it has just one."""
-    nowhere = F.lit(None).cast("long")
-    ends = pointers.select(F.stack(F.lit(2), "node", "root", "root", nowhere).alias("id", "target"))
-    return ends.groupBy("id").agg(F.min("target").alias("lowest"), F.count("*").alias("edges")).dropna()
+def _downwards(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    return ordered.where(F.col("high") != F.col("low"))
 
 
-def _large_star(pointers: DataFrame, onward: DataFrame) -> DataFrame:
-    """Move each pointer on to the lowest node that its target points to."""
-    followed = pointers.join(onward, F.col("root") == F.col("id"), "left")
-    return followed.select("node", F.coalesce("lowest", "root").alias("root"))
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's lowest neighbour, if that is below it, and whether the node still has any other neighbour."""
+    ends = edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
+    parent, unsettled = F.min("neighbour"), F.min("neighbour") < F.max("neighbour")
+    return ends.groupBy("node").agg(parent.alias("parent"), unsettled.alias("unsettled")).where("parent < node")
 
 
-def _small_star(pointers: DataFrame) -> DataFrame:
-    """Leave each node its lowest target, and point its other targets there too."""
-    lowest = pointers.groupBy("node").agg(F.min("root").alias("lowest"))
-    source = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(lowest, "node").select(source.alias("node"), F.col("lowest").alias("root"))
+def _moved_to_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """The edge to a node's parent moves on to its grandparent, and any other edge to the parents of both its ends."""
+    known = edges.join(parents.toDF("high", "above_high"), "high").join(parents.toDF("low", "above_low"), "low", "left")
+    source = F.when(F.col("low") == F.col("above_high"), F.col("high")).otherwise(F.col("above_high"))
+    return known.select(source.alias("source"), F.coalesce("above_low", "low").alias("target"))

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.components import connected_components, join_summary
+from wardcast.llm.components import connected_components
+from wardcast.llm.lookups import store_lookup
 from wardcast.sources.workspace import materialize
 
 # From the rows of a tile to the symmetric matrix that says which of them are linked.
@@ -34,23 +35,28 @@ def link_components(
     ``nodes`` has a unique ``node``, a ``weight`` (how many numbers the row holds) and what ``verify`` reads.
     ``signatures`` has ``node`` and ``signature``. A block has about ``block_nodes`` nodes, and fewer if they are heavy.
     """
-    signatures = materialize(signatures)
-    buckets = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
-    shared = materialize(join_summary(signatures, buckets.where("hub < highest").drop("highest"), "signature"))
-    pools = shared.groupBy("node").agg(F.min("hub").alias("pool"))
-    candidates = materialize(nodes.join(pools, "node"))
-
-    tiles = _with_block_count(candidates, block_nodes)
-    tiles = tiles.withColumn("block", F.explode(F.array_distinct(F.array(_block(0), _block(1)))))
-    roots = connected_components(_spanning_forests(tiles, ["pool", "block"], verify))
+    shared, candidates = _pooled(nodes, signatures)
+    blocks = F.array_distinct(F.array(*(F.xxhash64("pool", _block(draw)) for draw in range(2))))
+    tiles = _with_block_count(candidates, block_nodes).withColumn("tile", F.explode(blocks))
+    roots = connected_components(_spanning_forests(tiles, verify))
 
     labelled = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
-    divided = labelled.groupBy("signature").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    unsettled = materialize(join_summary(labelled, divided, "signature", "left_semi"))
-    if unsettled.isEmpty():
+    is_divided = (F.min("root") < F.max("root")).alias("is_divided")
+    divided = store_lookup(labelled.groupBy("signature").agg(is_divided).where("is_divided"))
+    if not divided.size:
         return roots
+    unsettled = materialize(labelled.join(divided.rows, "signature", "left_semi"))
     tiles = _remaining_tiles(candidates, unsettled, block_nodes)
-    return connected_components(roots.union(_spanning_forests(tiles, ["tile"], verify)))
+    return connected_components(roots.union(_spanning_forests(tiles, verify)))
+
+
+def _pooled(nodes: DataFrame, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The signatures that several nodes have, and those nodes with their ``pool``."""
+    signatures = materialize(signatures)
+    buckets = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
+    hubs = store_lookup(buckets.where(F.col("hub") < F.col("highest")).drop("highest"))
+    shared = materialize(signatures.join(hubs.rows, "signature"))
+    return shared, materialize(nodes.join(shared.groupBy("node").agg(F.min("hub").alias("pool")), "node"))
 
 
 def _block(draw: int) -> Column:
@@ -59,7 +65,7 @@ def _block(draw: int) -> Column:
 
 def _with_block_count(pooled: DataFrame, block_nodes: int) -> DataFrame:
     needed = F.greatest(F.count("*") / block_nodes, F.sum("weight") / _BLOCK_WEIGHT)
-    return join_summary(pooled, pooled.groupBy("pool").agg(F.ceil(needed).alias("blocks")), "pool")
+    return pooled.join(store_lookup(pooled.groupBy("pool").agg(F.ceil(needed).alias("blocks"))).rows, "pool")
 
 
 def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: int) -> DataFrame:
@@ -67,7 +73,7 @@ def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: i
     labels = unsettled.select("node", "root").distinct()
     sizes = labels.groupBy("root").agg((F.count("*") > block_nodes // 4).alias("connected"))
     pool = F.struct(F.when(F.col("connected"), F.col("root")).otherwise(F.col("pool")).alias("id"), "connected")
-    members = candidates.join(join_summary(labels, sizes, "root"), "node").withColumn("pool", pool)
+    members = candidates.join(labels.join(store_lookup(sizes).rows, "root"), "node").withColumn("pool", pool)
     members = materialize(_with_block_count(materialize(members.drop("root", "connected")), block_nodes))
 
     holders = unsettled.join(members, "node").select("signature", F.struct("pool", "blocks").alias("a")).distinct()
@@ -82,14 +88,14 @@ def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: i
     return members.withColumn("block", _block(0)).join(sides, ["pool", "block"]).drop("pool", "block", "blocks")
 
 
-def _spanning_forests(tiles: DataFrame, keys: list[str], verify: Verifier) -> DataFrame:
+def _spanning_forests(tiles: DataFrame, verify: Verifier) -> DataFrame:
     def forest(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         nodes, roots = tile["node"].to_numpy(), _lowest_reachable(verify(tile))
         linked = nodes != nodes[roots]
         return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
 
-    return tiles.groupBy(*keys).applyInArrow(forest, "node long, root long")
+    return tiles.groupBy("tile").applyInArrow(forest, "node long, root long")
 
 
 def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
