@@ -64,13 +64,11 @@ def read_rows(folder: str, table: str) -> list[dict]:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A connection on which each input table in the folder is a view."""
+    """A connection on which each table in the folder is a view."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
