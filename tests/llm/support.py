@@ -2,15 +2,11 @@
 
 import re
 from collections.abc import Iterable
-from pathlib import Path
 from random import Random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import SPARK_TYPE_OF_DUCKDB, assert_same_rows
-
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id size score node root words tags hit label draw fingerprint count row part offset position signature".split()
@@ -45,18 +41,5 @@ def lowest_reachable(nodes: int, links: Iterable[tuple[int, int]]) -> list[int]:
     return labels
 
 
-def corpus_database(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark", "pages", "conversations"):
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{Path(folder) / name}.parquet')")
-    return connection
-
-
-def assert_equals_relation(rows: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
-    kinds = [SPARK_TYPE_OF_DUCKDB.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
-    assert rows.dtypes == list(zip(expected.columns, kinds, strict=True))
-    assert_same_rows(rows.collect(), expected.fetchall(), rows.columns)
-
-
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

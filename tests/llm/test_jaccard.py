@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, lowest_reachable, prose, rows_of, split_words
 from wardcast.llm import jaccard, lookups
 from wardcast.llm.components import connected_components
-from wardcast.llm.jaccard import LEVEL_SHIFT, jaccard_components, prefix_signatures
+from wardcast.llm.jaccard import LEVEL_SHIFT, jaccard_components, jaccard_links, prefix_signatures
 from wardcast.llm.linking import link_components
 
 
@@ -28,7 +28,7 @@ def brute_force(texts, width, percent):
     ]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
-    return list(zip(range(len(sets)), map(len, sets), lowest_reachable(len(sets), links), strict=True))
+    return list(zip(range(len(sets)), map(len, sets), lowest_reachable(len(sets), links), strict=True)), links
 
 
 @pytest.mark.parametrize(
@@ -48,7 +48,19 @@ def test_components_equal_brute_force(spark, monkeypatch, width, percent, block_
             texts.append(edited(random, texts[-1], 1 + size // 45))
     random.shuffle(texts)
     found = jaccard_components(documents(spark, texts), width, percent / 100, block_nodes)
-    assert sorted(found.select("doc_id", "n_shingles", "component_id").collect()) == brute_force(texts, width, percent)
+    expected, _ = brute_force(texts, width, percent)
+    assert sorted(found.select("doc_id", "n_shingles", "component_id").collect()) == expected
+
+
+def test_links_and_their_numbers_equal_brute_force(spark):
+    random = Random(2)
+    crowd = prose(random, 120)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *(edited(random, crowd, random.randint(0, 5)) for _ in range(150))]
+    links, membership = jaccard_links(documents(spark, texts), block_nodes=32)
+    members, (_, expected) = sorted(membership.collect()), brute_force(texts, 5, 80)
+    between_sets = {tuple(sorted({members[i].node, members[j].node})) for i, j in expected}
+    assert sorted(links.collect()) == sorted(pair for pair in between_sets if len(pair) == 2)
+    assert [row.n_links for row in members] == [sum(row in link for link in expected) for row in range(len(texts))]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import assert_equals_relation, corpus_database
-from tests.support import read_rows
+from tests.support import assert_matches_sql, read_rows
 from wardcast.llm import queries, queries_sql
 from wardcast.llm.corpus import read_table
 from wardcast.llm.tokens import tokenizer_file
@@ -23,16 +22,13 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, small_data, query):
-    assert_equals_relation(query(spark, small_data), corpus_database(small_data).sql(STATEMENTS[query]))
+def test_query_matches_its_statement(spark, medium_data, query):
+    assert_matches_sql(query(spark, medium_data), STATEMENTS[query], medium_data)
 
 
 def test_the_language_model_beats_word_frequencies_on_held_out_texts(spark, medium_data):
-    scores, database = queries.language_model_scores(spark, medium_data), corpus_database(medium_data)
-    folded = database.sql("FROM documents").df()
-    folded["held_out"] = [crc32(str(doc_id).encode()) % 5 == 1 for doc_id in folded.doc_id]
-    database.register("folded_documents", folded)
-    assert_equals_relation(scores.drop("score", "perplexity"), database.sql(queries_sql.WORD_FREQUENCY_SCORES))
+    scores = queries.language_model_scores(spark, medium_data)
+    assert_matches_sql(scores.drop("score", "perplexity"), queries_sql.WORD_FREQUENCY_SCORES, medium_data)
     model, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert base < model < 0
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, lowest_reachable, prose, rows_of
-from wardcast.llm.simhash import hamming_components, likeness, simhash, table_masks
+from wardcast.llm.simhash import hamming_components, hamming_links, likeness, simhash, table_masks
 from wardcast.llm.words import Words, shingles
 
 
@@ -48,7 +48,10 @@ def test_the_tables_find_all_within_the_radius(spark, radius, blocks):
         values.append(random.choice(values) ^ sum(1 << bit for bit in flips))
     links = [(i, j) for (i, a), (j, b) in combinations(enumerate(values), 2) if (a ^ b).bit_count() <= radius]
     rows = [*enumerate(map(signed, values)), (900, None), (None, 0), (0, 0)]
-    found = hamming_components(rows_of(spark, rows, "doc_id long, fingerprint long"), radius, blocks, block_nodes=8)
+    rows = rows_of(spark, rows, "doc_id long, fingerprint long")
+    pairs = {tuple(sorted((signed(values[i]), signed(values[j])))) for i, j in links if values[i] != values[j]}
+    assert sorted(hamming_links(rows, radius, blocks, block_nodes=8).collect()) == sorted(pairs)
+    found = hamming_components(rows, radius, blocks, block_nodes=8)
     assert dict(found.collect()) == dict(zip(map(signed, values), lowest_reachable(len(values), links), strict=True))
 
 

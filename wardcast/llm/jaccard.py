@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from wardcast.llm.arrays import Ragged, chain, from_binary, mix, ranges, runs
 from wardcast.llm.components import name_components
-from wardcast.llm.linking import BLOCK_NODES, link_components
+from wardcast.llm.linking import BLOCK_NODES, link_components, link_pairs
+from wardcast.llm.lookups import store_lookup
 from wardcast.llm.words import Words, shingles, tally
 from wardcast.llm.workers import releasing_shuffles, ship_library, small_batches
 from wardcast.sources.workspace import materialize
@@ -49,19 +50,9 @@ def jaccard_components(
     A null or empty text has no shingles, is linked with nothing and has a null ``group_key``. A repeated row is a copy
     like any other. A null id takes part in links but never names a component. Other columns are ignored.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be in (0, 1] and shingle_words positive")
-    spark, least = documents.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
-    ship_library(spark)
-    with releasing_shuffles(spark):
-        members = materialize(_members(documents, shingle_words))
-        sets = members.where("n_shingles > 0").groupBy("node")
-        sets = materialize(sets.agg(F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id")))
-        shared = _shared_tokens(documents, members, shingle_words).join(sets, "node")
-        # Only shared tokens can be in an intersection, so most sets end here.
-        nodes = shared.select("node", "size", "tokens", F.size("tokens").cast("long").alias("weight"))
-        nodes = materialize(nodes.where(F.col("weight") * least.denominator >= F.col("size") * least.numerator))
-        signatures = nodes.mapInArrow(partial(_signature_rows, least), "node long, signature long")
+    least = _exact(threshold)
+    with releasing_shuffles(documents.sparkSession):
+        members, sets, nodes, signatures = _index(documents, shingle_words, least)
         roots = link_components(nodes, signatures, partial(_verify, least), block_nodes)
         named = name_components(sets, roots).withColumnRenamed("root", "group_key")
     return members.join(named, "node", "left").select(
@@ -69,6 +60,47 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_nodes: int = BLOCK_NODES
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself, on the terms of ``jaccard_components``: its links, and the membership of documents in sets.
+
+    A link is a ``node`` and a higher ``partner``, the numbers of two different sets. The membership has ``doc_id``,
+    ``node`` and ``n_links``, the other rows that the row is linked with, copies included. Copies are never expanded
+    into pairs, but a group of n near copies has up to n * (n - 1) / 2 links; deduplication needs only the components.
+    """
+    least = _exact(threshold)
+    with releasing_shuffles(documents.sparkSession):
+        members, sets, nodes, signatures = _index(documents, shingle_words, least)
+        links = materialize(link_pairs(nodes, signatures, partial(_verify, least), block_nodes))
+    partners = links.union(links.select("partner", "node")).join(sets.withColumnRenamed("node", "partner"), "partner")
+    linked_rows = partners.select("node", "copies").union(sets.select("node", F.col("copies") - 1))
+    counts = linked_rows.groupBy("node").agg(F.sum("copies").alias("n_links"))
+    membership = members.join(store_lookup(counts.where("n_links > 0")).rows, "node", "left")
+    return links, membership.select("doc_id", "node", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _index(documents: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The rows with their sets, the distinct sets, those sets that can have a partner, and their signatures."""
+    if width < 1:
+        raise ValueError("shingle_words must be positive")
+    ship_library(documents.sparkSession)
+    members = materialize(_members(documents, width))
+    facts = (F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    sets = materialize(members.where("n_shingles > 0").groupBy("node").agg(*facts))
+    shared = _shared_tokens(documents, members, width).join(sets, "node")
+    nodes = shared.select("node", "size", "tokens", F.size("tokens").cast("long").alias("weight"))
+    # Only shared tokens can be in an intersection, so most sets end here.
+    nodes = materialize(nodes.where(F.col("weight") * threshold.denominator >= F.col("size") * threshold.numerator))
+    return members, sets, nodes, nodes.mapInArrow(partial(_signature_rows, threshold), "node long, signature long")
+
+
 def prefix_signatures(tokens: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
     """The signatures of a set of ``size`` shingles, from the ascending ``tokens`` that it shares with any other set.
 

@@ -50,6 +50,19 @@ def link_components(
     return connected_components(roots.union(_spanning_forests(tiles, verify)))
 
 
+def link_pairs(nodes: DataFrame, signatures: DataFrame, verify: Verifier, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Every link once, as ``node`` and a higher ``partner``. Unlike the components, this is quadratic in a group."""
+
+    def links(tile: pa.Table) -> pa.Table:
+        numbers = tile["node"].to_numpy()
+        lower, higher = np.nonzero(verify(tile) & (numbers[:, None] < numbers))
+        return pa.table({"node": numbers[lower], "partner": numbers[higher]})
+
+    shared, candidates = _pooled(nodes, signatures)
+    tiles = _remaining_tiles(candidates, shared.withColumn("root", F.col("node")), block_nodes)
+    return tiles.groupBy("tile").applyInArrow(links, "node long, partner long").distinct()
+
+
 def _pooled(nodes: DataFrame, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The signatures that several nodes have, and those nodes with their ``pool``."""
     signatures = materialize(signatures)
@@ -71,7 +84,7 @@ def _with_block_count(pooled: DataFrame, block_nodes: int) -> DataFrame:
 def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: int) -> DataFrame:
     """Nodes by ``tile``, such that any two of different components that share a signature meet in one."""
     labels = unsettled.select("node", "root").distinct()
-    sizes = labels.groupBy("root").agg((F.count("*") > block_nodes // 4).alias("connected"))
+    sizes = labels.groupBy("root").agg((F.count("*") > 1 + block_nodes // 4).alias("connected"))
     pool = F.struct(F.when(F.col("connected"), F.col("root")).otherwise(F.col("pool")).alias("id"), "connected")
     members = candidates.join(labels.join(store_lookup(sizes).rows, "root"), "node").withColumn("pool", pool)
     members = materialize(_with_block_count(materialize(members.drop("root", "connected")), block_nodes))

@@ -3,6 +3,10 @@
 _LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LETTER_WORDS = rf"regexp_extract_all({_LOWER.format('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWER.format('text')}, '[^\x20\x09-\x0D]+')"
+# The CRC-32 of the id's digits, bit by bit; 3988292384 is the reversed polynomial.
+_ID_CRC32 = """xor(4294967295, list_reduce(
+    flatten([[ascii(digit)::BIGINT >> place & 1 FOR place IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]),
+    lambda crc, next: xor(crc >> 1, xor(crc & 1, next) * 3988292384), 4294967295))"""
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_LETTER_WORDS} AS words FROM documents),
@@ -29,7 +33,8 @@ FROM texts LEFT JOIN hits USING (doc_id)
 
 # The columns of the language model's scores that do not need the model.
 WORD_FREQUENCY_SCORES = f"""
-WITH tokens AS (SELECT doc_id, held_out, unnest(list_append({_SPACED_WORDS}, ' ')) AS token FROM folded_documents),
+WITH folded AS (SELECT doc_id, text, {_ID_CRC32} % 5 = 1 AS held_out FROM documents),
+tokens AS (SELECT doc_id, held_out, unnest(list_append({_SPACED_WORDS}, ' ')) AS token FROM folded),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,

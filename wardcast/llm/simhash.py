@@ -1,5 +1,6 @@
 """SimHash fingerprints (Charikar, 2002), and their search by permuted block tables (Manku et al., 2007)."""
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.components import name_components
-from wardcast.llm.linking import BLOCK_NODES, link_components
+from wardcast.llm.linking import BLOCK_NODES, link_components, link_pairs
 from wardcast.llm.words import Words, shingles, tally
 from wardcast.llm.workers import releasing_shuffles, ship_library, slices
 from wardcast.sources.workspace import materialize
@@ -61,20 +62,31 @@ def hamming_components(
     are left out, a null id never names a component, and other columns are ignored. More ``blocks`` make more tables
     with longer keys, which fewer fingerprints share by chance; the default has 20 tables with keys of about 32 bits.
     """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius, blocks)))
+    with releasing_shuffles(fingerprints.sparkSession):
+        nodes, keys = _tables(fingerprints, radius, blocks)
+        roots = link_components(nodes, keys, partial(_within, radius), block_nodes)
+        return name_components(nodes, roots).select(F.col("node").alias("fingerprint"), "component_id")
+
+
+def hamming_links(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """The links behind ``hamming_components``: each distinct ``fingerprint`` with every higher ``partner`` in reach."""
+    nodes, keys = _tables(fingerprints, radius, blocks)
+    return link_pairs(nodes, keys, partial(_within, radius), block_nodes).withColumnRenamed("node", "fingerprint")
 
-    def within_radius(tile: pa.Table) -> np.ndarray:
-        bits = tile["node"].to_numpy().view(np.uint64)
-        return np.bitwise_count(bits[:, None] ^ bits) <= radius
 
+def _tables(fingerprints: DataFrame, radius: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct fingerprints as nodes, and each one's key in every table. Spark's shuffle sorts the tables."""
+    masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius, blocks)))
     ship_library(fingerprints.sparkSession)
-    with releasing_shuffles(fingerprints.sparkSession):
-        equal = fingerprints.where(F.col("fingerprint").isNotNull()).groupBy(F.col("fingerprint").alias("node"))
-        distinct = materialize(equal.agg(F.min("doc_id").alias("first_id")))
-        tables = distinct.select("node", F.explode(masks).alias("mask"))
-        keys = tables.select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("signature"))
-        roots = link_components(distinct.select("node", F.lit(1).alias("weight")), keys, within_radius, block_nodes)
-        return name_components(distinct, roots).select(F.col("node").alias("fingerprint"), "component_id")
+    equal = fingerprints.where(F.col("fingerprint").isNotNull()).groupBy(F.col("fingerprint").alias("node"))
+    nodes = materialize(equal.agg(F.min("doc_id").alias("first_id"), F.lit(1).alias("weight")))
+    key = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
+    return nodes, nodes.select("node", F.explode(masks).alias("mask")).select("node", key.alias("signature"))
+
+
+def _within(radius: int, tile: pa.Table) -> np.ndarray:
+    bits = tile["node"].to_numpy().view(np.uint64)
+    return np.bitwise_count(bits[:, None] ^ bits) <= radius
 
 
 def _vote(texts: pa.Array, shingle_words: int) -> np.ndarray:
