@@ -11,7 +11,7 @@ from wardcast.llm.html_examples import example_pages
 from wardcast.llm.html_text import TextExtractor
 
 FIRST = "The river rose through the night, and by morning the lower fields lay under a sheet of brown and silent water."
-SECOND = "Nobody in the village could remember a spring like it, although the miller claimed that his father had seen two."
+SECOND = "Nobody in the village could remember a spring like it, although the miller said his father had seen two."
 ARTICLE = f"<h1>High water</h1><p>{FIRST}<h2>Later</h2><p>{SECOND}</p><p>It fell.</p>"
 WANTED = f"High water\n{FIRST}\nLater\n{SECOND}\nIt fell."
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">All the news</a></ul>'
@@ -27,6 +27,9 @@ LAYOUTS = {
     "article header": f"<article><header><h1>High water</h1><p>By a reporter</p></header>{ARTICLE[19:]}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td><p>Buy our boots today.</p></table><div>© The Post</div>",
     "inside a form": f'<form><div class="a1">{LINKS}</div><div class="a2">{ARTICLE}</div></form>',
+    "unnamed comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{CHATTER * 5}</div><div>{CHATTER}</div>",
+    "wrapped blocks": f"<div>{LINKS}</div><div><div>{ARTICLE.replace('<p>', '</div><div><p>')}</div></div>{CHATTER}",
+    "sections": f"{CHATTER}<section>{ARTICLE.replace('<h2>', '</section><section><h2>')}</section>{CHATTER}",
     "flat": f"{LINKS}{ARTICLE}{LINKS}<p>© The Post</p>",
 }
 

@@ -3,45 +3,25 @@
 import re
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
-# HTML elements that do not interrupt a run of text; that have no end tag; and whose content is never page text.
-INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
-)
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
-)
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements whose end tag may be left out before the next one of their kind.
-SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
+from wardcast.llm.html_runs import Element, Run, flatten
 
-# Elements, and words in class, id and role attributes, with which authors mark an article and what surrounds it.
-CONTENT_TAGS = frozenset({"article", "main"})
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright discussion foot footer header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related replies reply search share side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+OUTSIDE, UNKNOWN, INSIDE = -1, 0, 1
 
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WHOLE_PAGE = ("", "html", "body")
 _SENTENCE_END = re.compile(r"[.!?。！？][\"'”’»)]*$")
 # Thai, Japanese and Chinese are written without spaces; about two characters make a word.
-_UNSPACED = re.compile("[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]")
+_UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]")
 
 
 class Features(NamedTuple):
-    """What the classifier sees of a block. A page's first and last block have an empty neighbour."""
+    """What the classifier sees of a block. A page's first and last block have an empty neighbour.
+
+    ``region`` says whether the block lies in the element that seems to hold the article.
+    """
 
     words: float
     link_density: float
@@ -51,7 +31,6 @@ class Features(NamedTuple):
     next_link_density: float
     is_heading: bool
     ends_sentence: bool
-    # 1 inside the element that holds the article, -1 outside it or in marked furniture, 0 if the page has none.
     region: int
 
 
@@ -60,205 +39,99 @@ class Block(NamedTuple):
     features: Features
 
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    furniture: bool = False
-    content: bool = False
-    unseen: bool = False
-    linked: bool = False
-    # The blocks that it contains.
-    first: int = 0
-    end: int | None = None
-
-
-@dataclass(slots=True)
-class _Run:
-    parts: list[str] = field(default_factory=list)
-    linked_parts: list[str] = field(default_factory=list)
-    holder: _Element | None = None
-
-
-class _Flattener(HTMLParser):
-    """Collects runs of text and the elements around them. Missing and stray end tags are tolerated."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.runs: list[_Run] = []
-        self.elements = [_Element("")]
-        self._open, self._open_tags = self.elements[:], Counter()
-        self._run, self._after_break = _Run(), False
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "br":
-            self._line_break()
-            return
-        if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._open[-1].unseen:
-            self._end_run()
-            self._close("p")
-        if tag in VOID_TAGS:
-            return
-        if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
-            self._close(tag)
-        outer, given = self._open[-1], {name: value or "" for name, value in attrs}
-        words = _name_words(given) if given and tag not in ("html", "body") else frozenset()
-        furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        hidden = tag in UNSEEN_TAGS or "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
-        element = _Element(
-            tag,
-            self._holder(),
-            furniture,
-            tag in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(words),
-            outer.unseen or hidden,
-            outer.linked or (tag == "a" and "href" in given),
-            len(self.runs),
-        )
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag not in INLINE_TAGS:
-            self.elements.append(element)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        self._close(tag)
-
-    def handle_endtag(self, tag):
-        self._close(tag)
-
-    def handle_data(self, data):
-        if self._open[-1].unseen:
-            return
-        self._run.parts.append(data)
-        if self._open[-1].linked:
-            self._run.linked_parts.append(data)
-        if data.strip():
-            self._run.holder, self._after_break = self._holder(), False
-
-    def parse_marked_section(self, start, report=True):
-        return self.parse_bogus_comment(start, report)
-
-    def close(self):
-        super().close()
-        self._end_run()
-
-    def _holder(self) -> _Element:
-        innermost = self._open[-1]
-        return innermost.parent if innermost.tag in INLINE_TAGS else innermost
-
-    def _line_break(self) -> None:
-        """One break is white space, and two in a row end the block."""
-        if self._after_break:
-            self._end_run()
-        self._run.parts.append(" ")
-        self._after_break = True
-
-    def _end_run(self) -> None:
-        if self._run.holder:
-            self.runs.append(self._run)
-            self._run = _Run()
-
-    def _close(self, tag: str) -> None:
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            element = self._open.pop()
-            if element.tag not in INLINE_TAGS and not element.unseen:
-                self._end_run()
-            element.end = len(self.runs)
-            self._open_tags[element.tag] -= 1
-
-
 def text_blocks(html: str | None) -> list[Block]:
     """The page's visible blocks in order, with character references decoded and white space made single spaces."""
-    page = _Flattener()
-    page.feed(_without_huge_references(html or ""))
-    page.close()
-    texts = [" ".join("".join(run.parts).split()) for run in page.runs]
+    runs, elements = flatten(html or "")
+    texts = [" ".join("".join(run.parts).split()) for run in runs]
     words = [text.count(" ") + 1 + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2) for text in texts]
-    links = [
-        min(len(" ".join(" ".join(run.linked_parts).split())) / len(text), 1.0)
-        for run, text in zip(page.runs, texts, strict=True)
-    ]
-    regions = _regions(page, [count * (1 - density) for count, density in zip(words, links, strict=True)])
-    shallow = [(0, 0.0), *zip(words, links, strict=True), (0, 0.0)]
-    return [
-        Block(
-            text,
-            Features(
-                *shallow[at + 1],
-                *shallow[at],
-                *shallow[at + 2],
-                page.runs[at].holder.tag in HEADING_TAGS,
-                bool(_SENTENCE_END.search(text[-8:])),
-                regions[at],
-            ),
-        )
-        for at, text in enumerate(texts)
-    ]
-
-
-def _without_huge_references(html: str) -> str:
-    """A decimal reference far beyond Unicode stands for the replacement character, but Python refuses to parse it."""
-    return re.sub("&#[0-9]{100,};?", "\ufffd", html)
-
-
-def _name_words(attributes: dict[str, str]) -> frozenset[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names)))
-
-
-def _regions(page: _Flattener, prose: list[float]) -> list[int]:
-    """Where each block lies, given its words outside links.
-
-    The article is the innermost element marked as content that has most of the prose of all such elements. On a page
-    without such marks, it is the element whose own paragraphs have most of the page's prose.
-    """
-    whole = range(len(prose))
-    marked = [element for element in page.elements if element.content and not element.furniture]
-    in_content = _inside(marked, len(prose))
-    headlines = [run.holder.tag == "h1" for run in page.runs]
+    linked = [len(" ".join(" ".join(run.linked_parts).split())) for run in runs]
+    densities = [min(length / len(text), 1.0) for length, text in zip(linked, texts, strict=True)]
+    shallow = [(0, 0.0), *zip(words, densities, strict=True), (0, 0.0)]
+    regions = _regions(runs, elements, [count * (1 - density) for count, density in shallow[1:-1]])
+    blocks = []
+    for at, text in enumerate(texts):
+        previous, own, following = shallow[at : at + 3]
+        shape = (runs[at].holder.tag in HEADING_TAGS, bool(_SENTENCE_END.search(text[-8:])))
+        blocks.append(Block(text, Features(*own, *previous, *following, *shape, regions[at])))
+    return blocks
+
+
+def _regions(runs: list[Run], elements: list[Element], prose: list[float]) -> list[int]:
+    """Where each block lies, given its words outside links."""
+    headlines = [run.holder.tag == "h1" for run in runs]
     headlines_in, prose_in = _totals(headlines), _totals(prose)
     # A form or layout element around the headline and most of the text is a wrapper, whatever it is called.
-    furniture = [
+    furniture = {
         element
-        for element in page.elements
-        if element.furniture and not (headlines_in(element) and prose_in(element) > 0.75 * prose_in(page.elements[0]))
-    ]
-    aside = _inside(furniture, len(prose))
-    aside = [aside[at] and not (headlines[at] and in_content[at]) for at in whole]
-
-    own = [0 if aside[at] else prose[at] for at in whole]
-    own_in, all_marked = _totals(own), sum(own[at] for at in whole if in_content[at])
-    holders = [element for element in marked if own_in(element) > 0.5 * all_marked]
+        for element in elements
+        if element.furniture and not (headlines_in(element) and prose_in(element) > prose_in(elements[0]) / 2)
+    }
+    marked = [element for element in elements if element.content and element not in furniture]
+    in_furniture, in_marked = _inside(list(furniture), len(runs)), _inside(marked, len(runs))
+    aside = [in_furniture[at] and not (headlines[at] and in_marked[at]) for at in range(len(runs))]
+    own = [0 if aside[at] else words for at, words in enumerate(prose)]
+    chosen = _marked_article(marked, own, headlines_in) or _densest_container(runs, elements, own, headlines)
+    inside = _inside(chosen, len(runs))
+
+    def region(at: int) -> int:
+        if aside[at]:
+            return OUTSIDE
+        if inside[at]:
+            return INSIDE
+        return OUTSIDE if chosen and not headlines[at] else UNKNOWN
+
+    return [region(at) for at in range(len(runs))]
+
+
+def _marked_article(marked: list[Element], prose: list[float], headlines_in: Callable) -> list[Element]:
+    """The one ``article`` with a headline, or else the innermost marked element with most of their prose, or all."""
+    prose_in = _totals(prose)
+    marked = [element for element in marked if prose_in(element)]
+    articles = [element for element in marked if element.tag == "article" and headlines_in(element)]
+    if len(articles) == 1:
+        return articles
+    total = sum(words for words, inside in zip(prose, _inside(marked, len(prose)), strict=True) if inside)
+    holders = [element for element in marked if prose_in(element) > total / 2]
     titled = [element for element in holders if headlines_in(element) or element.tag == "article"]
-    articles = [element for element in marked if element.tag == "article" and own_in(element)]
-    if len(articles) == 1 and headlines_in(articles[0]):
-        titled = articles
-    chosen = (titled or holders)[-1:] or (marked if all_marked else _densest(page, own))
-    inside = _inside(chosen, len(prose))
-    return [-1 if aside[at] else 0 if not chosen else 1 if inside[at] else 0 if headlines[at] else -1 for at in whole]
-
+    return (titled or holders)[-1:] or marked
 
-def _densest(page: _Flattener, prose: list[float]) -> list[_Element]:
-    by_parent = Counter()
-    for run, words in zip(page.runs, prose, strict=True):
-        by_parent[run.holder.parent] += words
-    return [
-        parent
-        for parent, words in by_parent.most_common(1)
-        if parent and parent.tag not in ("", "html", "body") and words > 0.5 * sum(prose)
-    ]
 
+def _densest_container(
+    runs: list[Run], elements: list[Element], prose: list[float], headlines: list[bool]
+) -> list[Element]:
+    """The container whose own blocks have most of the prose, with its like siblings; none if no container stands out.
 
-def _inside(elements: list[_Element], blocks: int) -> list[bool]:
+    Prose that follows a headline counts three times, so that an article beats a longer list of comments. The
+    container around it is taken instead if that has the headline and much prose of its own.
+    """
+    container = {}
+    for element in elements:
+        container[element] = element if element.end - element.first > 1 else container.get(element.parent, element)
+    own = Counter()
+    for run, words in zip(runs, prose, strict=True):
+        own[container[run.holder]] += words
+    headed = {container[run.holder] for run, follows in zip(runs[1:], headlines, strict=False) if follows}
+    weights = own + Counter({element: 2 * own[element] for element in headed})
+    best = max(weights, key=weights.get, default=elements[0])
+    if best.tag in _WHOLE_PAGE or weights[best] <= weights.total() / 3:
+        return []
+    outer = best.parent
+    if outer.tag not in _WHOLE_PAGE and any(headlines[outer.first : best.first]) and own[outer] > own[best] / 2:
+        return [outer]
+    if not best.classes and best.tag != "section":
+        return [best]
+    return [each for each in elements if (each.parent, each.tag, each.classes) == (best.parent, best.tag, best.classes)]
+
+
+def _inside(elements: list[Element], blocks: int) -> list[bool]:
     changes = [0] * (blocks + 1)
     for element in elements:
         changes[element.first] += 1
-        changes[blocks if element.end is None else element.end] -= 1
+        changes[element.end] -= 1
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _totals(amounts: list[float]) -> Callable[[_Element], float]:
+def _totals(amounts: list[float]) -> Callable[[Element], float]:
     """A function that sums the amounts of an element's blocks."""
     before = [0, *accumulate(amounts)]
-    return lambda element: before[-1 if element.end is None else element.end] - before[element.first]
+    return lambda element: before[element.end] - before[element.first]
