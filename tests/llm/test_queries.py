@@ -40,8 +40,8 @@ def test_held_out_languages(spark, medium_data):
 
 def test_held_out_quality(spark, medium_data):
     found = queries.quality_scores(spark, medium_data).join(read_table(spark, medium_data, "labels"), "doc_id")
-    recalls = found.where("held_out").groupBy("quality").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")))
-    recall = dict(recalls.collect())
+    is_right = (F.col("quality") == F.col("predicted")).cast("int")
+    recall = dict(found.where("held_out").groupBy("quality").agg(F.avg(is_right)).collect())
     assert recall[0] > 0.8 and recall[1] > 0.97
 
 

@@ -32,7 +32,8 @@ def test_the_automaton_agrees_with_regular_expressions(globs, texts, padding):
 
 def test_a_pattern_may_span_several_words():
     long = "abc" * 70
-    assert GlobSet([f"{long}*{long}"]).first_match(pa.array([long * 2, long * 3, long, None])).tolist() == [0, 0, -1, -1]
+    texts = pa.array([long * 2, long * 3, long, None])
+    assert GlobSet([f"{long}*{long}"]).first_match(texts).tolist() == [0, 0, -1, -1]
 
 
 def test_verdicts(spark):

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """For ``nodes`` (node, first_id): each node's ``root``, and as ``component_id`` the lowest ``first_id`` under it."""
+    """For ``nodes`` (node, first_id): each node's ``root``, and its lowest ``first_id`` as ``component_id``."""
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = grouped.groupBy("root").agg(F.min("first_id").alias("lowest"), F.count("*").alias("members"))
     named = grouped.join(store_lookup(groups.where(F.col("members") > 1)).rows, "root", "left")

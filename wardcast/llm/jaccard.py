@@ -147,7 +147,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
 
 
 def _members(documents: DataFrame, width: int) -> DataFrame:
-    """Each row with the ``node`` of its set. A batch's first row lists a shingle once per ``_CROWD`` sets that hold it."""
+    """Each row with the ``node`` of its set. A batch's first row lists a shingle once per ``_CROWD`` holders."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -176,7 +176,8 @@ def _count_level(texts: DataFrame, table: HashTable, length: int, longer: tuple[
         counts = sums[:, _COUNT].astype(np.int64)
         return sums, np.append(np.bincount(np.minimum(counts, 5), minlength=6), counts.sum())
 
-    _, once, twice, thrice, four_times, more, total = table.write(texts.mapInArrow(count, BLOCK_SCHEMA), finish).tolist()
+    statistics = table.write(texts.mapInArrow(count, BLOCK_SCHEMA), finish)
+    _, once, twice, thrice, four_times, more, total = statistics.tolist()
     discounts = estimate_discounts(once, twice, thrice, four_times)
     by_discount = (0, once, twice, thrice + four_times + more)
     return Level(table, discounts, sum(by_discount), total, float(np.dot(discounts, by_discount)))

@@ -3,8 +3,8 @@
 Listing the pairs that share a signature would be quadratic in a group of near copies. Instead nodes are verified in
 tiles of bounded size, and a tile reports only a spanning forest of its links:
 
-1. Each node joins the pool of the lowest node with which it shares a signature, and is verified within two random blocks
-   of that pool. The blocks overlap, so this connects a group of near copies in linear work.
+1. Each node joins the pool of the lowest node with which it shares a signature, and is verified within two random
+   blocks of that pool. The blocks overlap, so this connects a group of near copies in linear work.
 2. A signature whose nodes now lie in one component can add nothing. For the others, every two pools that share one are
    verified block against block. A large component is a pool of its own, which is not compared with itself again.
 """

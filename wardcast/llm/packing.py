@@ -128,7 +128,8 @@ def _sweep(line: DataFrame) -> DataFrame:
     line = line.withColumn("part", F.shiftright("position", _ROW_BITS))
     run = ["part", "size", "is_piece"]
     # Partitions are ranges of the line, so there are at most two runs per size and one more per partition.
-    runs = line.groupBy(*run).agg(F.min("position").alias("first"), F.count("*").alias("rows")).toArrow().sort_by("first")
+    extents = line.groupBy(*run).agg(F.min("position").alias("first"), F.count("*").alias("rows"))
+    runs = extents.toArrow().sort_by("first")
     steps = np.where(runs["is_piece"].to_numpy(), -1, 1) * runs["rows"].to_numpy()
     starts = line.sparkSession.createDataFrame(runs.append_column("below", pa.array(np.cumsum(steps) - steps)))
 

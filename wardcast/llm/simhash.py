@@ -50,7 +50,8 @@ def table_masks(radius: int, blocks: int) -> list[int]:
     if not 0 <= radius < blocks <= BITS:
         raise ValueError(f"blocks must be more than the radius and at most {BITS}")
     parts = [(1 << BITS * (block + 1) // blocks) - (1 << BITS * block // blocks) for block in range(blocks)]
-    return np.array([sum(leading) for leading in combinations(parts, blocks - radius)], np.uint64).view(np.int64).tolist()
+    masks = [sum(leading) for leading in combinations(parts, blocks - radius)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def hamming_components(
@@ -68,7 +69,9 @@ def hamming_components(
         return name_components(nodes, roots).select(F.col("node").alias("fingerprint"), "component_id")
 
 
-def hamming_links(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, radius: int = 3, blocks: int = 6, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """The links behind ``hamming_components``: each distinct ``fingerprint`` with every higher ``partner`` in reach."""
     nodes, keys = _tables(fingerprints, radius, blocks)
     return link_pairs(nodes, keys, partial(_within, radius), block_nodes).withColumnRenamed("node", "fingerprint")

@@ -65,5 +65,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source: Source) -> Data
 def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Filter by a materialized list of ``doc_id`` and ``text_hash``. Texts are shuffled only if the list is long."""
     keys = listed.select("doc_id", "text_hash").alias("listed")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id")) & (F.xxhash64("docs.text") == F.col("listed.text_hash"))
+    same = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
+    same &= F.xxhash64("docs.text") == F.col("listed.text_hash")
     return docs.alias("docs").join(F.broadcast(keys) if fits_broadcast(keys) else keys, same, how)

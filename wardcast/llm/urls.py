@@ -62,7 +62,8 @@ def host_word_rules(words: Sequence[str] = UNWANTED_HOST_WORDS, verdict: Verdict
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
