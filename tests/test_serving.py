@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -40,7 +41,9 @@ def lagging(tmp_path_factory, odd_data) -> list[str]:
             }
             for number, (site, back) in enumerate(visits)
         ],
-        model_registry=[{"id": site, "site_id": site, "nome_modelo": "ps_volume", "versao": "v2.0"} for site in range(7)],
+        model_registry=[
+            {"id": site, "site_id": site, "nome_modelo": "ps_volume", "versao": "v2.0"} for site in range(7)
+        ],
         forecast_ledger=[],
     )
     return [folder, odd_data]
@@ -75,13 +78,13 @@ def test_revenue_models_are_fed_the_features_of_the_whole_history(spark, lagging
 
 
 def test_a_trained_version_is_served_once_it_is_registered(spark, odd_data, tmp_path, caplog):
-    [first] = volume_models.retrain_volume_model(spark, odd_data, tmp_path, version="v3.0", max_rounds=FEW_TREES).collect()
+    retrain = partial(volume_models.retrain_volume_model, spark, odd_data, tmp_path, max_rounds=FEW_TREES)
+    [first] = retrain(version="v3.0").collect()
     assert cli.main(["forecast-arrivals", "--input", odd_data, "--output", str(tmp_path), "--version", "v3.0"]) == 1
     assert "no site is registered for ps_volume v3.0" in caplog.text
     registry.register_models(spark, odd_data, tmp_path)
     assert daily_forecast.forecast_arrivals(spark, odd_data, tmp_path, version="v3.0").where("written").count() == 7
-    versions = {"version": "v4.0", "previous_version": "v3.0"}
-    [second] = volume_models.retrain_volume_model(spark, odd_data, tmp_path, **versions, max_rounds=1).collect()
+    [second] = retrain(version="v4.0", previous_version="v3.0").collect()
     assert second.previous_mae == round(first.mae, 2)
 
 

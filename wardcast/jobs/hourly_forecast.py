@@ -16,7 +16,8 @@ from wardcast.sources.workspace import materialize
 def _hourly_rows(tables: Tables, cutoffs: Cutoffs, today: date) -> DataFrame:
     """Every hour of the history and of the week after it, for the sites that have training days."""
     closed = filters.closed_days(datasets.served_arrivals(tables.read("arrivals")), "dt_entrada", today)
-    counts = series.daily_counts(closed.withColumn("hour", F.hour("dt_entrada")), [*SITE, "hour"], "dt_entrada", "actual")
+    timed = closed.withColumn("hour", F.hour("dt_entrada"))
+    counts = series.daily_counts(timed, [*SITE, "hour"], "dt_entrada", "actual")
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "actual")))
     daily = materialize(counts.groupBy(*SITE, "day").agg(F.sum("actual").alias("chegadas"), by_hour.alias("by_hour")))
 

@@ -30,7 +30,7 @@ _PRIOR_RATE = 0.01
 
 
 def with_hourly_history(hours: DataFrame) -> DataFrame:
-    """Add ``baseline`` and the recent rates to gap-free rows of site, ``day``, ``hour``, ``actual`` and ``chegadas``."""
+    """Add ``baseline`` and the recent rates to gap-free hours with their ``actual`` and the day's ``chegadas``."""
     keys = [*SITE, "hour"]
 
     def mean(value: Column, days: int) -> Column:
@@ -101,7 +101,8 @@ def _fit(rows: DataFrame, home: Location, metadata: dict) -> None:
             periods |= {f"periodo_{name}_inicio": str(first), f"periodo_{name}_fim": str(last)}
     if "periodo_treino_inicio" not in periods:
         raise NoTrainingRows(f"{HOURLY_MODEL} has no training rows")
-    learner = GeneralizedLinearRegression(labelCol="actual", offsetCol="exposure", predictionCol="forecast", **PARAMETERS)
+    columns = {"labelCol": "actual", "offsetCol": "exposure", "predictionCol": "forecast"}
+    learner = GeneralizedLinearRegression(**columns, **PARAMETERS)
     fit_name = f"fit-{uuid4().hex}"
     learner.fit(_with_inputs(rows.where(F.col("split") == "train"))).save(str(home / fit_name))
     (home / "metadata.json").publish_text(json.dumps({**metadata, **periods, "fit": fit_name}, indent=2))

@@ -146,8 +146,8 @@ def volume_serving_rows(tables: Tables, counts: DataFrame, today: date) -> DataF
 def volume_serving_rows_at(tables: Tables, counts: DataFrame, origins: Sequence[date]) -> DataFrame:
     """``volume_serving_rows`` of several mornings at once, from ``counts_known_at`` and the weather fetched by then."""
     origin = F.col("origin")
-    answers = answer_days(parse_answers(tables.read("weather_payloads")))
-    repeated = answers.where(F.col("weather_date") >= min(origins)).withColumn("origin", F.explode(F.lit(list(origins))))
+    answers = answer_days(parse_answers(tables.read("weather_payloads"))).where(F.col("weather_date") >= min(origins))
+    repeated = answers.withColumn("origin", F.explode(F.lit(list(origins))))
     known = repeated.where(_is_in_week_of(origin) & (to_day("fetched_at") <= origin))
     days = series.forecast_days(_extended_volume(counts, SITE_ORIGIN), origin)
     return weather.attach_weather(

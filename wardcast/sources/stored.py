@@ -140,8 +140,9 @@ class StoredTable:
             rows.write.parquet(folder, compression="snappy")
             return [Part(folder)]
         writer = F.pmod(F.hash(*rows.columns), WRITERS_PER_PERIOD)
-        dealt = rows.withColumns({layout.name: layout.value, "_writer": writer}).hint("rebalance", layout.name, "_writer")
-        dealt.drop("_writer").write.parquet(folder, partitionBy=layout.name, compression="snappy")
+        salted = rows.withColumns({layout.name: layout.value, "_writer": writer})
+        dealt = salted.hint("rebalance", layout.name, "_writer").drop("_writer")
+        dealt.write.parquet(folder, partitionBy=layout.name, compression="snappy")
         names = Location(self._spark, folder).names()
         return [Part(f"{folder}/{name}", name) for name in names if name.startswith(f"{layout.name}=")]
 
