@@ -9,7 +9,7 @@ import pytest
 from tests.odd_tables import CARE_TYPES, ago, at
 from tests.support import Stopped, assert_same_rows, duck, read_rows, stop_at_publication, write_tables
 from wardcast import cli
-from wardcast.jobs import daily_forecast, registry, revenue_models, volume_models
+from wardcast.jobs import daily_forecast, registry, volume_models
 from wardcast.jobs.release import release_volume_model
 from wardcast.models import features, specs
 from wardcast.models.store import ModelStore

@@ -13,6 +13,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so past this size fused code is slower than unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that repeat the same steps night after night would otherwise compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide feature plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
