@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardcast.llm.chat_template import Message, render
-from wardcast.llm.workers import ship_library, small_batches
+from wardcast.llm.workers import prepare_workers, small_batches
 
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 PARTS = "part long, n_turns long, formatted string, loss_spans array<struct<start: long, end: long>>"
@@ -56,7 +56,7 @@ def format_conversations(events: DataFrame, trained_role: str = "assistant", tur
     null sequence numbers first. Ties go by kind, role and text. An event delivered twice under one sequence number
     counts once; without a number it counts each time. Events of no known kind and other columns are ignored.
     """
-    ship_library(events.sparkSession)
+    prepare_workers(events.sparkSession)
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
         F.floor(F.col("turn") / turns_per_part).alias("part"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.html_blocks import text_blocks
-from wardcast.llm.workers import ship_library
+from wardcast.llm.workers import prepare_workers
 from wardcast.sources.workspace import materialize
 
 
@@ -34,7 +34,7 @@ class TextExtractor:
 
         At most ``max_blocks`` blocks are used, chosen by hash. Nulls are empty. Without any block, all text is kept.
         """
-        ship_library(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         pages = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in ("html", "text")))
         blocks = pages.mapInArrow(_label_blocks, "text string, features array<double>, label double")
         sample = materialize(blocks.orderBy(F.xxhash64("text", "features", "label")).limit(max_blocks).drop("text"))
@@ -49,7 +49,7 @@ class TextExtractor:
 
         Each page is read whole and by itself, without a shuffle, so repeated rows give repeated results.
         """
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("string")
         def main_text(pages: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from wardcast.llm.components import name_components
 from wardcast.llm.linking import BLOCK_NODES, link_components, link_pairs
 from wardcast.llm.lookups import store_lookup
 from wardcast.llm.words import Words, shingles, tally
-from wardcast.llm.workers import releasing_shuffles, ship_library, small_batches
+from wardcast.llm.workers import prepare_workers, releasing_shuffles, small_batches
 from wardcast.sources.workspace import materialize
 
 # A token is a shingle's hash below its level, the bit length of its frequency. Tokens thus sort rarest first.
@@ -90,7 +90,7 @@ def _index(documents: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     """The rows with their sets, the distinct sets, those sets that can have a partner, and their signatures."""
     if width < 1:
         raise ValueError("shingle_words must be positive")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     members = materialize(_members(documents, width))
     facts = (F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     sets = materialize(members.where("n_shingles > 0").groupBy("node").agg(*facts))

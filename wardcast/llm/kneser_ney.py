@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wardcast.llm.arrays import Ragged, chain, mix
 from wardcast.llm.hash_tables import BLOCK_SCHEMA, HashTable
 from wardcast.llm.words import Words
-from wardcast.llm.workers import ship_library, small_batches
+from wardcast.llm.workers import prepare_workers, small_batches
 from wardcast.sources.files import Location
 from wardcast.sources.workspace import scratch_folder
 
@@ -31,7 +31,7 @@ SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, sco
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 _START, _END = mix(~np.arange(2, dtype=np.uint64))
-_BATCH_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 
 # A table's columns: the adjusted count of the n-gram; as a context, the adjusted counts of its followers and what
 # discounting takes from them; and, for single words, the plain count. The highest order has only the first.
@@ -70,7 +70,7 @@ class KneserNeyModel:
         if order < 2:
             raise ValueError("order must be at least 2")
         spark = documents.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         root = Location(spark, folder or scratch_folder(spark))
         texts = documents.select("text")
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -88,14 +88,14 @@ class KneserNeyModel:
         ``score`` is the text's log10 probability, and ``base_score`` that under add-one-half word frequencies, as a
         yardstick. ``n_known`` counts the tokens seen in training. A null or empty text is scored as its end mark.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         rows = documents.select("doc_id", "text")
         return rows.mapInArrow(self._score_batches, StructType([rows.schema[0], *StructType.fromDDL(SCORES)]))
 
     def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [level.table.reader() for level in self.levels]
         train_tokens, outcomes = self.levels[-1].total, self.levels[0].distinct + 1
-        for batch in small_batches(batches, _BATCH_BYTES):
+        for batch in small_batches(batches, _SLICE_BYTES):
             tokens, predicted = _tokens(batch["text"])
             found = [read(grams) for read, grams in zip(readers, _ngrams(tokens, len(readers)), strict=True)]
             occurrences = found[0][:, _OCCURRENCES]
@@ -158,7 +158,7 @@ def _count_level(texts: DataFrame, table: HashTable, length: int, longer: tuple[
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [level.table.reader() for level in longer]
-        for batch in small_batches(batches, _BATCH_BYTES):
+        for batch in small_batches(batches, _SLICE_BYTES):
             tokens, predicted = _tokens(batch["text"])
             ngrams = _ngrams(tokens, length + len(longer))
             weight = predicted.astype(np.float64)

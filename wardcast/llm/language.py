@@ -7,7 +7,7 @@ The probabilities are fitted by expectation maximisation over the table of word
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property
 from string import ascii_lowercase
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.arrays import Ragged, ranges
 from wardcast.llm.lattice import WORD_START, Lattice, PieceTrie, read_pieces
 from wardcast.llm.words import WordMemo, Words, byte_class
-from wardcast.llm.workers import ship_library, slices, small_batches
+from wardcast.llm.workers import prepare_workers, slices, small_batches, tidily
 from wardcast.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -31,8 +31,6 @@ _LETTER_BYTES = byte_class(ascii_lowercase.encode() + bytes(range(128, 256)))
 _LATTICE_BYTES = 1 << 19
 _UNIFORM_SHARE = 1e-3
 
-_trie = lru_cache(1)(PieceTrie)
-
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -52,7 +50,7 @@ class LanguageIdentifier:
         Each language learns from about ``texts_per_language`` whole texts at most, chosen by their hash. Rows with a
         null language are skipped, and so is a language none of whose chosen texts has a word. Copies count once.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         labelled = documents.select("text", "lang").where(F.col("lang").isNotNull())
         sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
         if len(sizes) > MAX_LANGUAGES:
@@ -76,13 +74,13 @@ class LanguageIdentifier:
         A null text or one without a letter is ``und`` with score 0, as is every text if no language was learned.
         """
         spark = SparkSession.active()
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang string, score double")
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             likelihoods = WordMemo(shared.value.word_log_likelihoods)
-            for texts in batches:
+            for texts in tidily(batches):
                 yield pa.concat_arrays([shared.value._identify(texts[rows], likelihoods) for rows in slices(texts)])
 
         return identify(text)
@@ -92,9 +90,13 @@ class LanguageIdentifier:
         parts = [lattice.log_likelihoods(self.weights).ravel() for _, lattice in self._lattices(words)]
         return Ragged(np.concatenate([[], *parts]), np.arange(len(words) + 1) * len(self.languages)).to_lists()
 
+    @cached_property
+    def _trie(self) -> PieceTrie:
+        return PieceTrie(self.pieces)
+
     def _lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
         for rows in slices(words, _LATTICE_BYTES // (len(self.languages) + 4)):
-            yield rows, Lattice(_trie(self.pieces), Ragged.of_bytes(words[rows]))
+            yield rows, Lattice(self._trie, Ragged.of_bytes(words[rows]))
 
     def _identify(self, texts: pa.Array, likelihoods: WordMemo) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))

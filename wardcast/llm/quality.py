@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.arrays import Ragged, mix, runs
 from wardcast.llm.factorization import FactorizationMachine, SparseRows
 from wardcast.llm.words import Words, byte_class, shingles, tally
-from wardcast.llm.workers import ship_library, slices, small_batches
+from wardcast.llm.workers import prepare_workers, slices, small_batches
 
 WORD_BUCKETS = 1 << 14
 METADATA_BUCKETS = 1 << 10
@@ -58,7 +58,7 @@ class QualityClassifier:
         takes the majority, 1 on a tie. Rows with a null id or label are skipped, and repeated rows count once. Without
         any example, every text scores 0.5.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         draw = F.xxhash64("doc_id")
         votes = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
         chosen = votes.agg((F.avg("quality") >= 0.5).cast("int").alias("label")).orderBy(draw).limit(max_examples)
@@ -78,7 +78,7 @@ class QualityClassifier:
     def score(self, text: Column, metadata: Sequence[Column] = ()) -> Column:
         """The probability that the text is good. A null text scores as an empty one; null metadata is a category."""
         spark = SparkSession.active()
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

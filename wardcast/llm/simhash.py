@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.components import name_components
 from wardcast.llm.linking import BLOCK_NODES, link_components, link_pairs
 from wardcast.llm.words import Words, shingles, tally
-from wardcast.llm.workers import releasing_shuffles, ship_library, slices
+from wardcast.llm.workers import prepare_workers, releasing_shuffles, slices
 from wardcast.sources.workspace import materialize
 
 BITS = 64
@@ -28,7 +28,7 @@ def simhash(text: Column, shingle_words: int = 5) -> Column:
     its weight for the bits of its hash and against the others; a tied bit is 0. Weights are whole numbers, so the sums
     are exact and a fingerprint never depends on the batch.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -80,7 +80,7 @@ def hamming_links(
 def _tables(fingerprints: DataFrame, radius: int, blocks: int) -> tuple[DataFrame, DataFrame]:
     """The distinct fingerprints as nodes, and each one's key in every table. Spark's shuffle sorts the tables."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius, blocks)))
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     equal = fingerprints.where(F.col("fingerprint").isNotNull()).groupBy(F.col("fingerprint").alias("node"))
     nodes = materialize(equal.agg(F.min("doc_id").alias("first_id"), F.lit(1).alias("weight")))
     key = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,13 +16,13 @@ from tokenizers import Tokenizer
 
 from wardcast.llm.arrays import Ragged, ranges
 from wardcast.llm.words import WordMemo, byte_class
-from wardcast.llm.workers import ship_library, slices, small_batches
+from wardcast.llm.workers import prepare_workers, slices, small_batches
 
 PIECES = "piece int, start long, length long, ids binary"
 
 # Control characters, the space, and the first bytes of the white space beyond ASCII.
 _MAY_BEGIN_WHITE_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-_BATCH_BYTES = 4 << 20
+_SLICE_BYTES = 4 << 20
 _ENCODE_BYTES = 1 << 12
 
 
@@ -42,12 +42,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
     if capacity < 1:
         raise ValueError("capacity must be positive")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(_read_byte_level(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordMemo(partial(_encode_words, definition.value))
-        for batch in small_batches(batches, _BATCH_BYTES):
+        encode = WordMemo(partial(_encode_words, *_load(definition.value)))
+        for batch in small_batches(batches, _SLICE_BYTES):
             ids = _encode_texts(batch["text"], encode, end_id)
             counts = -(-ids.lengths // capacity)
             pieces = Ragged.of_lengths(ranges(0, counts), counts)
@@ -80,7 +80,6 @@ def _read_byte_level(path: str) -> str:
     return definition
 
 
-@lru_cache(1)
 def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and the bytes of text that each id stands for."""
     tokenizer = Tokenizer.from_str(definition)
@@ -104,9 +103,8 @@ def _encode_texts(texts: pa.Array, encode: WordMemo, end_id: int) -> Ragged:
     return Ragged.of_lengths(np.insert(words.values, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1)
 
 
-def _encode_words(definition: str, words: pa.BinaryArray) -> pa.ListArray:
+def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: pa.BinaryArray) -> pa.ListArray:
     """The ids of each word. Words that a space opens are encoded many to a call, and parted by their tokens' widths."""
-    tokenizer, widths = _load(definition)
     source = Ragged.of_bytes(words)
     firsts = source.offsets[:-1]
     follows = (source.values[firsts] == ord(" ")) & (source.lengths > 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.globs import GlobSet, escape
-from wardcast.llm.workers import ship_library
+from wardcast.llm.workers import prepare_workers
 
 Verdict = Literal["allow", "block"]
 
@@ -87,7 +87,7 @@ def judge_url(
     outcomes += [(rule.verdict, rule.name if isinstance(rule, SiteRule) else None, rule.pattern) for rule in ranked]
     fields = pa.struct(dict.fromkeys(("verdict", "rule", "pattern"), pa.string()))
     spark = SparkSession.active()
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast((GlobSet([rule.pattern for rule in ranked]), pa.array(outcomes, fields)))
 
     @F.arrow_udf("verdict string, rule string, pattern string")

@@ -79,7 +79,7 @@ class WordMemo:
     The words that were seen first stay, since those tend to be the frequent ones.
     """
 
-    def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array], max_bytes: int = 24 << 20):
+    def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array], max_bytes: int = 16 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.binary())
         self._results = compute(self._words)

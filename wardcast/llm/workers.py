@@ -21,13 +21,23 @@ from wardcast.sources.workspace import scratch_folder
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of very short texts stays small too.
 _ROW_BYTES = 8
+# The JVM and Python each buffer several batches per task, outside the heap, and keep that memory afterwards.
+BATCH_BYTES = 3 << 20
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors. An archive given by ``--py-files`` is there already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and keep Arrow batches small unless the session sets their size."""
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """A library that runs from an archive given by ``--py-files`` is there already."""
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _shipped_to or not package.is_dir():
         return
@@ -49,11 +59,23 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose column ``text`` holds about ``size`` bytes."""
-    for batch in batches:
+    for batch in tidily(batches):
         for rows in slices(batch["text"], size):
             yield batch[rows]
 
 
+def tidily[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's batches. Workers are reused, so memory that earlier work has freed is handed back before and after."""
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block when it ends, and not at a later collection."""
