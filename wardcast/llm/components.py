@@ -32,7 +32,7 @@ def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _downwards(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    return ordered.where(F.col("high") != F.col("low"))
+    return ordered.where(F.col("high") != F.col("low")).distinct()
 
 
 def _parents(edges: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def link_components(
     shared, candidates = _pooled(nodes, signatures)
     blocks = F.array_distinct(F.array(*(F.xxhash64("pool", _block(draw)) for draw in range(2))))
     tiles = _with_block_count(candidates, block_nodes).withColumn("tile", F.explode(blocks))
-    roots = connected_components(_spanning_forests(tiles, verify))
+    roots = connected_components(_spanning_forests(tiles, "node", verify))
 
     labelled = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
     is_divided = (F.min("root") < F.max("root")).alias("is_divided")
@@ -47,7 +47,7 @@ def link_components(
         return roots
     unsettled = materialize(labelled.join(divided.rows, "signature", "left_semi"))
     tiles = _remaining_tiles(candidates, unsettled, block_nodes)
-    return connected_components(roots.union(_spanning_forests(tiles, verify)))
+    return connected_components(roots.union(_spanning_forests(tiles, "root", verify)))
 
 
 def link_pairs(nodes: DataFrame, signatures: DataFrame, verify: Verifier, block_nodes: int = BLOCK_NODES) -> DataFrame:
@@ -87,7 +87,7 @@ def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: i
     sizes = labels.groupBy("root").agg((F.count("*") > 1 + block_nodes // 4).alias("connected"))
     pool = F.struct(F.when(F.col("connected"), F.col("root")).otherwise(F.col("pool")).alias("id"), "connected")
     members = candidates.join(labels.join(store_lookup(sizes).rows, "root"), "node").withColumn("pool", pool)
-    members = materialize(_with_block_count(materialize(members.drop("root", "connected")), block_nodes))
+    members = materialize(_with_block_count(materialize(members.drop("connected")), block_nodes))
 
     holders = unsettled.join(members, "node").select("signature", F.struct("pool", "blocks").alias("a")).distinct()
     in_order = (F.col("a") < F.col("b")) | ((F.col("a") == F.col("b")) & ~F.col("a.pool.connected"))
@@ -101,12 +101,14 @@ def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: i
     return members.withColumn("block", _block(0)).join(sides, ["pool", "block"]).drop("pool", "block", "blocks")
 
 
-def _spanning_forests(tiles: DataFrame, verify: Verifier) -> DataFrame:
+def _spanning_forests(tiles: DataFrame, label: str, verify: Verifier) -> DataFrame:
+    """Edges between the nodes' labels, so that links which a shared ``label`` already stands for are not reported."""
+
     def forest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes, roots = tile["node"].to_numpy(), _lowest_reachable(verify(tile))
-        linked = nodes != nodes[roots]
-        return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
+        tile = tile.sort_by(label)
+        labels = tile[label].to_numpy()
+        edges = np.stack([labels, labels[_lowest_reachable(verify(tile))]])
+        return pa.table(list(np.unique(edges[:, edges[0] != edges[1]], axis=1)), names=["node", "root"])
 
     return tiles.groupBy("tile").applyInArrow(forest, "node long, root long")
 

@@ -11,6 +11,7 @@ from wardcast.llm.corpus import read_table
 from wardcast.llm.decontamination import find_contamination
 from wardcast.llm.jaccard import jaccard_components
 from wardcast.llm.language import LanguageIdentifier
+from wardcast.llm.lookups import store_lookup
 from wardcast.llm.quality import QualityClassifier
 from wardcast.llm.queries import LANGUAGE_VOCABULARY, MIN_QUALITY, packing_plan, quality_metadata
 from wardcast.llm.tokens import tokenizer_file
@@ -42,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: Source) -
     members = jaccard_components(docs).where(F.col("group_key").isNotNull())
     members = materialize(members.groupBy("group_key", "doc_id", "text_hash").count())
     rank = F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", "text_hash")
-    ranked = members.join(members.groupBy("group_key").agg(F.min(rank).alias("best")), "group_key")
+    groups = members.groupBy("group_key").agg(F.min(rank).alias("best"), F.sum("count").alias("rows"))
+    ranked = members.join(store_lookup(groups.where(F.col("rows") > 1)).rows, "group_key")
     crowded = materialize(ranked.withColumn("stays", rank == F.col("best")).where("NOT stays OR count > 1"))
     kept = _matching(docs, crowded, "left_anti")
     repeated = crowded.where("stays")
