@@ -147,19 +147,21 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
 
 
 def _members(documents: DataFrame, width: int) -> DataFrame:
-    """Each row with the ``node`` of its set. A batch's first row lists a shingle once per ``_CROWD`` holders."""
+    """Each row with the ``node`` of its set. A batch's first row lists its ``crowded`` shingles and their holders."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets, nodes = _shingle_sets(batch["text"], width)
             distinct, holders = np.unique(sets.values, return_counts=True)
-            crowded = np.repeat(distinct, holders // _CROWD).view(np.int64)
+            crowds = [distinct[holders >= _CROWD].view(np.int64), holders[holders >= _CROWD]]
+            crowded = pa.StructArray.from_arrays(crowds, names=["shingle", "holders"])
             offsets = np.append(0, np.full(len(sets), len(crowded)))
             columns = [nodes.view(np.int64), sets.lengths, Ragged(crowded, offsets).to_lists()]
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], *columns], names=schema.names)
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = StructType([*rows.schema[:2], *StructType.fromDDL("node long, n_shingles long, crowded array<long>")])
+    added = StructType.fromDDL("node long, n_shingles long, crowded array<struct<shingle: long, holders: long>>")
+    schema = StructType([*rows.schema[:2], *added])
     return rows.mapInArrow(describe, schema)
 
 
@@ -167,8 +169,8 @@ class _HotShingles:
     """The most widely held shingles, each with a rough number of holders. Any choice of them gives the same links."""
 
     def __init__(self, members: DataFrame):
-        crowds = members.select(F.explode("crowded").alias("shingle")).groupBy("shingle")
-        counted = crowds.agg((F.count("*") * _CROWD).alias("holders")).where(F.col("holders") >= _HOT_HOLDERS)
+        crowds = members.select(F.inline("crowded")).groupBy("shingle")
+        counted = crowds.agg(F.sum("holders").alias("holders")).where(F.col("holders") >= _HOT_HOLDERS)
         hottest = counted.orderBy(F.desc("holders"), "shingle").limit(_HOT_SHINGLES).toArrow()
         hashes = hottest["shingle"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
