@@ -83,11 +83,14 @@ def _with_block_count(pooled: DataFrame, block_nodes: int) -> DataFrame:
 
 def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: int) -> DataFrame:
     """Nodes by ``tile``, such that any two of different components that share a signature meet in one."""
-    labels = unsettled.select("node", "root").distinct()
+    # Pools that share a signature are merged first, so that a large component is not sent to each of many small ones.
+    lowest = unsettled.join(candidates, "node").groupBy("signature").agg(F.min("pool").alias("pool"))
+    merged = unsettled.join(store_lookup(lowest).rows, "signature").groupBy("node", "root")
+    labels = materialize(merged.agg(F.min("pool").alias("pool")))
     sizes = labels.groupBy("root").agg((F.count("*") > 1 + block_nodes // 4).alias("connected"))
     pool = F.struct(F.when(F.col("connected"), F.col("root")).otherwise(F.col("pool")).alias("id"), "connected")
-    members = candidates.join(labels.join(store_lookup(sizes).rows, "root"), "node").withColumn("pool", pool)
-    members = materialize(_with_block_count(materialize(members.drop("connected")), block_nodes))
+    pooled = labels.join(store_lookup(sizes).rows, "root").select("node", "root", pool.alias("pool"))
+    members = materialize(_with_block_count(materialize(candidates.drop("pool").join(pooled, "node")), block_nodes))
 
     holders = unsettled.join(members, "node").select("signature", F.struct("pool", "blocks").alias("a")).distinct()
     in_order = (F.col("a") < F.col("b")) | ((F.col("a") == F.col("b")) & ~F.col("a.pool.connected"))
