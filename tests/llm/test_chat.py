@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import rows_of
+from tests.support import read_rows
 from wardcast.llm.chat import format_conversations, message_events
 from wardcast.llm.chat_template import Message, parse, render, unescape
 
@@ -58,6 +59,22 @@ def test_a_shuffled_log_folds_into_the_final_messages(spark):
     assert read_back(format_conversations(rows_of(spark, events, EVENTS))) == {1: expected, None: expected}
 
 
+def test_streamed_and_revised_conversations_fold_back_into_their_turns(spark, small_data):
+    random, events, expected = Random(13), [], {}
+    for row in sorted(read_rows(small_data, "conversations"), key=lambda row: row["turn"]):
+        role, text = row["role"], row["text"] or ""
+        log = [("message", role, "a discarded"), ("delta", None, " draft")]
+        if role == "assistant":
+            log += [("regenerate", None, None), *(("delta", None, text[at : at + 7]) for at in range(0, len(text), 7))]
+        else:
+            log.append(("edit", None, text))
+        events += [(row["conv_id"], row["turn"], seq, *event) for seq, event in enumerate(log, len(events))]
+        expected.setdefault(row["conv_id"], []).append((role, text))
+    events += random.sample(events, len(events) // 4)
+    random.shuffle(events)
+    assert read_back(format_conversations(rows_of(spark, events, EVENTS), turns_per_part=2)) == expected
+
+
 def test_every_row_of_a_table_of_turns_is_a_message(spark):
     turns = [(-1, "user", None), (0, None, "a"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b" * 300_000)]
     turns += [(turn, "assistant", str(turn)) for turn in range(1, 1000)] + [(None, "user", "last")]

@@ -12,10 +12,10 @@ def benchmark(spark, texts):
     return rows_of(spark, enumerate(texts), "item_id long, text string")
 
 
-def brute_force(text, items):
+def brute_force(text, items, window=13):
     words, hit, found = split_words(text, WORD), set(), set()
     for item_id, item in enumerate(split_words(item, WORD) for item in items):
-        size = min(len(item), 13)
+        size = min(len(item), window)
         windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1) if size}
         for at in range(len(words)):
             if tuple(words[at : at + size]) in windows:
@@ -47,6 +47,21 @@ def test_every_shared_window_is_found(spark, broadcast_bytes):
         assert row.n_hit == len(hit)
 
 
+@pytest.mark.parametrize("window", [1, 6, 13, 50])
+def test_a_passage_is_found_at_every_place_and_a_shorter_one_never(spark, window):
+    random = Random(window)
+    items = [prose(random, window, 10**9) for _ in range(40)]
+    leads = [*range(20), *range(1010, 1030)]
+    texts = [f"{prose(random, lead)} {item}" for lead, item in zip(leads, items, strict=True)]
+    texts += [f"{text} {prose(random, 9)}" for text in texts] + [text.rpartition(" ")[0] for text in texts]
+
+    rows = sorted(find_contamination(documents(spark, texts), benchmark(spark, items), window).collect())
+    assert [row.n_hit for row in rows] == [window] * 80 + [0] * 40
+    for row, text in zip(rows, texts, strict=True):
+        hit = [word for span in row.spans for word in range(span.start, span.end)]
+        assert (row.n_words, hit, row.item_ids, row.contaminated) == brute_force(text, items, window)
+
+
 def test_a_twentieth_is_contaminated_and_repeated_rows_stay(spark):
     item = prose(Random(2), 13)
     rows = [(1, item + " z" * 247), (2, item + " z" * 248), (3, item), (3, item), (None, "z"), (None, "z")]
