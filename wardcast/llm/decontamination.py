@@ -7,6 +7,8 @@ extended to the benchmark windows around it and compared word for word, so hash
 Everything here is Spark SQL. While the benchmark fits a broadcast, the corpus is read once and its text never shuffled.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -109,18 +111,42 @@ def _places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _marks(words: Column, guarantee: int) -> Column:
-    width = _gram_words(guarantee)
+def _span(guarantee: int) -> int:
+    """How many k-grams lie within ``guarantee`` consecutive words."""
+    return guarantee - _gram_words(guarantee) + 1
+
+
+def _elements(values: str, place: Column, steps: Sequence[int]) -> list[Column]:
+    """The elements of an array column at these distances from ``place``. Reading them singly is faster than slicing."""
+    return [F.get(values, place + step if step else place) for step in steps]
+
+
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+
+
+def _marks(guarantee: int) -> Column:
+    """The mark of every k-gram, from the words' ``hashes``."""
+    steps = range(_gram_words(guarantee))
     return F.transform(
-        _places(F.size(words) - width + 1),
-        lambda place: F.xxhash64(F.slice(words, place + 1, width)).bitwiseAND(~_PLACE_MASK) + place,
+        _places(F.size("hashes") - steps[-1]),
+        lambda place: F.xxhash64(*_elements("hashes", place, steps)).bitwiseAND(~_PLACE_MASK).bitwiseOR(place),
     )
 
 
-def _window_minima(marks: Column, guarantee: int) -> Column:
-    """The smallest mark within every ``guarantee`` consecutive words."""
-    span = guarantee - _gram_words(guarantee) + 1
-    return F.transform(_places(F.size(marks) - span + 1), lambda place: F.array_min(F.slice(marks, place + 1, span)))
+def _smallest(values: str, steps: Sequence[int]) -> Column:
+    return F.transform(_places(F.size(values) - steps[-1]), lambda place: F.least(*_elements(values, place, steps)))
+
+
+def _with_minima(rows: DataFrame, guarantee: int) -> DataFrame:
+    """Add the smallest mark within every ``guarantee`` consecutive words. Each pass triples the marks it is among."""
+    name, covered = f"minima_{guarantee}", 1
+    rows = rows.withColumn(name, _marks(guarantee))
+    while covered < _span(guarantee):
+        further = min(2 * covered, _span(guarantee) - covered)
+        rows = rows.withColumn(name, _smallest(name, [*range(0, further, covered), further]))
+        covered += further
+    return rows
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
@@ -141,8 +167,8 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
 
 def _winnow(segments: DataFrame, guarantees: list[int], window: int) -> DataFrame:
     """One row per segment and chosen k-gram: its ``fingerprint``, and its ``place`` in the ``words`` around it."""
-    marked = segments.withColumns({f"marks_{each}": _marks(F.col("words"), each) for each in guarantees})
-    chosen = F.array_distinct(F.concat(*(_window_minima(F.col(f"marks_{each}"), each) for each in guarantees)))
+    marked = reduce(_with_minima, guarantees, _with_hashes(segments))
+    chosen = F.array_distinct(F.concat(*(f"minima_{each}" for each in guarantees)))
     rows = marked.select(*segments.columns, chosen.alias("chosen"))
     # A segment too short for any k-gram gets a fingerprint that no k-gram has.
     no_fingerprint = F.xxhash64("doc_id", "text_hash").bitwiseOR(1)
@@ -168,10 +194,10 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     segments = _segments(benchmark.select("item_id", "text"), window).where(F.col("n_words") > 0)
     length = F.least("n_words", F.lit(window)).cast("int")
     sliding = F.transform(_places(F.size("words") - length + 1), lambda place: F.slice("words", place + 1, length))
-    windows = segments.select("item_id", F.explode(sliding).alias("words"))
+    windows = _with_hashes(segments.select("item_id", F.explode(sliding).alias("words")))
 
     def choice(guarantee: int) -> Column:
-        mark = F.array_min(_marks(F.slice("words", 1, guarantee), guarantee))
+        mark = F.array_min(F.slice(_marks(guarantee), 1, _span(guarantee)))
         return F.when(F.size("words") >= guarantee, F.struct(F.lit(guarantee).alias("guarantee"), mark.alias("mark")))
 
     guarantees = sorted({window, *(1 << power for power in range(window.bit_length()))}, reverse=True)
