@@ -1,5 +1,6 @@
 """SimHash fingerprints (Charikar, 2002), and their search by permuted block tables (Manku et al., 2007)."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.llm.arrays import Ragged
 from wardcast.llm.components import name_components
 from wardcast.llm.linking import BLOCK_NODES, link_components, link_pairs
 from wardcast.llm.words import Words, shingles, tally
@@ -42,6 +44,19 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - F.bit_count(left.bitwiseXOR(right)) / BITS
 
 
+def weighted_vote(terms: Ragged, weights: Sequence[np.ndarray]) -> np.ndarray:
+    """The fingerprint of each row of term hashes. ``weights`` has the terms' weights for each of its eight bytes.
+
+    Votes are gathered by the value of each byte of the hash, and only then spread over that byte's eight bits.
+    """
+    cells = 256 * terms.rows
+    votes = [
+        np.bincount(cells + byte, weight, 256 * len(terms)).reshape(-1, 256) @ _SIGNS
+        for byte, weight in zip(terms.values.astype(">u8").view(np.uint8).reshape(-1, 8).T, weights, strict=True)
+    ]
+    return np.packbits(np.hstack(votes) > 0, axis=1).view(">i8").ravel().astype(np.int64)
+
+
 def table_masks(radius: int, blocks: int) -> list[int]:
     """One signed mask per table: the bits that its permutation moves to the front and sorts by.
 
@@ -93,11 +108,5 @@ def _within(radius: int, tile: pa.Table) -> np.ndarray:
 
 
 def _vote(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    """Votes are gathered by the value of each byte of the hash, and only then spread over that byte's eight bits."""
     terms, occurrences = tally(shingles(Words.split(texts).hashes(), shingle_words))
-    weights = np.rint(_WEIGHT_UNIT * (1 + np.log(occurrences)))
-    votes = [
-        np.bincount(256 * terms.rows + byte, weights, 256 * len(terms)).reshape(-1, 256) @ _SIGNS
-        for byte in terms.values.astype(">u8").view(np.uint8).reshape(-1, 8).T
-    ]
-    return np.packbits(np.hstack(votes) > 0, axis=1).view(">i8").ravel().astype(np.int64)
+    return weighted_vote(terms, [np.rint(_WEIGHT_UNIT * (1 + np.log(occurrences)))] * 8)
