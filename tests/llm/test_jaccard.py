@@ -63,6 +63,16 @@ def test_links_and_their_numbers_equal_brute_force(spark):
     assert [row.n_links for row in members] == [sum(row in link for link in expected) for row in range(len(texts))]
 
 
+def test_links_counted_in_tiles_equal_brute_force(spark):
+    random = Random(3)
+    crowd = prose(random, 120)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *(edited(random, crowd, random.randint(0, 5)) for _ in range(60))]
+    found = jaccard_components(documents(spark, texts), block_nodes=2, count_links=True)
+    groups, links = brute_force(texts, 5, 80)
+    expected = [(*group, sum(row in link for link in links)) for row, group in enumerate(groups)]
+    assert sorted(found.select("doc_id", "n_shingles", "component_id", "n_links").collect()) == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
 def test_barely_linked_sets_share_a_signature_even_if_their_rarest_tokens_differ(threshold):
     random = np.random.default_rng(0)

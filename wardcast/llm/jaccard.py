@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from wardcast.llm.arrays import Ragged, chain, from_binary, mix, ranges, runs
 from wardcast.llm.components import name_components
-from wardcast.llm.linking import BLOCK_NODES, link_components, link_pairs
+from wardcast.llm.linking import BLOCK_NODES, link_components, link_counts, link_pairs
 from wardcast.llm.lookups import store_lookup
 from wardcast.llm.words import Words, shingles, tally
 from wardcast.llm.workers import prepare_workers, releasing_shuffles, small_batches
@@ -39,7 +39,12 @@ _MATRIX_CELLS = 1 << 22
 
 
 def jaccard_components(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_nodes: int = BLOCK_NODES
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_nodes: int = BLOCK_NODES,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -49,15 +54,23 @@ def jaccard_components(
 
     A null or empty text has no shingles, is linked with nothing and has a null ``group_key``. A repeated row is a copy
     like any other. A null id takes part in links but never names a component. Other columns are ignored.
+
+    ``count_links`` adds ``n_links``, the other rows that the row is linked with, copies included. That compares every
+    two different sets in a group of near copies, which the components alone do not need.
     """
     least = _exact(threshold)
     with releasing_shuffles(documents.sparkSession):
         members, sets, nodes, signatures = _index(documents, shingle_words, least)
         roots = link_components(nodes, signatures, partial(_verify, least), block_nodes)
         named = name_components(sets, roots).withColumnRenamed("root", "group_key")
-    return members.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key", "text_hash"
-    )
+        if count_links:
+            copied = nodes.join(sets.select("node", "copies"), "node")
+            counts = store_lookup(link_counts(copied, signatures, partial(_verify, least), block_nodes)).rows
+            total = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+            named = materialize(named.join(sets.join(counts, "node", "left").select("node", total), "node"))
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    added = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return members.join(named, "node", "left").select(*columns, "group_key", "text_hash", *added)
 
 
 def jaccard_links(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.llm.arrays import Ragged
 from wardcast.llm.components import connected_components
 from wardcast.llm.lookups import store_lookup
 from wardcast.sources.workspace import materialize
@@ -63,6 +64,38 @@ def link_pairs(nodes: DataFrame, signatures: DataFrame, verify: Verifier, block_
     return tiles.groupBy("tile").applyInArrow(links, "node long, partner long").distinct()
 
 
+def link_counts(nodes: DataFrame, signatures: DataFrame, verify: Verifier, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Each ``node`` that has a link, with ``n_links``, the sum of its partners' ``copies``.
+
+    Two nodes meet in one tile at most, and a tile reports only sums, so no pair is ever listed. Every pair of a group
+    is still compared, which is quadratic in its size. A block travels to its tiles as one row.
+    """
+
+    def count(tile: pa.Table) -> pa.Table:
+        blocks = tile["members"].combine_chunks()
+        rows, first = pa.Table.from_struct_array(blocks.flatten()), len(blocks[0])
+        # Links within a block belong to its own tile, and not to those that it shares with another block.
+        side = np.arange(len(rows)) if tile["is_own"][0].as_py() else np.arange(len(rows)) < first
+        sums = (verify(rows) & (side[:, None] != side)) @ rows["copies"].to_numpy()
+        counts = pa.StructArray.from_arrays([rows["node"].to_numpy(), sums], names=["node", "n_links"])
+        offsets = np.append(0, np.cumsum(blocks.value_lengths().to_numpy()))
+        return pa.table({"home": tile["home"], "counts": Ragged(counts, offsets).to_lists()})
+
+    def add(block: pa.Table) -> pa.Table:
+        counts = pa.Table.from_struct_array(block["counts"].combine_chunks().flatten())
+        sums = counts.group_by("node", use_threads=False).aggregate([("n_links", "sum")])
+        return pa.table({"node": sums["node"], "n_links": sums["n_links_sum"]})
+
+    shared, candidates = _pooled(nodes, signatures)
+    members, sides = _blocks_and_sides(candidates, shared.withColumn("root", F.col("node")), block_nodes)
+    packed = members.groupBy("pool", "block").agg(
+        F.min("node").alias("home"), F.collect_list(F.struct(*nodes.columns)).alias("members")
+    )
+    tiles = packed.join(sides, ["pool", "block"]).select("tile", "is_own", "home", "members").groupBy("tile")
+    counted = tiles.applyInArrow(count, "home long, counts array<struct<node: long, n_links: long>>")
+    return counted.groupBy("home").applyInArrow(add, "node long, n_links long").where("n_links > 0")
+
+
 def _pooled(nodes: DataFrame, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The signatures that several nodes have, and those nodes with their ``pool``."""
     signatures = materialize(signatures)
@@ -83,6 +116,12 @@ def _with_block_count(pooled: DataFrame, block_nodes: int) -> DataFrame:
 
 def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: int) -> DataFrame:
     """Nodes by ``tile``, such that any two of different components that share a signature meet in one."""
+    members, sides = _blocks_and_sides(candidates, unsettled, block_nodes)
+    return members.join(sides, ["pool", "block"]).drop("pool", "block", "blocks", "is_own")
+
+
+def _blocks_and_sides(candidates: DataFrame, unsettled: DataFrame, block_nodes: int) -> tuple[DataFrame, DataFrame]:
+    """Each node with its ``pool`` and ``block``, and each ``tile`` with its two blocks, or one if it ``is_own``."""
     # Pools that share a signature are merged first, so that a large component is not sent to each of many small ones.
     lowest = unsettled.join(candidates, "node").groupBy("signature").agg(F.min("pool").alias("pool"))
     merged = unsettled.join(store_lookup(lowest).rows, "signature").groupBy("node", "root")
@@ -99,9 +138,11 @@ def _remaining_tiles(candidates: DataFrame, unsettled: DataFrame, block_nodes: i
         pairs = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), F.col(f"{side}.blocks") - 1)))
         pairs = pairs.withColumn(side, F.struct(f"{side}.pool", "block"))
     sides = pairs.where(F.col("a") <= F.col("b")).select(
-        F.xxhash64("a", "b").alias("tile"), F.inline(F.array_distinct(F.array("a", "b")))
+        F.xxhash64("a", "b").alias("tile"),
+        (F.col("a") == F.col("b")).alias("is_own"),
+        F.inline(F.array_distinct(F.array("a", "b"))),
     )
-    return members.withColumn("block", _block(0)).join(sides, ["pool", "block"]).drop("pool", "block", "blocks")
+    return members.withColumn("block", _block(0)), sides
 
 
 def _spanning_forests(tiles: DataFrame, label: str, verify: Verifier) -> DataFrame:

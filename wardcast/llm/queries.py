@@ -73,9 +73,10 @@ def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's group under links of at least 0.85 Jaccard similarity on four-word shingles."""
-    groups = jaccard_components(read_table(spark, source, "documents"), shingle_words=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Each document's group and number of links, at 0.85 Jaccard similarity or more on four-word shingles."""
+    documents = read_table(spark, source, "documents")
+    groups = jaccard_components(documents, shingle_words=4, threshold=0.85, count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -57,8 +57,9 @@ links AS (
     SELECT doc_id, doc_id AS reached FROM texts
     UNION SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, len(shingles) AS n_shingles, component_id, coalesce(partners, 0) AS n_links
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS partners FROM links WHERE partner <> doc_id GROUP BY doc_id) USING (doc_id)
 """
 
 URL_VERDICTS = f"""
