@@ -75,6 +75,15 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert predictions(spark, model, ["same"]) == [("aa", pytest.approx(0.5))]
 
 
+def test_copies_change_the_priors_but_not_the_sample(spark):
+    # Made up for the test.
+    rows = [(at, f"the w{'o' * at}ds", "en") for at in range(1, 21)] + [(0, "die wälder", "de")]
+    plain, copied = (fit(spark, rows + rows[:1] * copies, texts_per_language=10, iterations=1) for copies in (0, 5000))
+    assert copied.languages == plain.languages == ("de", "en")
+    assert np.allclose(copied.weights, plain.weights)
+    assert np.allclose(copied.log_priors, np.log([1, 5020]))
+
+
 def test_empty_tables(spark):
     model = fit(spark, [])
     assert predictions(spark, model, ["some text"]) == [("und", 0)]

@@ -48,13 +48,17 @@ class LanguageIdentifier:
         """Learn from the columns ``text`` and ``lang``, over the pieces of a SentencePiece model file.
 
         Each language learns from about ``texts_per_language`` whole texts at most, chosen by their hash. Rows with a
-        null language are skipped, and so is a language none of whose chosen texts has a word. Copies count once.
+        null language are skipped, and so is a language none of whose chosen texts has a word. Copies count once,
+        in the sample and in its rate; only the priors count every row.
         """
         prepare_workers(documents.sparkSession)
         labelled = documents.select("text", "lang").where(F.col("lang").isNotNull())
-        sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-        if len(sizes) > MAX_LANGUAGES:
+        totals = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+        totals = totals.limit(MAX_LANGUAGES + 1).collect()
+        if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        row_counts = {language: rows for language, rows, _ in totals}
+        sizes = {language: texts for language, _, texts in totals}
         size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry)).cast("map<string,long>")
         sample = labelled.where(F.pmod(F.xxhash64("text"), size[F.col("lang")]) < texts_per_language).distinct()
         counted = sample.mapInArrow(_count_words, "lang string, word binary, occurrences long")
@@ -63,7 +67,7 @@ class LanguageIdentifier:
         pieces = read_pieces(vocabulary_path)
         languages = tuple(sorted(row.lang for row in words.select("lang").distinct().collect()))
         uniform = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
-        model = cls(pieces, languages, uniform, np.log([sizes[language] for language in languages]))
+        model = cls(pieces, languages, uniform, np.log([row_counts[language] for language in languages]))
         for _ in range(iterations if languages else 0):
             model = model._reestimated(words)
         return model
