@@ -10,29 +10,32 @@ from wardcast.operators import evaluation, filters, series
 from wardcast.plans import datasets
 from wardcast.settings import FIRST_VERSION, HORIZON_DAYS, RETRAINING_CUTOFFS, SITE, TODAY, Cutoffs
 from wardcast.sources.tables import Folder, Outputs, Source, Tables
-from wardcast.sources.workspace import materialize
+from wardcast.sources.workspace import materialize_columns
 
 
-def _hourly_rows(tables: Tables, cutoffs: Cutoffs, today: date) -> DataFrame:
-    """Every hour of the history and of the week after it, for the sites that have training days."""
+def _days_by_hour(tables: Tables, cutoffs: Cutoffs, today: date) -> DataFrame:
+    """Every day of the history and of the week after it with its hours, for the sites that have training days."""
     closed = filters.closed_days(datasets.served_arrivals(tables.read("arrivals")), "dt_entrada", today)
     timed = closed.withColumn("hour", F.hour("dt_entrada"))
     counts = series.daily_counts(timed, [*SITE, "hour"], "dt_entrada", "actual")
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "actual")))
-    daily = materialize(counts.groupBy(*SITE, "day").agg(F.sum("actual").alias("chegadas"), by_hour.alias("by_hour")))
+    by_hour = F.array(*(F.max(F.when(F.col("hour") == hour, F.col("actual")).otherwise(0)) for hour in range(HOURS)))
+    # The counts are shuffled while they are narrow. A day has at most 24 of them.
+    per_day = counts.repartition(*SITE, "day").groupBy(*SITE, "day")
+    daily = materialize_columns(per_day.agg(F.sum("actual").alias("chegadas"), by_hour.alias("actuals")))
 
     days = series.extend_horizon(series.densify(daily, SITE).fillna({"chegadas": 0}), SITE, HORIZON_DAYS)
     span = series.overall_span(daily.select("day")).withField("last_day", F.lit(today + timedelta(days=HORIZON_DAYS)))
-    hours = (
+    trained = (
         datasets.with_holidays(days, tables, span)
         .withColumn("first_day", F.min("day").over(Window.partitionBy(*SITE)))
         .where(F.col("first_day") <= cutoffs.train_end)
-        .withColumn("hour", F.explode(F.lit(list(range(HOURS)))))
     )
     is_past = F.col("chegadas").isNotNull()
-    actual = F.when(is_past, F.coalesce(F.try_element_at("by_hour", "hour"), F.lit(0)))
-    rows = filters.temporal_split(with_hourly_history(hours.withColumn("actual", actual).drop("by_hour")), cutoffs)
-    return materialize(rows.withColumn("split", F.when(is_past, F.col("split")).otherwise("future")))
+    actuals = F.when(is_past, F.coalesce("actuals", F.lit([0] * HOURS)))
+    rows = filters.temporal_split(with_hourly_history(trained.withColumn("actuals", actuals)), cutoffs)
+    rows = rows.withColumn("split", F.when(is_past, F.col("split")).otherwise("future"))
+    is_scored = F.col("split").isin("test", "future")
+    return materialize_columns(rows.withColumn("baselines", F.when(is_scored, F.col("baselines"))))
 
 
 def forecast_hourly_arrivals(
@@ -50,7 +53,7 @@ def forecast_hourly_arrivals(
     ``hourly_forecasts``, and each site's test errors as ``hourly_model_metrics``.
     """
     outputs = Outputs(spark, output)
-    rows = _hourly_rows(Tables(spark, source), cutoffs, today)
+    rows = _days_by_hour(Tables(spark, source), cutoffs, today)
     model = HourlyForecaster.saved_or_fitted(rows, outputs.folder, version, cutoffs)
     is_test = F.col("split") == "test"
     predicted = model.predict(rows.where(is_test | (F.col("day") >= today)))

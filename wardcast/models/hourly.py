@@ -9,11 +9,12 @@ from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardcast.functions.numbers import as_column
 from wardcast.models.forecaster import NoTrainingRows
+from wardcast.models.poisson import PoissonRegression
 from wardcast.models.store import SPLIT_NAMES, ModelMismatch
 from wardcast.operators.holidays import HOLIDAY_FLAGS
 from wardcast.operators.timeseries import WEEK
@@ -28,81 +29,103 @@ PARAMETERS = {"family": "poisson", "link": "log", "regParam": 1e-4, "maxIter": 1
 # Added to mean hourly counts, so that a quiet stretch has a logarithm and says little about the hour.
 _PRIOR_RATE = 0.01
 
+# Midnight and Monday are the base levels.
+_REGRESSION = PoissonRegression(
+    target="actual",
+    offset="log_rate_28d",
+    factors={"hour": HOURS, "weekday": WEEK, **dict.fromkeys(HOLIDAY_FLAGS, 2), "is_first_week": 2},
+    measures=("log_rate_28d", "log_trend", "log_hour_share"),
+)
 
-def with_hourly_history(hours: DataFrame) -> DataFrame:
-    """Add ``baseline`` and the recent rates to gap-free hours with their ``actual`` and the day's ``chegadas``."""
-    keys = [*SITE, "hour"]
 
-    def mean(value: Column, days: int) -> Column:
-        return F.avg(value).over(in_day_order(keys).rowsBetween(1 - WEEK - days, -WEEK))
+def with_hourly_history(days: DataFrame) -> DataFrame:
+    """Add the recent rates to gap-free days with their ``chegadas`` and the array ``actuals`` of their hours.
 
-    return hours.withColumns(
-        {
-            "baseline": lagged("actual", keys, WEEK),
-            "rate_7d": mean(F.col("chegadas"), WEEK) / HOURS,
-            "rate_28d": mean(F.col("chegadas"), 4 * WEEK) / HOURS,
-            "hour_rate_28d": mean(F.col("actual"), 4 * WEEK),
-        }
-    )
+    ``baselines`` and ``log_hour_rates`` are arrays by hour too, so that a day is sorted and stored as one row.
+    """
 
+    def recent(length: int) -> WindowSpec:
+        return in_day_order(SITE).rowsBetween(1 - WEEK - length, -WEEK)
 
-def _log_rate(name: str) -> Column:
-    return F.coalesce(F.log(F.col(name) + _PRIOR_RATE), F.lit(0.0))
+    def totals_until(days_before: int) -> Column:
+        # A running sum takes one addition per row, where a sliding one adds up its whole frame again.
+        so_far = in_day_order(SITE).rowsBetween(Window.unboundedPreceding, -days_before)
+        return F.array(*(F.sum(F.get("actuals", hour)).over(so_far) for hour in range(HOURS)))
 
+    def log_hour_rate(total: Column, older: Column) -> Column:
+        return _log_rate(F.try_divide(total - F.coalesce(older, F.lit(0)), "_days"))
 
-def _features() -> dict[str, Column]:
-    """The model's inputs in its order. Midnight and Monday are the base levels."""
-    return {
-        **{f"hour_{hour}": F.col("hour") == hour for hour in range(1, HOURS)},
-        **{f"weekday_{weekday}": F.weekday("day") == weekday for weekday in range(1, WEEK)},
-        **{flag: F.col(flag) for flag in HOLIDAY_FLAGS},
-        "is_first_week": F.col("rate_28d").isNull(),
-        "log_rate_28d": _log_rate("rate_28d"),
-        "log_trend": _log_rate("rate_7d") - _log_rate("rate_28d"),
-        "log_hour_share": _log_rate("hour_rate_28d") - _log_rate("rate_28d"),
+    history = {
+        "baselines": lagged("actuals", SITE, WEEK),
+        "rate_7d": F.avg("chegadas").over(recent(WEEK)) / HOURS,
+        "rate_28d": F.avg("chegadas").over(recent(4 * WEEK)) / HOURS,
+        "_days": F.count("chegadas").over(recent(4 * WEEK)),
+        "_totals": totals_until(WEEK),
+        "_older": totals_until(5 * WEEK),
     }
+    rates = F.zip_with("_totals", "_older", log_hour_rate)
+    return days.withColumns(history).withColumn("log_hour_rates", rates).drop("_days", "_totals", "_older")
+
 
+def _log_rate(rate: Column | str) -> Column:
+    return F.coalesce(F.log(as_column(rate) + _PRIOR_RATE), F.lit(0.0))
 
-def _with_inputs(rows: DataFrame) -> DataFrame:
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in _features().values())))
-    return rows.withColumns({"features": vector, "exposure": _log_rate("rate_28d")})
+
+def _hours(days: DataFrame) -> DataFrame:
+    """One row per ``hour`` of the days, with its ``actual``, ``baseline`` and the model's inputs."""
+    daily = {
+        "weekday": F.weekday("day"),
+        "is_first_week": F.col("rate_28d").isNull().cast("int"),
+        "log_rate_28d": _log_rate("rate_28d"),
+        "log_trend": _log_rate("rate_7d") - _log_rate("rate_28d"),
+    }
+    hour = F.col("hour")
+    return (
+        days.withColumns(daily)
+        .select("*", F.posexplode("log_hour_rates").alias("hour", "log_hour_rate"))
+        .withColumns({"actual": F.col("actuals")[hour], "baseline": F.col("baselines")[hour]})
+        .withColumn("log_hour_share", F.col("log_hour_rate") - F.col("log_rate_28d"))
+    )
 
 
 @dataclass(frozen=True)
 class HourlyForecaster:
-    regression: GeneralizedLinearRegressionModel
+    coefficients: tuple[float, ...]
 
     @classmethod
-    def saved_or_fitted(cls, rows: DataFrame, folder: str, version: str, cutoffs: Cutoffs) -> "HourlyForecaster":
-        """Load a version, after fitting it to the 'train' ``split`` of the materialized rows if it is not saved yet."""
-        home = Location(rows.sparkSession, f"{folder}/models/{HOURLY_MODEL}/{version}")
+    def saved_or_fitted(cls, days: DataFrame, folder: str, version: str, cutoffs: Cutoffs) -> "HourlyForecaster":
+        """Load a version, after fitting it to the 'train' ``split`` of the stored days if it is not saved yet."""
+        home = Location(days.sparkSession, f"{folder}/models/{HOURLY_MODEL}/{version}")
         recipe = {
-            "features": list(_features()),
+            "features": _REGRESSION.features,
             "hiperparametros": PARAMETERS,
             "cutoffs": {name: str(day) for name, day in asdict(cutoffs).items()},
         }
         if not (home / "metadata.json").exists():
-            _fit(rows, home, {"nome": HOURLY_MODEL, "versao": version, **recipe})
+            _fit(days, home, {"nome": HOURLY_MODEL, "versao": version, **recipe})
         saved = json.loads((home / "metadata.json").read_text())
         if changed := [name for name, value in recipe.items() if saved[name] != value]:
             raise ModelMismatch(f"{HOURLY_MODEL} {version} exists with other {', '.join(changed)}; pick a new version")
-        return cls(GeneralizedLinearRegressionModel.load(str(home / saved["fit"])))
+        fit = days.sparkSession.read.parquet(str(home / saved["fit"] / "data")).first()
+        return cls((fit.intercept, *fit.coefficients.toArray().tolist()))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the expected count as ``forecast``."""
-        return self.regression.transform(_with_inputs(rows)).select(*rows.columns, "forecast")
+    def predict(self, days: DataFrame) -> DataFrame:
+        """One row per ``hour`` of the days, with its ``actual``, ``baseline`` and expected count as ``forecast``."""
+        forecast = _REGRESSION.mean(self.coefficients).alias("forecast")
+        return _hours(days).select(*days.columns, "hour", "actual", "baseline", forecast)
 
 
-def _fit(rows: DataFrame, home: Location, metadata: dict) -> None:
+def _fit(days: DataFrame, home: Location, metadata: dict) -> None:
     """Save the regression and then the metadata that points to it, so that a version is whole or absent."""
     periods = {}
-    for split, first, last in rows.groupBy("split").agg(F.min("day"), F.max("day")).collect():
+    for split, first, last in days.groupBy("split").agg(F.min("day"), F.max("day")).collect():
         if name := SPLIT_NAMES.get(split):
             periods |= {f"periodo_{name}_inicio": str(first), f"periodo_{name}_fim": str(last)}
     if "periodo_treino_inicio" not in periods:
         raise NoTrainingRows(f"{HOURLY_MODEL} has no training rows")
-    columns = {"labelCol": "actual", "offsetCol": "exposure", "predictionCol": "forecast"}
-    learner = GeneralizedLinearRegression(**columns, **PARAMETERS)
+    training = _hours(days.where(F.col("split") == "train"))
+    intercept, *slopes = _REGRESSION.fit(training, PARAMETERS["regParam"], PARAMETERS["maxIter"], PARAMETERS["tol"])
     fit_name = f"fit-{uuid4().hex}"
-    learner.fit(_with_inputs(rows.where(F.col("split") == "train"))).save(str(home / fit_name))
+    columns = (F.lit(intercept).alias("intercept"), array_to_vector(F.lit(slopes)).alias("coefficients"))
+    days.sparkSession.range(1, numPartitions=1).select(*columns).write.parquet(str(home / fit_name / "data"))
     (home / "metadata.json").publish_text(json.dumps({**metadata, **periods, "fit": fit_name}, indent=2))

@@ -9,6 +9,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # This many rows of a few numbers each take some tens of megabytes on every executor.
 BROADCAST_ROWS = 500_000
+# Tasks read whole row groups, so small ones spread a well-compressed result evenly.
+ROW_GROUP_BYTES = 2 * 1024**2
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which each step reads only some columns or rows.
+
+    Neither the partitioning nor the order of the rows is kept.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def fits_broadcast(narrow: DataFrame) -> bool:
     """Whether a materialized frame of a few fixed-width columns is small enough to send to every executor."""
     return narrow.count() <= BROADCAST_ROWS
