@@ -2,9 +2,11 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day
@@ -125,6 +127,14 @@ def test_split_gains_add_up_to_the_fall_in_training_loss(rows):
     assert split_gains(model.trees.stages).total() == pytest.approx(loss_before - loss_after)
 
 
+def test_split_gains_take_fewer_jvm_calls_than_the_trees_have_nodes(rows):
+    deep = replace(STUMPS, max_depth=12, min_leaf_rows=1, max_rounds=4)
+    stages = fit(replace(SPEC, learner=deep), rows.where("split = 'train'")).model.trees.stages
+    with patch.object(JavaMember, "__call__", autospec=True, side_effect=JavaMember.__call__) as jvm:
+        assert split_gains(stages).total() > 0
+    assert jvm.call_count < sum(stage.totalNumNodes for stage in stages)
+
+
 def test_neither_test_rows_nor_the_layout_influence_the_fit(fitted, rows):
     spoiled = rows.withColumn("y", F.when(F.col("split") == "test", 1e9).otherwise(F.col("y"))).repartition(3)
     assert_same_rows(forecasts(fit(SPEC, spoiled).model, rows), forecasts(fitted.model, rows))
